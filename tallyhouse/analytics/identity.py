@@ -31,7 +31,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     )
     followers = smallest_connected(links).toDF("cst_id", "master_id")
     groups = followers.groupBy("master_id").agg((F.count("*") + 1).alias("group_size"))
-    members = join_enrich(followers, groups, "master_id").unionByName(
+    members = join_enrich(followers, groups, on="master_id").unionByName(
         groups.withColumn("cst_id", F.col("master_id"))
     )
     return (

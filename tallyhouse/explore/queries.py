@@ -18,6 +18,13 @@ def lookup_customers_by_name(
     return filter_equals(read_table(spark, data_dir, CUSTOMERS), "cst_firstname", first_name)
 
 
+def lookup_products_by_name(
+    spark: SparkSession, data_dir: str, name: str = "Dorvex Sledges Teal, A"
+) -> DataFrame:
+    """The raw product versions with exactly this name."""
+    return filter_equals(read_table(spark, data_dir, PRODUCTS), "prd_nm", name)
+
+
 def lookup_sales_by_product(
     spark: SparkSession, data_dir: str, product_number: str = "TQ-0000RS-20"
 ) -> DataFrame:

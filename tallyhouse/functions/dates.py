@@ -19,19 +19,15 @@ def date_from_number(column: str, on_invalid: OnInvalid = "raise") -> Column:
     """
     number = quoted(column)
     year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
-    impossible = {
-        "raise": f"raise_error(concat('Impossible date: ', {number}))",
-        "null": "NULL",
+    made = f"make_date({year}, {month}, {day})"
+    month_end = f"day(last_day(make_date({year}, {month}, 1)))"
+    # In ANSI mode make_date raises by itself. Leaving the check to it keeps the generated code of a
+    # whole sales stage below the size at which the JVM stops compiling it.
+    parsed = {
+        "raise": f"coalesce({made}, raise_error('Impossible yyyymmdd date'))",
+        "null": f"IF({month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {month_end}, {made}, NULL)",
     }[on_invalid]
-    return F.expr(f"""
-        CASE
-            WHEN {number} IS NULL OR {number} < 10000000 OR {number} > 99999999 THEN NULL
-            WHEN {month} = 0 OR {month} > 12 OR {day} = 0
-                OR ({day} > 28 AND {day} > day(last_day(make_date({year}, {month}, 1))))
-                THEN {impossible}
-            ELSE make_date({year}, {month}, {day})
-        END
-    """)
+    return F.expr(f"IF({number} >= 10000000 AND {number} <= 99999999, {parsed}, NULL)")
 
 
 def date_key(column: str) -> Column:

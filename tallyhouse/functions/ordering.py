@@ -24,6 +24,6 @@ def with_tie_breakers(leading: Sequence[str], columns: Iterable[str]) -> list[st
 
 
 def sort_key_sql(columns: Iterable[str]) -> str:
-    """SQL for one value that compares as ``ascending(columns)`` sorts."""
+    """SQL for a struct that holds ``columns`` and compares as ``ascending(columns)`` sorts."""
     fields = (f"{name} IS NULL, {name}" for name in map(quoted, columns))
     return f"struct({', '.join(fields)})"

@@ -21,9 +21,9 @@ def customer_rows(
     otherwise, profiles B and C fall back and profile A does not.
     """
     link = "cust_key_std" if profile == Profile.MATERIALIZED else "cst_key"
-    customers = silver(feeds.CUSTOMERS)
-    for feed in (feeds.DEMOGRAPHICS, feeds.LOCATIONS):
-        customers = join_enrich(customers, silver(feed).withColumnRenamed("cid", link), link)
+    demographics = silver(feeds.DEMOGRAPHICS).withColumnRenamed("cid", link)
+    locations = silver(feeds.LOCATIONS).withColumnRenamed("cid", link)
+    customers = join_enrich(silver(feeds.CUSTOMERS), demographics, locations, on=link)
     if gender_fallback is None:
         gender_fallback = profile != Profile.REPAIRING
     if gender_fallback:
@@ -48,4 +48,4 @@ def product_rows(silver: Tables, profile: Profile) -> DataFrame:
 
 
 def _with_category(versions: DataFrame, silver: Tables, on: str) -> DataFrame:
-    return join_enrich(versions, silver(feeds.CATEGORIES).withColumnRenamed("id", on), on)
+    return join_enrich(versions, silver(feeds.CATEGORIES).withColumnRenamed("id", on), on=on)

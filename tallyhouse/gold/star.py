@@ -127,7 +127,7 @@ class DerivedStar:
 
 
 class StoredStar:
-    """A star whose tables or views have been published, such as a warehouse's gold layer."""
+    """A star that has been stored as tables, such as a warehouse's materialized gold layer."""
 
     def __init__(self, gold: Tables):
         self.gold = gold

@@ -27,14 +27,14 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 def _skip_ahead(edges: DataFrame) -> DataFrame:
     """Move each edge on to the smallest node that its lower end points at."""
-    return join_enrich(edges, _least_neighbours(edges, "smaller"), "smaller").selectExpr(
+    return join_enrich(edges, _least_neighbours(edges, "smaller"), on="smaller").selectExpr(
         "node", "coalesce(least, smaller) AS smaller", "least IS NOT NULL AS moved"
     )
 
 
 def _introduce_neighbours(edges: DataFrame) -> DataFrame:
     """Leave each node the edge to its smallest neighbour, and point the others at that one."""
-    return join_enrich(edges, _least_neighbours(edges, "node"), "node").selectExpr(
+    return join_enrich(edges, _least_neighbours(edges, "node"), on="node").selectExpr(
         "IF(smaller = least, node, smaller) AS node", "least AS smaller", "smaller > least AS moved"
     )
 

@@ -1,15 +1,19 @@
-"""Equi-joins that stay balanced when one key holds a large share of either side."""
+"""Equi-joins that stay balanced when one key holds a large share of either side.
 
-from collections.abc import Mapping
+Spark broadcasts a lookup that is within the session's size limit. Beyond that limit the join
+shuffles, and the keys that a sample shows to be hot are salted. The sample only decides where rows
+go, never which rows come out. Null keys never match.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.selection import scan_project
-from tallyhouse.session import run_together, shuffle_partitions
+from tallyhouse.session import shuffle_partitions
 
 JoinType = Literal["inner", "left"]
 
@@ -26,28 +30,16 @@ class HotKeys:
     in_lookup: tuple = ()
 
 
-def join_enrich(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
-    """Left join on a shared column. No match gives nulls, and several multiply the row."""
-    return join_star(rows, {on: lookup}, "left")
+def join_enrich(rows: DataFrame, *lookups: DataFrame, on: str) -> DataFrame:
+    """Left join lookups on a shared column. No match gives nulls, and several multiply the row."""
+    return _join_all(rows, [(on, lookup) for lookup in lookups], "left")
 
 
 def join_star(
     fact: DataFrame, dimensions: Mapping[str, DataFrame], how: JoinType = "inner"
 ) -> DataFrame:
-    """Join a fact to dimensions, each on the column that it is listed under. Nulls never match.
-
-    Spark broadcasts a dimension that is within the session's size limit. Beyond it the join
-    shuffles, and keys that a sample shows to be hot are salted. The sample only decides where rows
-    go, never which rows come out.
-    """
-    probes = [partial(_find_hot_keys, fact, lookup, on) for on, lookup in dimensions.items()]
-    joined = fact
-    for (on, lookup), hot in zip(dimensions.items(), run_together(fact.sparkSession, probes)):
-        if hot == HotKeys():
-            joined = joined.join(lookup, on, how)
-        else:
-            joined = salted_join(joined, lookup, on, how, hot)
-    return joined
+    """Join a fact to dimensions, each on the column that it is listed under."""
+    return _join_all(fact, list(dimensions.items()), how)
 
 
 def join_date_roles(fact: DataFrame, calendar: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -110,13 +102,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _find_hot_keys(rows: DataFrame, lookup: DataFrame, on: str) -> HotKeys:
-    if fits_broadcast(lookup):
-        return HotKeys()
-    return HotKeys(hot_keys(rows, on), hot_keys(lookup.where(F.isnotnull(on)), on))
+def _join_all(
+    rows: DataFrame, lookups: Sequence[tuple[str, DataFrame]], how: JoinType
+) -> DataFrame:
+    joined, hot_in_rows = rows, {}
+    for on, lookup in lookups:
+        hot = HotKeys()
+        if not fits_broadcast(lookup):
+            # The rows are sampled before any join. Only a hot key of a lookup can add another.
+            if on not in hot_in_rows:
+                hot_in_rows[on] = hot_keys(rows, on)
+            hot = HotKeys(hot_in_rows[on], hot_keys(lookup.where(F.isnotnull(on)), on))
+            hot_in_rows[on] += hot.in_lookup
+        if hot == HotKeys():
+            joined = joined.join(lookup, on, how)
+        else:
+            joined = salted_join(joined, lookup, on, how, hot)
+    return joined
 
 
 def _is_among(column: str, keys: tuple) -> Column:
-    return F.coalesce(F.col(column).isin([k for k in keys if k is not None]), F.lit(False)) | (
-        F.isnull(column) & F.lit(None in keys)
-    )
+    filled = [key for key in keys if key is not None]
+    return F.when(F.isnull(column), None in keys).otherwise(F.col(column).isin(filled))

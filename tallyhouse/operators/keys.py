@@ -49,11 +49,13 @@ def surrogate_key_sql(
     """The keys of ``surrogate_key`` as one SQL query, for a view that may store nothing.
 
     Identical rows are counted first and unfolded last, in blocks. The distinct rows with the
-    smallest hashes serve as fences that cut the order into at most ``ranges`` ranges. They depend
-    on the data alone, so counting the ranges and numbering within them always agree.
+    smallest hashes serve as fences that cut the order into at most ``ranges`` ranges, and each row
+    finds its range by binary search. The fences depend on the data alone, so counting the ranges
+    and numbering within them always agree.
     """
     listed = ", ".join(map(quoted, columns))
     order = with_tie_breakers(order_by, columns)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(ranges - 1, 1).bit_length())))
     return f"""
         WITH counted AS (
             SELECT {listed}, count(*) AS _copies FROM ({query}) GROUP BY ALL
@@ -65,7 +67,9 @@ def surrogate_key_sql(
                   ORDER BY xxhash64(_order), _order LIMIT {ranges - 1})
         ),
         ranged AS (
-            SELECT {listed}, _copies, {range_index_sql("_fences", "_order", ranges)} AS _range
+            SELECT {listed}, _copies, aggregate(
+                array({steps}), 0, (below, step) ->
+                IF(try_element_at(_fences, below + step) < _order, below + step, below)) AS _range
             FROM (SELECT *, (SELECT * FROM fences) AS _fences FROM comparable)
         ),
         offsets AS (
@@ -79,13 +83,10 @@ def surrogate_key_sql(
                        ORDER BY {", ".join(f"{quoted(column)} NULLS LAST" for column in order)}
                        ROWS UNBOUNDED PRECEDING) AS _previous
             FROM ranged LEFT JOIN offsets USING (_range)
-        ),
-        blocks AS (
-            SELECT *, explode(sequence(0L, _copies - 1, {_BLOCK}L)) AS _skipped
-            FROM numbered DISTRIBUTE BY {listed}, _skipped
         )
         SELECT _previous + _copy AS {quoted(name)}, {listed}
-        FROM blocks
+        FROM numbered
+        LATERAL VIEW explode(sequence(0L, _copies - 1, {_BLOCK}L)) AS _skipped
         LATERAL VIEW explode(sequence(_skipped + 1, least(_skipped + {_BLOCK}, _copies))) AS _copy
     """
 
@@ -99,13 +100,3 @@ def explode_range(table: DataFrame, first: str, last: str, name: str) -> DataFra
         .withColumn(name, F.explode(numbers))
         .drop(first, last)
     )
-
-
-def range_index_sql(fences: str, value: str, ranges: int) -> str:
-    """SQL that counts, by binary search, how many of fewer than ``ranges`` sorted fences are
-    below ``value``."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(ranges - 1, 1).bit_length())))
-    return (
-        f"aggregate(array({steps}), 0, (below, step) -> "
-        f"IF(try_element_at({fences}, below + step) < {value}, below + step, below))"
-    )

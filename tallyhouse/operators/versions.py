@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import ascending, descending, sort_key_sql
-
-
-def newest_first(dated_by: str, ties: Sequence[str]) -> Column:
-    """A value that is smallest for the newest record. An undated record counts as the newest."""
-    return F.struct(F.negative(F.unix_date(dated_by)), F.expr(sort_key_sql(ties)))
+from tallyhouse.functions.text import quoted
 
 
 def dedup_latest(
@@ -23,14 +19,13 @@ def dedup_latest(
     passes on one candidate per key, however many records the key has.
     """
     payload = [column for column in records.columns if column not in {*keys, *totals}]
-    precedence = newest_first(dated_by, [column for column in payload if column != dated_by])
+    ties = [column for column in payload if column != dated_by]
+    age = F.negative(F.unix_date(dated_by))
+    newest = F.min(F.struct(age, F.expr(f"{sort_key_sql([*ties, dated_by])} AS record")))
     return (
         records.groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*payload), precedence).alias("_newest"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-        .select(*keys, "_newest.*", *totals)
+        .agg(newest.alias("_newest"), *(total.alias(name) for name, total in totals.items()))
+        .select(*keys, *(f"_newest.record.{quoted(column)}" for column in payload), *totals)
     )
 
 

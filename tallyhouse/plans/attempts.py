@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +12,9 @@ from tallyhouse.sources.records import check_records
 from tallyhouse.storage.audit import FAILED, LOADED
 from tallyhouse.storage.warehouse import BRONZE, SILVER, Warehouse
 
+# Spark's error conditions for an invalid CSV record and for an impossible date.
+_REFUSED_DATA = ("USER_RAISED_EXCEPTION", "DATETIME_FIELD_OUT_OF_BOUNDS")
+
 
 def attempt_bronze_refresh(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Try to replace bronze by landed records. Per table: rows offered, invalid and now stored."""
@@ -22,7 +25,7 @@ def attempt_bronze_refresh(landed: DataFrame, warehouse: Warehouse) -> DataFrame
         .agg(F.count("*").alias("offered_rows"), F.count("reason").alias("invalid_rows"))
     )
     return (
-        row_counts(warehouse.snapshot_tables(BRONZE))
+        row_counts(warehouse.tables(BRONZE))
         .join(offers, "table_name", "left")
         .fillna(0)
         .withColumn("status", F.lit(status))
@@ -32,9 +35,9 @@ def attempt_bronze_refresh(landed: DataFrame, warehouse: Warehouse) -> DataFrame
 
 def attempt_silver_refresh(warehouse: Warehouse) -> DataFrame:
     """Try to rebuild profile A's silver layer from bronze. Per table: rows before and after."""
-    before = row_counts(warehouse.snapshot_tables(SILVER), "rows_before")
+    before = row_counts(warehouse.tables(SILVER), "rows_before")
     status = _status(lambda: load_silver(warehouse))
-    after = row_counts(warehouse.snapshot_tables(SILVER), "rows_after")
+    after = row_counts(warehouse.tables(SILVER), "rows_after")
     return before.join(after, "table_name").select(
         "table_name", F.lit(status).alias("status"), "rows_before", "rows_after"
     )
@@ -44,8 +47,8 @@ def _status(load: Callable[[], object]) -> str:
     # Only data that a load refuses counts as an outcome. Trouble with the cluster stays an error.
     try:
         load()
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith(_REFUSED_DATA):
             raise
         return FAILED
     return LOADED

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.gold.columns import CUSTOMER_MATCH, PRODUCT_MATCH
-from tallyhouse.gold.star import DerivedStar
+from tallyhouse.gold.star import DerivedStar, Star, StoredStar
 from tallyhouse.gold.views import star_views
 from tallyhouse.profiles import Profile
 from tallyhouse.reports.views import REPORT_VIEWS
@@ -34,7 +34,10 @@ _MAX_KEY_RANGES = 4096
 
 
 def build_warehouse(
-    source_dir: str, warehouse: Warehouse, profile: Profile = Profile.REPAIRING
+    source_dir: str,
+    warehouse: Warehouse,
+    profile: Profile = Profile.REPAIRING,
+    materialize: bool = False,
 ) -> list[LoadReport]:
     """Go from six CSV extracts to a queryable star, one layer after the other.
 
@@ -44,7 +47,7 @@ def build_warehouse(
     return [
         load_bronze(source_dir, warehouse, profile),
         load_silver(warehouse, profile),
-        load_gold(warehouse, profile),
+        load_gold(warehouse, materialize),
     ]
 
 
@@ -77,36 +80,54 @@ def load_silver(
 ) -> LoadReport:
     """Refresh the six cleaned tables from the warehouse's bronze layer, or from ``bronze``."""
     cleaned = silver_tables(bronze or warehouse.snapshot(BRONZE), profile)
-    return store_feeds(warehouse, SILVER, cleaned)
+    return store_feeds(warehouse, SILVER, cleaned, profile=profile)
 
 
-def load_gold(
-    warehouse: Warehouse, profile: Profile = Profile.REPAIRING, materialize: bool = False
-) -> LoadReport:
-    """Publish the star over the silver layer, and for profile C its three report views.
+def load_gold(warehouse: Warehouse, materialize: bool = False) -> LoadReport:
+    """Publish the star of the profile that silver follows, and for profile C three report views.
 
     Profile B stores its star as tables. The others publish views, unless told to ``materialize``.
     """
+    star = _derived_star(warehouse)
     with LayerLoad(warehouse, GOLD) as load:
         views = {}
-        if materialize or profile == Profile.MATERIALIZED:
-            _store_star(load, DerivedStar(warehouse.spark, warehouse.snapshot(SILVER), profile))
+        if materialize or star.profile == Profile.MATERIALIZED:
+            _store_star(load, star)
         else:
             ranges = shuffle_partitions(warehouse.spark) * _KEY_RANGES_PER_PARTITION
-            views |= star_views(profile, min(ranges, _MAX_KEY_RANGES))
-        if profile == Profile.LIGHT:
+            views |= star_views(star.profile, min(ranges, _MAX_KEY_RANGES))
+        if star.profile == Profile.LIGHT:
             views |= REPORT_VIEWS
         load.publish_views(views)
     return load.report
 
 
-def store_feeds(warehouse: Warehouse, layer: str, tables: Tables) -> LoadReport:
+def open_star(warehouse: Warehouse) -> Star:
+    """The warehouse's star, to run reports on.
+
+    Where gold holds views, reports work on the silver tables behind them. That gives the same
+    rows and lets each report skip the numbering and the joins that it does not need.
+    """
+    if "query" in warehouse.entries(GOLD).get("fact_sales", {}):
+        return _derived_star(warehouse)
+    return StoredStar(warehouse.snapshot(GOLD))
+
+
+def store_feeds(warehouse: Warehouse, layer: str, tables: Tables, **notes: str) -> LoadReport:
     """Make one table for each of the six feeds the new contents of ``layer``."""
     with LayerLoad(warehouse, layer) as load:
+        load.notes.update(notes)
         load.materialize_tables({feed: partial(tables, feed) for feed in FEEDS})
     return load.report
 
 
+def _derived_star(warehouse: Warehouse) -> DerivedStar:
+    profile = warehouse.notes(SILVER).get("profile")
+    if profile is None:
+        raise LookupError(f"No silver layer has been loaded into {warehouse.root}")
+    return DerivedStar(warehouse.spark, warehouse.snapshot(SILVER), Profile(profile))
+
+
 def _store_star(load: LayerLoad, star: DerivedStar) -> None:
     product_keys = [PRODUCT_MATCH[star.profile], "product_id"]
     dimensions: dict[str, Callable[[], DataFrame]] = {

@@ -1,18 +1,18 @@
 -- Rows, nulls and a checksum for each column of profile A's star.
-WITH cells (table_name, cell) AS (
-    SELECT 'dim_customers', unnest([*COLUMNS(*)])
-    FROM (SELECT {name: alias(COLUMNS(*)), type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR}
-          FROM dim_customers_a)
+WITH cells (table_name, column_name, cell) AS (
+    SELECT 'dim_customers', *
+    FROM (SELECT {type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} FROM dim_customers_a)
+    UNPIVOT (cell FOR name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'dim_products', unnest([*COLUMNS(*)])
-    FROM (SELECT {name: alias(COLUMNS(*)), type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR}
-          FROM dim_products_a)
+    SELECT 'dim_products', *
+    FROM (SELECT {type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} FROM dim_products_a)
+    UNPIVOT (cell FOR name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'fact_sales', unnest([*COLUMNS(*)])
-    FROM (SELECT {name: alias(COLUMNS(*)), type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR}
-          FROM fact_sales_a)
+    SELECT 'fact_sales', *
+    FROM (SELECT {type: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} FROM fact_sales_a)
+    UNPIVOT (cell FOR name IN (COLUMNS(*)))
 )
-SELECT table_name, cell.name AS column_name, count(*) AS row_count,
+SELECT table_name, column_name, count(*) AS row_count,
        count(*) - count(cell.text) AS null_count,
        coalesce(sum(CASE cell.type
                         WHEN 'VARCHAR' THEN length(cell.text)

@@ -69,7 +69,7 @@ def resolve_genders(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     erp = scan_project(demographics, {"cid": "cid", "erp_gender": "gen"})
     stated = [F.nullif(column, F.lit(UNKNOWN)) for column in ("crm_gender", "erp_gender")]
     return (
-        join_enrich(crm, erp, "cid")
+        join_enrich(crm, erp, on="cid")
         .drop("cid")
         .transform(prefer_source, ["crm_gender", "erp_gender"], into="gender")
         .withColumn("in_conflict", F.coalesce(stated[0] != stated[1], F.lit(False)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.gold.star import DerivedStar
 from tallyhouse.profiles import Profile
-from tallyhouse.quality import integration, sales
+from tallyhouse.quality import integration, sales, spellings
 from tallyhouse.quality.profiling import column_profile
 from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources import feeds
@@ -36,6 +36,16 @@ def sales_quarantine(spark: SparkSession, data_dir: str, root: str | None = None
     return quarantine.read()
 
 
+def sales_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line whose amount, quantity or price profile A changes, before and after."""
+    return sales.repaired_sales(read_table(spark, data_dir, feeds.SALES))
+
+
+def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a code or country in the feeds, and what profile A makes of it."""
+    return spellings.code_spellings(raw_tables(spark, data_dir))
+
+
 def profile_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each profile drops or multiplies order lines on the way from raw to fact."""
     return sales.reconcile_profiles(spark, raw_tables(spark, data_dir))

@@ -9,15 +9,28 @@ from tallyhouse.gold.star import DerivedStar
 from tallyhouse.operators.selection import union_all
 from tallyhouse.profiles import Profile
 from tallyhouse.session import run_together
+from tallyhouse.silver import repairing
 from tallyhouse.silver.layer import silver_tables
-from tallyhouse.silver.repairing import rejection_reason
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import Tables
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
     """The raw order lines that profile A drops, unchanged and each with its ``reason``."""
-    return raw.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
+    return raw.withColumn("reason", repairing.rejection_reason()).where(F.isnotnull("reason"))
+
+
+def repaired_sales(raw: DataFrame) -> DataFrame:
+    """The order lines whose measures profile A changes, with the values before and after."""
+    measures = ("sales", "quantity", "price")
+    lines = repairing.sales(raw.withColumns({f"raw_{m}": F.col(f"sls_{m}") for m in measures}))
+    return lines.where(" OR ".join(f"raw_{m} IS DISTINCT FROM sls_{m}" for m in measures)).select(
+        "sls_ord_num",
+        "sls_prd_key",
+        "sls_cust_id",
+        "sls_order_dt",
+        *(f"{state}_{measure}" for measure in measures for state in ("raw", "sls")),
+    )
 
 
 def reconcile_profiles(spark: SparkSession, bronze: Tables) -> DataFrame:

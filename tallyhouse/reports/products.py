@@ -43,7 +43,8 @@ def sales_drilldown(star: Star) -> DataFrame:
     parents = nodes.where(depth < len(_LEVELS)).select(
         _path(depth).alias("_parent"), F.col("total_sales").alias("_parent_sales")
     )
-    return join_enrich(nodes.withColumn("_parent", _path(depth - 1)), parents, "_parent").select(
+    children = nodes.withColumn("_parent", _path(depth - 1))
+    return join_enrich(children, parents, on="_parent").select(
         "depth",
         *_LEVELS,
         "total_sales",

@@ -1,14 +1,17 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_CANCEL_INTERVAL_SECONDS = 0.5
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,8 +37,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent jobs at once, so that a small one does not leave the cluster idle.
 
-    The jobs keep the caller's job group. All of them end before the first error is raised.
+    The jobs keep the caller's job group. The first to fail has the others cancelled, and its error
+    is raised once they have ended.
     """
+    context, tag = spark.sparkContext, f"tallyhouse-{uuid4().hex}"
+
+    def tagged(job: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]
+        started = [pool.submit(inheritable_thread_target(spark)(tagged), job) for job in jobs]
+        try:
+            for job in as_completed(started):
+                job.result()
+        finally:
+            while wait(started, timeout=_CANCEL_INTERVAL_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)
+    return [job.result() for job in started]
+
+
+def was_cancelled(error: Exception) -> bool:
+    """Whether a job ended only because it was told to."""
+    return "[SPARK_JOB_CANCELLED]" in str(error)

@@ -1,17 +1,5 @@
--- The plausible order lines, with amount and price repaired from the raw measures.
+-- The plausible order lines, with dates and repaired measures.
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        order_date AS sls_order_dt, ship_date AS sls_ship_dt, due_date AS sls_due_dt,
-       CASE sign(coalesce(amount, 0))
-           WHEN -1 THEN -amount
-           WHEN 0 THEN units * coalesce(price, 0)
-           WHEN 1 THEN coalesce(units * price, amount)
-       END AS sls_sales,
-       units::INT AS sls_quantity,
-       if(price IS NULL, amount // nullif(units, 0), nullif(price, 0))::INT AS sls_price
-FROM (
-    SELECT *, sls_sales::BIGINT AS amount, abs(sls_quantity::BIGINT) AS units,
-           abs(sls_price::BIGINT) AS price
-    FROM dated_raw_sales
-    WHERE list_count([sls_order_dt, sls_ship_dt, sls_due_dt]) < 3
-       OR (sls_order_dt <= least(sls_ship_dt, sls_due_dt) AND units * price > 0)
-)
+       new_sales AS sls_sales, new_quantity AS sls_quantity, new_price AS sls_price
+FROM repaired_lines

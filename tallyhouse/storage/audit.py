@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 LOADED = "loaded"
 FAILED = "failed"
 ROLLED_BACK = "rolled_back"
-"""The table itself was sound, but another one failed its layer."""
+"""Nothing was found wrong with the table, but another one failed its layer."""
 
 _SCHEMA = """
     layer STRING, table_name STRING, row_count BIGINT, duration_ms BIGINT, status STRING,

@@ -6,12 +6,14 @@ a job that died are never seen, and a query that is under way keeps the files it
 """
 
 import json
+import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.storage.files import Folder
+from tallyhouse.storage.files import Folder, FreshFolder
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,9 @@ class CommitLog:
     """The published states of the table or layer under ``root``, numbered from 1 without gaps."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = Folder(spark, root)
         self._folder = Folder(spark, f"{root}/_commits")
+        self._spark = spark
         self._known = Commit()
 
     def latest(self) -> Commit:
@@ -43,6 +47,15 @@ class CommitLog:
             self._known = known
         return known
 
+    def new_folder(self, after: Commit) -> FreshFolder:
+        """A folder for the data of the state that is to follow ``after``."""
+        return FreshFolder(self._spark, self._root.path, f"v{after.version + 1}")
+
+    def folders_other_than(self, names: Collection[str]) -> list[str]:
+        """The paths of all data folders but the named ones."""
+        found = (name for name in self._root.names() if re.fullmatch(r"v\d+-[0-9a-f]+", name))
+        return [f"{self._root.path}/{name}" for name in found if name not in names]
+
     def publish(self, content: dict[str, Any], after: Commit) -> None:
         """Make ``content`` current. Raises ``FileExistsError`` if ``after`` no longer is."""
         self._folder.create_text(_file_name(after.version + 1), json.dumps(content))

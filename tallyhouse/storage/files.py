@@ -18,6 +18,11 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._entry(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        entries = self._files.listStatus(self._folder) if self._files.exists(self._folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -48,7 +53,6 @@ class FreshFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._files.mkdirs(self._folder)
 
     def discard(self) -> None:
         """Remove the folder and what this run wrote into it."""
@@ -56,4 +60,5 @@ class FreshFolder(Folder):
 
     def discard_on_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""
+        self._files.mkdirs(self._folder)
         self._files.deleteOnExit(self._folder)

@@ -6,12 +6,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conversion import conform_to_schema
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, was_cancelled
 from tallyhouse.storage.audit import (
     FAILED,
     LOADED,
@@ -20,7 +21,6 @@ from tallyhouse.storage.audit import (
     TableLoad,
     append_audit,
 )
-from tallyhouse.storage.files import FreshFolder
 from tallyhouse.storage.warehouse import LAYERS, Entry, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class LayerLoad:
 
     Until then readers see the old layer. Either way the outcome goes to the audit table and to
     ``report``, and an error reaches the caller unchanged. Objects that the block does not load
-    are dropped from the layer, unless ``keep_others`` is set.
+    are dropped from the layer, unless ``keep_others`` is set. ``notes`` are published with it.
     """
 
     report: LoadReport
@@ -39,14 +39,16 @@ class LayerLoad:
     def __init__(self, warehouse: Warehouse, layer: str, keep_others: bool = False):
         self.warehouse = warehouse
         self.layer = layer
-        self._previous = warehouse.logs[layer].latest()
-        self._entries: dict[str, Entry] = dict(self._previous.content) if keep_others else {}
+        self._log = warehouse.logs[layer]
+        self._previous = self._log.latest()
+        kept = self._previous.content if keep_others else {}
+        self.notes: dict[str, Any] = dict(kept.get("notes", {}))
+        self._entries: dict[str, Entry] = dict(kept.get("entries", {}))
         self._outcomes: list[TableLoad] = []
 
     def __enter__(self) -> "LayerLoad":
         self._started_at, self._started = datetime.now(UTC), time.monotonic()
-        parent, label = self.warehouse.path(self.layer), f"v{self._previous.version + 1}"
-        self._folder = FreshFolder(self.warehouse.spark, parent, label)
+        self._folder = self._log.new_folder(after=self._previous)
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: object) -> None:
@@ -112,8 +114,9 @@ class LayerLoad:
         try:
             rows = load()
         except Exception as error:
-            self._outcomes.append(TableLoad(name, None, _ms_since(started), FAILED, str(error)))
-            log.error("%s.%s failed: %s", self.layer, name, error)
+            status, message = (ROLLED_BACK, None) if was_cancelled(error) else (FAILED, str(error))
+            self._outcomes.append(TableLoad(name, None, _ms_since(started), status, message))
+            log.warning("%s.%s: %s after %d ms", self.layer, name, status, _ms_since(started))
             raise
         self._outcomes.append(TableLoad(name, rows, _ms_since(started), LOADED))
         log.info("%s.%s: %d rows in %d ms", self.layer, name, rows, _ms_since(started))
@@ -122,7 +125,7 @@ class LayerLoad:
         try:
             if taken := self.warehouse.namespaces[self.layer].foreign_names() & set(self._entries):
                 raise FileExistsError(f"Others own {sorted(taken)} in {self.layer}; use a prefix")
-            self.warehouse.logs[self.layer].publish(self._entries, after=self._previous)
+            self._log.publish({"entries": self._entries, "notes": self.notes}, self._previous)
         except FileExistsError as error:
             self._outcomes = [replace(o, status=FAILED, error=str(error)) for o in self._outcomes]
             self._abandon()

@@ -52,32 +52,34 @@ class Warehouse:
         """The folder of a layer."""
         return f"{self.root}/{layer}"
 
+    def entries(self, layer: str) -> Mapping[str, Entry]:
+        """The tables and views that a layer holds now, by name."""
+        return self.logs[layer].latest().content.get("entries", {})
+
+    def notes(self, layer: str) -> Mapping[str, Any]:
+        """What the loads of a layer have noted about it, such as the profile that it follows."""
+        return self.logs[layer].latest().content.get("notes", {})
+
     def table(self, layer: str, name: str) -> DataFrame:
         """One table or view, read through its name in the catalog."""
         self.attach(up_to=layer)
         return self.spark.table(self.namespaces[layer][name])
 
     def tables(self, layer: str) -> dict[str, DataFrame]:
-        """All tables and views of a layer, read through their names in the catalog."""
-        return {name: self.table(layer, name) for name in self.logs[layer].latest().content}
+        """Everything in a layer's ``snapshot``, by name."""
+        return {name: self._read(layer, name, entry) for name, entry in self.entries(layer).items()}
 
     def snapshot(self, layer: str) -> Tables:
         """A layer's objects. Its tables all come from one load, even if another one follows."""
-        entries = self.logs[layer].latest().content
+        entries = self.entries(layer)
 
         def read(name: str) -> DataFrame:
             if name not in entries:
                 raise LookupError(f"{layer}.{name} has not been loaded into {self.root}")
-            entry = entries[name]
-            return self.table(layer, name) if "query" in entry else self.scan(layer, entry)
+            return self._read(layer, name, entries[name])
 
         return read
 
-    def snapshot_tables(self, layer: str) -> dict[str, DataFrame]:
-        """Everything in a ``snapshot``, by name."""
-        read = self.snapshot(layer)
-        return {name: read(name) for name in self.logs[layer].latest().content}
-
     def scan(self, layer: str, entry: Entry) -> DataFrame:
         """The rows in the files of a table entry, published or not."""
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
@@ -93,9 +95,24 @@ class Warehouse:
             for layer in LAYERS[: LAYERS.index(up_to) + 1]:
                 commit = self.logs[layer].latest()
                 if self._attached[layer] != commit.version:
-                    self._register(layer, commit.content)
+                    self._register(layer, commit.content["entries"])
                     self._attached[layer] = commit.version
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded, killed and still running loads.
+
+        The warehouse never deletes what an earlier run wrote. Remove these once no load is running
+        and the queries that began on them have ended.
+        """
+        unused = []
+        for layer in LAYERS:
+            folders = (entry.get("folder", "") for entry in self.entries(layer).values())
+            unused += self.logs[layer].folders_other_than({path.split("/")[0] for path in folders})
+        return unused
+
+    def _read(self, layer: str, name: str, entry: Entry) -> DataFrame:
+        return self.table(layer, name) if "query" in entry else self.scan(layer, entry)
+
     def _register(self, layer: str, entries: Mapping[str, Entry]) -> None:
         namespace = self.namespaces[layer]
         leftover = namespace.registered()
