@@ -1,55 +1,88 @@
-"""Products that are ordered together."""
+"""Products that are ordered together, found by pattern growth (Han et al., SIGMOD 2000).
+
+The growth is written with aggregates and joins because MLlib's FP-growth serialises its trees
+recursively, so that a single order with a few hundred popular products can bring an executor down.
+"""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_star
-from tallyhouse.operators.selection import drop_null_keys
+from tallyhouse.operators.selection import union_all
 from tallyhouse.storage.scratch import checkpoint_table
 
-_ORDER, _PRODUCT = "sls_ord_num", "sls_prd_key"
-
 
 def frequent_sets(
     sales: DataFrame, min_orders: int = 5, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """Every set of two or more products that enough orders hold, in number and as a share.
 
-    Rare products cannot be part of such a set and are dropped before orders become baskets. A
-    basket is then no longer than the list of frequent products, however many lines its order has.
+    Rare products cannot be part of such a set and are dropped before orders become baskets. At
+    most the mean order size over ``min_support`` products are frequent. That bounds every basket
+    and the work done on it, however many lines its order has and however large the data grows.
     """
     items = checkpoint_table(
-        drop_null_keys(sales, [_ORDER, _PRODUCT]).select(_ORDER, _PRODUCT).distinct()
+        sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna().distinct()
     )
-    orders = items.select(_ORDER).distinct().count()
+    orders = items.select("basket").distinct().count()
     needed = max(min_orders, math.ceil(orders * min_support))
-    frequent = checkpoint_table(items.groupBy(_PRODUCT).count().where(F.col("count") >= needed))
-    baskets = checkpoint_table(
-        join_star(items, {_PRODUCT: frequent})
-        .groupBy(_ORDER)
-        .agg(F.collect_list(_PRODUCT).alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
+    frequent = checkpoint_table(items.groupBy("product").count().where(F.col("count") >= needed))
+    baskets = (
+        join_star(items, {"product": frequent})
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("product")).alias("rest"))
+        .selectExpr("CAST(array() AS ARRAY<STRING>) AS members", "rest", "1L AS order_count")
+    )
+    return union_all(_grow(baskets, needed)).select(
+        F.concat_ws("|", "members", "product").alias("products"),
+        (F.size("members") + 1).alias("set_size"),
+        "order_count",
+        F.try_divide("order_count", F.lit(orders)).alias("support"),
     )
-    return (
-        _mine(baskets, needed)
-        .where(F.size("items") > 1)
-        .select(
-            F.array_join(F.sort_array("items"), "|").alias("products"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("order_count"),
-            F.try_divide("freq", F.lit(orders)).alias("support"),
+
+
+def _grow(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The frequent sets of each size in turn, as smaller ``members`` and one more ``product``.
+
+    A row of ``baskets`` stands for ``order_count`` orders that hold ``members`` and, of the later
+    products that may still extend them, just those in ``rest``.
+    """
+    while True:
+        baskets = checkpoint_table(_take_one_more(baskets))
+        found = checkpoint_table(
+            _summed(baskets.withColumn("product", F.explode("rest")), "members", "product").where(
+                F.col("order_count") >= needed
+            )
+        )
+        yield found
+        extensions = (
+            found.groupBy(F.to_json("members").alias("key"))
+            .agg(F.collect_list("product").alias("frequent"))
+            .where(F.size("frequent") > 1)
+        )
+        if extensions.isEmpty():
+            return
+        baskets = join_star(baskets.withColumn("key", F.to_json("members")), {"key": extensions})
+        baskets = baskets.withColumn("rest", F.array_intersect("rest", "frequent"))
+
+
+def _take_one_more(baskets: DataFrame) -> DataFrame:
+    """Move each product of ``rest`` in turn into ``members``, keeping the products after it."""
+    moved = (
+        baskets.selectExpr("*", "posexplode(rest) AS (place, product)")
+        .where("place < size(rest) - 1")
+        .selectExpr(
+            "array_append(members, product) AS members",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "order_count",
         )
     )
+    return _summed(moved, "members", "rest")
 
 
-def _mine(baskets: DataFrame, needed: int) -> DataFrame:
-    available = baskets.count()
-    if available < needed:
-        return baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    # FP-growth takes a share and rounds it up to a count. Half a basket less absorbs float error.
-    return FPGrowth(minSupport=(needed - 0.5) / available).fit(baskets).freqItemsets
+def _summed(baskets: DataFrame, *keys: str) -> DataFrame:
+    return baskets.groupBy(*keys).agg(F.sum("order_count").alias("order_count"))

@@ -10,7 +10,6 @@ from tallyhouse.gold.star import DerivedStar, Star, StoredStar
 from tallyhouse.gold.views import star_views
 from tallyhouse.profiles import Profile
 from tallyhouse.reports.views import REPORT_VIEWS
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources.extracts import extract_path, read_csv_text, read_csv_typed
 from tallyhouse.sources.feeds import FEEDS
@@ -29,9 +28,6 @@ FACT_LOOKUP_KEYS = {
     Profile.LIGHT: ("customer_key", "product_key", "order_date"),
 }
 
-_KEY_RANGES_PER_PARTITION = 8
-_MAX_KEY_RANGES = 4096
-
 
 def build_warehouse(
     source_dir: str,
@@ -94,8 +90,7 @@ def load_gold(warehouse: Warehouse, materialize: bool = False) -> LoadReport:
         if materialize or star.profile == Profile.MATERIALIZED:
             _store_star(load, star)
         else:
-            ranges = shuffle_partitions(warehouse.spark) * _KEY_RANGES_PER_PARTITION
-            views |= star_views(star.profile, min(ranges, _MAX_KEY_RANGES))
+            views |= star_views(star)
         if star.profile == Profile.LIGHT:
             views |= REPORT_VIEWS
         load.publish_views(views)

@@ -56,9 +56,10 @@ class CommitLog:
         found = (name for name in self._root.names() if re.fullmatch(r"v\d+-[0-9a-f]+", name))
         return [f"{self._root.path}/{name}" for name in found if name not in names]
 
-    def publish(self, content: dict[str, Any], after: Commit) -> None:
+    def publish(self, content: dict[str, Any], after: Commit) -> Commit:
         """Make ``content`` current. Raises ``FileExistsError`` if ``after`` no longer is."""
         self._folder.create_text(_file_name(after.version + 1), json.dumps(content))
+        return Commit(after.version + 1, content)
 
 
 def _file_name(version: int) -> str:

@@ -105,6 +105,14 @@ def test_frequent_sets_match_a_count_of_all_subsets(spark):
     )
 
 
+def test_one_order_may_hold_every_frequent_product(spark):
+    pairs = [(f"{2 * n:04}", f"{2 * n + 1:04}") for n in range(400)]
+    lines = [(f"{pair} {n}", item) for pair in pairs for n in range(4) for item in pair]
+    lines += [("huge", item) for pair in pairs for item in pair]
+    found = frequent_sets(frame(spark, "sls_ord_num string, sls_prd_key string", lines))
+    assert_same_rows(rows_of(found), [("|".join(pair), 2, 5, 5 / 1601) for pair in pairs])
+
+
 def test_forecasts_match_a_general_least_squares_fit(spark, data_dir):
     sales = exact("wide_sales_a", data_dir).dropna(subset=["order_date", "product_key"])
     positions = [day.year * 12 + day.month - 1 for day in sales.order_date]

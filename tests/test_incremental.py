@@ -45,7 +45,7 @@ def test_a_delivery_that_fails_can_be_corrected(spark, odd_dir, tmp_path):
     broken = {**ODD_ROWS, feeds.SALES_DELIVERIES: [*ODD_ROWS[feeds.SALES_DELIVERIES], impossible]}
     with pytest.raises(PySparkException):
         incremental.refreshed_monthly_sales(spark, write_tables(tmp_path / "data", broken), root)
-    assert SECOND not in values(VersionedTable(spark, root, ["month"]).read(), "last_delivery")
+    assert SECOND not in values(VersionedTable(spark, root).read(), "last_delivery")
     result = incremental.refreshed_monthly_sales(spark, odd_dir, root)
     assert_matches_sql(result, sql_definition("refreshed_monthly_sales"), odd_dir)
 

@@ -75,6 +75,17 @@ def test_a_failed_change_leaves_no_trace(spark, table):
     assert not table.progress() and not table.unused_folders()
 
 
+def test_a_change_based_on_a_stale_table_is_refused(spark, table):
+    table.replace(pairs(spark, ("a", 1)))
+    rival = VersionedTable(spark, table.root)
+    table.upsert(pairs(spark, ("a", 2)))
+    with pytest.raises(FileExistsError):
+        rival.upsert(pairs(spark, ("a", 3)))
+    assert bag(VersionedTable(spark, table.root).read()) == {("a", 2): 1}
+    with pytest.raises(ValueError, match="has the keys"):
+        VersionedTable(spark, table.root, keys=["v"])
+
+
 def test_replacing_a_table_deletes_nothing(spark, table, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's")
     table.replace(pairs(spark, ("a", 1)))

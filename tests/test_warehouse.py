@@ -20,7 +20,16 @@ from tallyhouse.sources.tables import raw_tables, read_table
 from tallyhouse.storage.loading import LayerLoad, publish_view, reload_table
 from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_matches_sql, bag, frame, rows_of, run_sql, values, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    final_plan,
+    frame,
+    rows_of,
+    run_sql,
+    values,
+    write_tables,
+)
 
 STAR = ("dim_customers", "dim_products", "fact_sales")
 
@@ -66,6 +75,18 @@ def test_profile_a_is_published_as_views_that_follow_silver(spark, warehouse, ex
     assert sorted(rows_of(customers)) == [(1, 7), (2, 404)]
 
 
+def test_the_fact_view_salts_hot_keys_and_still_takes_filters(spark, warehouse, configure, tmp_path):
+    hot = [(f"H{n}", "CC-01-X", n % 2 or None, 20230101, None, None, n, 1, n) for n in range(9000)]
+    folder = write_tables(tmp_path, {**ODD_ROWS, feeds.SALES: ODD_ROWS[feeds.SALES] + hot})
+    loads.load_silver(warehouse, bronze=raw_tables(spark, folder))
+    loads.load_gold(warehouse)
+    assert warehouse.entries(GOLD)["fact_sales"]["query"].count("AS slice") == 2
+    assert_star(warehouse, "a", folder)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    one_order = warehouse.table(GOLD, "fact_sales").where("order_number = 'H7'")
+    assert "EqualTo(sls_ord_num,H7)" in final_plan(one_order)
+
+
 def test_each_build_replaces_the_one_before(spark, warehouse, extracts, odd_dir):
     loads.build_warehouse(extracts, warehouse, Profile.LIGHT)
     assert_star(warehouse, "c", odd_dir)
