@@ -64,9 +64,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _on_warehouse(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     match options.command:
         case "build":
-            loads.build_warehouse(options.source, warehouse, options.profile, options.materialize)
+            loads.build_warehouse(
+                options.source, warehouse, options.profile, options.materialize, dict(options.file)
+            )
         case "load-bronze":
-            loads.load_bronze(options.source, warehouse, options.profile)
+            loads.load_bronze(options.source, warehouse, options.profile, dict(options.file))
         case "load-silver":
             loads.load_silver(warehouse, options.profile)
         case "load-gold":
@@ -94,6 +96,14 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--prefix", default="", help="prefix of its catalog namespaces")
     source.add_argument("--source", required=True, help="folder with one <feed>.csv per feed")
+    source.add_argument(
+        "--file",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FEED", "PATH"),
+        help="another path or pattern for a feed, relative to the source folder",
+    )
     profile.add_argument("--profile", type=Profile, choices=Profile, default=Profile.REPAIRING)
     storage.add_argument("--materialize", action="store_true", help="store the star as tables")
     result.add_argument("--output", help="new Parquet folder for the whole result")

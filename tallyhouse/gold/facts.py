@@ -20,6 +20,7 @@ from tallyhouse.gold.columns import (
     SOLD_ITEM,
     SOLD_TO,
 )
+from tallyhouse.operators.cleansing import fill_defaults
 from tallyhouse.operators.joins import JoinType, join_star
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.selection import scan_project
@@ -68,15 +69,19 @@ def join_matches(
     """Order lines with the columns of two ``count_matches`` lookups, in place of their fact rows.
 
     A line that matches many like dimension rows stays one row, which stands for that many
-    ``copies``. Reports thus never multiply a hot customer's lines by that customer's records.
+    ``copies``. Reports thus never multiply a hot customer's lines by that customer's records. A
+    line that the profile drops has null ``copies``.
     """
     lookups = {
         SOLD_ITEM: products.withColumnsRenamed({"_match": SOLD_ITEM, "count": "_products"}),
         SOLD_TO: customers.withColumnsRenamed({"_match": SOLD_TO, "count": "_customers"}),
     }
-    return join_star(lines, lookups, _join_type(profile)).selectExpr(
+    matched = join_star(lines, lookups, "left")
+    if _join_type(profile) == "left":
+        matched = fill_defaults(matched, {"_customers": 1, "_products": 1})
+    return matched.selectExpr(
         f"* EXCEPT ({SOLD_TO}, {SOLD_ITEM}, _customers, _products)",
-        "coalesce(_customers, 1) * coalesce(_products, 1) AS copies",
+        "_customers * _products AS copies",
     )
 
 

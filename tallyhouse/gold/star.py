@@ -105,6 +105,10 @@ class DerivedStar:
 
     def sales(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """See ``Star.sales``. No fact is built, and a dimension is only sorted for its key."""
+        return self.matched_lines(customer, product).where(F.isnotnull("copies"))
+
+    def matched_lines(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``sales``, and with null ``copies`` the lines that give no fact row."""
         customers, products, lines = run_together(
             self.spark,
             [

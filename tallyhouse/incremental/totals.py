@@ -37,7 +37,7 @@ def additive_totals(amount: str, quantity: str, price: str, copies: str = "1L")
 
 
 def add_to_stored(table: VersionedTable, totals: DataFrame, *others: Column) -> DataFrame:
-    """The groups in ``totals`` with what the table holds for them added. ``totals`` is read once."""
+    """The groups in ``totals``, with what the table already holds for them added."""
     parts = totals.withColumn("_touched", F.lit(True))
     if table.exists():
         parts = parts.unionByName(table.read(), allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Full refreshes of the three layers. Each replaces its layer wholly or leaves it as it was."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.audit import LoadReport
 from tallyhouse.storage.layout import cluster
 from tallyhouse.storage.loading import LayerLoad
+from tallyhouse.storage.scratch import checkpoint_table
 from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 # The columns by which a stored fact is looked up.
@@ -34,6 +35,7 @@ def build_warehouse(
     warehouse: Warehouse,
     profile: Profile = Profile.REPAIRING,
     materialize: bool = False,
+    files: Mapping[str, str] | None = None,
 ) -> list[LoadReport]:
     """Go from six CSV extracts to a queryable star, one layer after the other.
 
@@ -41,20 +43,29 @@ def build_warehouse(
     run the build again: it replaces everything and ignores what an earlier attempt left behind.
     """
     return [
-        load_bronze(source_dir, warehouse, profile),
+        load_bronze(source_dir, warehouse, profile, files),
         load_silver(warehouse, profile),
         load_gold(warehouse, materialize),
     ]
 
 
 def load_bronze(
-    source_dir: str, warehouse: Warehouse, profile: Profile = Profile.REPAIRING
+    source_dir: str,
+    warehouse: Warehouse,
+    profile: Profile = Profile.REPAIRING,
+    files: Mapping[str, str] | None = None,
 ) -> LoadReport:
-    """Refresh the six raw tables from the extracts in ``source_dir``, altering no value."""
+    """Refresh the six raw tables from the extracts in ``source_dir``, altering no value.
+
+    A feed is read from ``<feed>.csv``, unless ``files`` gives it another relative path or pattern.
+    """
+    paths = {feed: extract_path(source_dir, feed) for feed in FEEDS}
+    for feed, file in (files or {}).items():
+        if feed not in FEEDS:
+            raise ValueError(f"Unknown feed {feed}; the feeds are {', '.join(FEEDS)}")
+        paths[feed] = f"{source_dir}/{file}"
     read = read_csv_text if profile == Profile.MATERIALIZED else read_csv_typed
-    return store_feeds(
-        warehouse, BRONZE, lambda feed: read(warehouse.spark, extract_path(source_dir, feed), feed)
-    )
+    return store_feeds(warehouse, BRONZE, lambda feed: read(warehouse.spark, paths[feed], feed))
 
 
 def load_bronze_records(landed: DataFrame, warehouse: Warehouse, strict: bool = True) -> LoadReport:
@@ -132,5 +143,11 @@ def _store_star(load: LayerLoad, star: DerivedStar) -> None:
     if star.profile == Profile.MATERIALIZED:
         dimensions["dim_date"] = lambda: cluster(star.dim_date, ["date_key"])
     load.materialize_tables(dimensions)
-    fact_keys = FACT_LOOKUP_KEYS[star.profile]
-    load.materialize_table("fact_sales", lambda: cluster(star.fact_sales, fact_keys))
+    load.materialize_table("fact_sales", partial(_clustered_fact, star))
+
+
+def _clustered_fact(star: DerivedStar) -> DataFrame:
+    # Numbering has already stored profile B's fact. The others would repeat their joins.
+    is_stored = star.profile == Profile.MATERIALIZED
+    fact = star.fact_sales if is_stored else checkpoint_table(star.fact_sales)
+    return cluster(fact, FACT_LOOKUP_KEYS[star.profile])

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.gold.star import DerivedStar
@@ -14,6 +14,8 @@ from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import Tables
 
+_TOTAL = "decimal(38,2)"
+
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
     """The raw order lines that profile A drops, unchanged and each with its ``reason``."""
@@ -39,39 +41,24 @@ def reconcile_profiles(spark: SparkSession, bronze: Tables) -> DataFrame:
     ``lost_lines`` are cleaned lines without a fact row, and ``extra_rows`` the fact rows beyond
     the first of each line. No fact is built for this: matches are counted, not multiplied out.
     """
-    raw = _stage(bronze(feeds.SALES), "raw", "sls_sales").withColumn(
-        "profile", F.explode(F.lit([profile.value for profile in Profile]))
-    )
-    cleaned = run_together(spark, [partial(_stages, spark, bronze, profile) for profile in Profile])
-
-    def figure(stage: str, name: str) -> str:
-        return f"coalesce(sum({name}) FILTER (WHERE stage = '{stage}'), 0)"
-
-    figures = {
-        "raw_lines": figure("raw", "lines"),
-        "silver_lines": figure("silver", "lines"),
-        "lost_lines": f"{figure('silver', 'lines')} - {figure('fact', 'lines')}",
-        "extra_rows": f"{figure('fact', 'row_count')} - {figure('fact', 'lines')}",
-        "fact_rows": figure("fact", "row_count"),
-        "raw_total": figure("raw", "total"),
-        "silver_total": figure("silver", "total"),
-        "fact_total": figure("fact", "total"),
-    }
-    by_profile = union_all([raw, *cleaned]).groupBy("profile")
-    return by_profile.agg(*(F.expr(f"{value} AS {name}") for name, value in figures.items()))
-
-
-def _stages(spark: SparkSession, bronze: Tables, profile: Profile) -> DataFrame:
-    star = DerivedStar(spark, silver_tables(bronze, profile), profile)
-    fact = _stage(star.sales(), "fact", "sales_amount", copies="copies")
-    silver = _stage(star.lines, "silver", "sales_amount")
-    return silver.unionByName(fact).withColumn("profile", F.lit(profile.value))
-
-
-def _stage(lines: DataFrame, name: str, amount: str, copies: str = "1L") -> DataFrame:
-    return lines.selectExpr(
-        f"'{name}' AS stage",
-        "count(*) AS lines",
-        f"sum({copies}) AS row_count",
-        f"CAST(sum({amount} * {copies}) AS DECIMAL(38, 2)) AS total",
-    )
+    raw_lines, raw_total = bronze(feeds.SALES).agg(F.count("*"), _money("sls_sales")).first()
+
+    def reconcile(profile: Profile) -> DataFrame:
+        lines = DerivedStar(spark, silver_tables(bronze, profile), profile).matched_lines()
+        return lines.agg(
+            F.lit(profile.value).alias("profile"),
+            F.lit(raw_lines).cast("long").alias("raw_lines"),
+            F.count("*").alias("silver_lines"),
+            F.count_if(F.isnull("copies")).alias("lost_lines"),
+            F.zeroifnull(F.sum(F.col("copies") - 1)).alias("extra_rows"),
+            F.zeroifnull(F.sum("copies")).alias("fact_rows"),
+            F.lit(raw_total).cast(_TOTAL).alias("raw_total"),
+            _money("sales_amount").alias("silver_total"),
+            _money(F.col("sales_amount") * F.col("copies")).alias("fact_total"),
+        )
+
+    return union_all(run_together(spark, [partial(reconcile, profile) for profile in Profile]))
+
+
+def _money(amount: Column | str) -> Column:
+    return F.zeroifnull(F.sum(amount)).cast(_TOTAL)

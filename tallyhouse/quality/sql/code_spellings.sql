@@ -16,7 +16,8 @@ code_lists (column_name, labels) AS (
 )
 SELECT table_name, column_name, raw_value,
        coalesce(labels[upper(trim(raw_value, ' '))],
-                if(column_name = 'cntry', if(trim(raw_value, ' ') = 'DE', 'Germany', raw_value), NULL),
+                if(column_name = 'cntry',
+                   if(trim(raw_value, ' ') = 'DE', 'Germany', raw_value), NULL),
                 'Unknown') AS label,
        count(*) AS row_count
 FROM spellings JOIN code_lists USING (column_name)

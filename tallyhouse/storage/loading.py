@@ -155,7 +155,7 @@ class LayerLoad:
 
 
 def reload_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> LoadReport:
-    """Replace the rows of one existing table. It keeps its schema and the layer its other objects."""
+    """Replace the rows of one existing table, keeping its schema and the rest of its layer."""
     schema = warehouse.snapshot(layer)(name).schema
     with LayerLoad(warehouse, layer, keep_others=True) as load:
         load.materialize_table(name, partial(conform_to_schema, rows, schema))

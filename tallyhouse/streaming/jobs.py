@@ -45,7 +45,7 @@ def track_customers(records: DataFrame, root: str, interval: str | None = None)
 def feed_fact(
     sales: DataFrame, star: Star, root: str, interval: str | None = None
 ) -> RunningStream:
-    """Append raw order lines to the fact, keyed by the dimensions that ``star`` had at first start."""
+    """Append raw order lines to the fact, keyed by the dimensions as of the first start."""
     customers, products = _pin(
         sales.sparkSession, root, lambda: star.dim_customers, lambda: star.dim_products
     )

@@ -38,9 +38,9 @@ class RunningStream:
 
 def append_to_files(stream: DataFrame, root: str, interval: str | None = None) -> RunningStream:
     """Append to a Parquet table under ``root`` through Spark's own transactional file sink."""
-    path = f"{root}/rows"
+    spark, path = stream.sparkSession, f"{root}/rows"
     query = _writer(stream, root, interval).format("parquet").start(path)
-    return RunningStream([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    return RunningStream([query], lambda: spark.read.schema(stream.schema).parquet(path))
 
 
 def merge_into_table(

@@ -95,7 +95,14 @@ _RECORDS = {
         "O1,P,7,20250401,,,ten,2,5.",
         "O1,P,7,20250401,,,10,2,5,extra",
     ],
-    feeds.DEMOGRAPHICS: ["HEADER", "K1,0000-00-00,M", 'K1,"",', "K1, 0000-00-00,F", "K1,  ,F", "K1,x"],
+    feeds.DEMOGRAPHICS: [
+        "HEADER",
+        "K1,0000-00-00,M",
+        'K1,"",',
+        "K1, 0000-00-00,F",
+        "K1,  ,F",
+        "K1,x",
+    ],
     "CRM_CUST_INFO": ["header", "1,K1,Jon,Lee,S,M,2024-01-01"],
 }
 

@@ -51,7 +51,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_percentiles_are_within_half_a_point(spark, folder):
-    lines = exact("silver_sales_a", folder).dropna(subset=["sls_cust_id", "sls_order_dt", "sls_sales"])
+    lines = exact("silver_sales_a", folder)[["sls_cust_id", "sls_order_dt", "sls_sales"]].dropna()
     year = lines.sls_order_dt.map(lambda day: day.year)
     spends = lines.groupby([year, "sls_cust_id"]).sls_sales.sum()
     estimates = queries.approx_customer_spend_quantiles(spark, folder).collect()
@@ -69,15 +69,17 @@ def test_best_sellers_stand_out_of_a_tail_that_overflows_the_sketch(spark, tmp_p
     keys = [*counts.elements(), *[None] * 5000]
     random.Random(1).shuffle(keys)
     lines = [("O", key, 1, None, None, None, 1, 1, 1) for key in keys]
-    found = queries.approx_best_sellers(spark, write_tables(tmp_path, {feeds.SALES: lines})).collect()
+    folder = write_tables(tmp_path, {feeds.SALES: lines})
+    found = queries.approx_best_sellers(spark, folder).collect()
     assert {row.product_number for row in found} == {"hot", "just in", ""}
     for row in found:
-        assert row.total_lines == 100_000 and abs(row.approx_lines - counts[row.product_number]) <= 100
+        assert row.total_lines == 100_000
+        assert abs(row.approx_lines - counts[row.product_number]) <= 100
 
 
 def test_a_long_chain_and_a_hub_each_form_one_group(spark):
     chain = random.Random(2).sample(range(1000, 2000), 150)
-    links = [(member, f"link {n}") for n, pair in enumerate(itertools.pairwise(chain)) for member in pair]
+    links = [(member, str(pair)) for pair in itertools.pairwise(chain) for member in pair]
     hub = [(member, " hub" if member % 2 else "hub ") for member in range(3000, 3500)]
     loners = [(1, " "), (2, " "), (3, None), (4, None), (5, "HUB"), (None, "hub")]
     groups = identity_groups(frame(spark, "cst_id long, cst_key string", links + hub + loners))
@@ -122,7 +124,8 @@ def test_forecasts_match_a_general_least_squares_fit(spark, data_dir):
         series[row.category, row.subcategory][position - first] += row.sales_amount or 0
     design = np.array([[t, *(t % 12 == m for m in range(12))] for t in range(length + 12)], float)
 
-    forecasts = {row[:3]: row[3:] for row in rows_of(queries.monthly_sales_forecast(spark, data_dir))}
+    result = queries.monthly_sales_forecast(spark, data_dir)
+    forecasts = {row[:3]: row[3:] for row in rows_of(result)}
     assert len(forecasts) == 12 * len(series)
     for pair, history in series.items():
         fit = np.linalg.lstsq(design[:length], history)[0]
@@ -209,8 +212,8 @@ def test_the_horizon_starts_on_the_cutoff_day(spark):
 
 
 def purchases_by_customer(sales):
-    known = sales.dropna(subset=["customer_key", "product_number"])
-    return known[known.product_number != ""].groupby("customer_id").product_number.agg(set).to_dict()
+    known = sales.dropna(subset=["customer_key", "product_number"]).query("product_number != ''")
+    return known.groupby("customer_id").product_number.agg(set).to_dict()
 
 
 def test_recommendations_are_the_top_of_all_products(spark, data_dir):

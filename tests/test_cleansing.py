@@ -87,11 +87,12 @@ def test_the_first_known_source_is_preferred(spark):
 
 
 def test_numbers_are_rounded_away_from_zero(spark):
-    inputs = [" 2.5 ", "-2.5", "1.005", "", None]
-    assert applied(spark, inputs, conversion.cast_columns, {"x": LongType()}) == [3, -3, 1, None, None]
-    assert applied(spark, ["1.005"], conversion.cast_columns, {"x": MONEY}) == [Decimal("1.01")]
-    as_int = {"x": IntegerType()}
-    assert applied(spark, [Decimal("0.5")], conversion.cast_columns, as_int, kind="decimal(9,1)") == [1]
+    def cast(inputs, target, kind="string"):
+        return applied(spark, inputs, conversion.cast_columns, {"x": target}, kind=kind)
+
+    assert cast([" 2.5 ", "-2.5", "1.005", "", None], LongType()) == [3, -3, 1, None, None]
+    assert cast(["1.005"], MONEY) == [Decimal("1.01")]
+    assert cast([Decimal("0.5")], IntegerType(), kind="decimal(9,1)") == [1]
 
 
 @pytest.mark.parametrize("text", ["ten", "1e3", "2147483647.5"])

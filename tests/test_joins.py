@@ -20,7 +20,8 @@ ROWS = 90_000
 
 def skewed(spark, hot_key="7"):
     """A third of the rows has the hot key, and every other row a key of its own."""
-    return spark.range(ROWS, numPartitions=8).selectExpr(f"IF(id % 3 = 1, {hot_key}, id) AS k", "id")
+    rows = spark.range(ROWS, numPartitions=8)
+    return rows.selectExpr(f"IF(id % 3 = 1, {hot_key}, id) AS k", "id")
 
 
 def largest_share(table):

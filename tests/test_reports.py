@@ -99,7 +99,8 @@ def test_a_lookup_reaches_the_scan(spark, configure, odd_dir, day):
 
 
 def test_a_report_scans_the_sales_once_and_only_the_columns_it_needs(spark, data_dir):
-    (scan,) = re.findall(r"FileScan parquet \[sls_.*?\]", final_plan(JOBS["monthly_sales"](spark, data_dir)))
+    plan = final_plan(JOBS["monthly_sales"](spark, data_dir))
+    (scan,) = re.findall(r"FileScan parquet \[sls_.*?\]", plan)
     assert "sls_order_dt" in scan and "sls_ord_num" not in scan and "sls_ship_dt" not in scan
 
 

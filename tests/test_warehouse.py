@@ -75,7 +75,7 @@ def test_profile_a_is_published_as_views_that_follow_silver(spark, warehouse, ex
     assert sorted(rows_of(customers)) == [(1, 7), (2, 404)]
 
 
-def test_the_fact_view_salts_hot_keys_and_still_takes_filters(spark, warehouse, configure, tmp_path):
+def test_the_fact_view_salts_hot_keys_and_takes_filters(spark, warehouse, configure, tmp_path):
     hot = [(f"H{n}", "CC-01-X", n % 2 or None, 20230101, None, None, n, 1, n) for n in range(9000)]
     folder = write_tables(tmp_path, {**ODD_ROWS, feeds.SALES: ODD_ROWS[feeds.SALES] + hot})
     loads.load_silver(warehouse, bronze=raw_tables(spark, folder))
@@ -125,7 +125,8 @@ def test_the_inventory_counts_what_is_there(spark, odd_dir):
 
     raw = {feed: len(ODD_ROWS[feed]) for feed in feeds.FEEDS}
     cleaned = {**raw, feeds.CUSTOMERS: count("silver_customers_c")}
-    assert sorted(rows_of(queries.warehouse_inventory(spark, odd_dir).drop("table_catalog"))) == sorted(
+    inventory = queries.warehouse_inventory(spark, odd_dir).drop("table_catalog")
+    assert sorted(rows_of(inventory)) == sorted(
         [
             *((BRONZE, name, "BASE TABLE", rows) for name, rows in raw.items()),
             *((SILVER, name, "BASE TABLE", rows) for name, rows in cleaned.items()),
@@ -217,6 +218,15 @@ def test_other_peoples_catalog_objects_are_left_alone(spark, small):
     assert list(small.namespaces[GOLD].registered()) == ["ours"]
 
 
+def test_extracts_may_have_other_names(warehouse, extracts):
+    folder = Path(extracts)
+    files = {feed: f"{folder.name}/{feed}.csv/part-*" for feed in feeds.FEEDS}
+    report = loads.load_bronze(str(folder.parent), warehouse, files=files)
+    assert all(table.row_count == len(ODD_ROWS[table.table_name]) for table in report.tables)
+    with pytest.raises(ValueError, match="Unknown feed"):
+        loads.load_bronze(extracts, warehouse, files={"typo": "typo.csv"})
+
+
 def test_gold_needs_silver(warehouse):
     with pytest.raises(LookupError, match="No silver layer"):
         loads.load_gold(warehouse)
