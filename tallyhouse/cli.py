@@ -42,11 +42,14 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "jobs":
         for name, job in jobs().items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "run" and options.root and not _keeps_tables(jobs()[options.job]):
+        parser.error(f"{options.job} keeps no tables, so it takes no --root")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()
@@ -61,6 +64,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _keeps_tables(job: Callable[..., DataFrame]) -> bool:
+    return "root" in inspect.signature(job).parameters
+
+
 def _on_warehouse(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     match options.command:
         case "build":
@@ -133,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("run", "run one job on raw Parquet tables", result)
     argument("job", choices=jobs(), metavar="job")
     argument("--data", required=True, help="folder with one <table>.parquet per raw table")
-    argument("--root", help="where an incremental or streaming job keeps its tables")
+    argument("--root", help="where a job that stores tables keeps them")
     return parser
 
 

@@ -94,17 +94,16 @@ def load_gold(warehouse: Warehouse, materialize: bool = False) -> LoadReport:
     """Publish the star of the profile that silver follows, and for profile C three report views.
 
     Profile B stores its star as tables. The others publish views, unless told to ``materialize``.
+    The audit gets no row counts for the reports, as each would cost a pass over all sales.
     """
     star = _derived_star(warehouse)
     with LayerLoad(warehouse, GOLD) as load:
-        views = {}
         if materialize or star.profile == Profile.MATERIALIZED:
             _store_star(load, star)
         else:
-            views |= star_views(star)
+            load.publish_views(star_views(star))
         if star.profile == Profile.LIGHT:
-            views |= REPORT_VIEWS
-        load.publish_views(views)
+            load.publish_views(REPORT_VIEWS, count_rows=False)
     return load.report
 
 

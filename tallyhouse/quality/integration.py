@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import UNKNOWN
-from tallyhouse.operators.cleansing import prefer_source
+from tallyhouse.functions.text import UNKNOWN, as_code
+from tallyhouse.operators.cleansing import prefer_source, split_key_fixed
 from tallyhouse.operators.joins import join_enrich
 from tallyhouse.operators.selection import scan_project, union_all
 from tallyhouse.quality.keys import check_foreign_key, check_primary_key, require_primary_key
@@ -61,6 +61,29 @@ def orphan_keys(silver: Tables) -> DataFrame:
     )
 
 
+def suggest_product_numbers(silver: Tables) -> DataFrame:
+    """The product number that each unknown one in profile A's sales probably means, if any.
+
+    Spellings are tried in the order of ``fix``: without padding and in upper case, and then as a
+    whole product key that still has its category in front.
+    """
+    known = silver(PRODUCTS).selectExpr("sls_prd_key AS suggestion").distinct()
+    tidied = check_foreign_key(silver(SALES), "sls_prd_key", known, "suggestion").withColumn(
+        "tidy_spelling", as_code("sls_prd_key")
+    )
+    guesses = split_key_fixed(tidied, "tidy_spelling", "category", "without_category").unpivot(
+        ["sls_prd_key", "row_count"], ["tidy_spelling", "without_category"], "fix", "guess"
+    )
+    candidates = known.where("suggestion <> ''").withColumn("guess", F.col("suggestion"))
+    first_hit = F.min(F.when(F.isnotnull("suggestion"), F.struct("fix", "suggestion")))
+    return (
+        join_enrich(guesses, candidates, on="guess")
+        .groupBy("sls_prd_key", "row_count")
+        .agg(first_hit.alias("hit"))
+        .select("sls_prd_key", "row_count", "hit.suggestion", "hit.fix")
+    )
+
+
 def resolve_genders(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each cleaned customer's gender in both systems, the one to use, and whether they clash."""
     crm = scan_project(

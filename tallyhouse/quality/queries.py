@@ -23,6 +23,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integration.orphan_keys(silver_tables(raw_tables(spark, data_dir), Profile.REPAIRING))
 
 
+def product_number_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product number in the sales that finds no product, and the one it probably means."""
+    silver = silver_tables(raw_tables(spark, data_dir), Profile.REPAIRING)
+    return integration.suggest_product_numbers(silver)
+
+
 def customer_gender_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile A's customers with the ERP's gender as a fallback, and conflicts flagged."""
     silver = silver_tables(raw_tables(spark, data_dir), Profile.REPAIRING)

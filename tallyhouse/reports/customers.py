@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.ordering import ascending, descending
 from tallyhouse.gold.star import Star
 from tallyhouse.operators.selection import drop_null_keys, sort_rows
@@ -64,6 +65,25 @@ def customer_rfm(star: Star, high: int = 5_000, medium: int = 2_000) -> DataFram
     )
 
 
+def customer_cohorts(star: Star) -> DataFrame:
+    """Of the known customers who first bought in a month, how many bought in each later month.
+
+    Sales are first reduced to one row per customer and month, so no window outgrows the calendar.
+    """
+    months = (
+        drop_null_keys(star.sales(customer=["customer_id"]), ["customer_id", "order_date"])
+        .groupBy("customer_id", month_of("order_date").alias("month"))
+        .agg(total_sales())
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return (
+        months.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("age"))
+        .agg(F.count("*").alias("customers"), F.sum("total_sales").alias("total_sales"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )
+
+
 def _lifetime_sales(star: Star) -> DataFrame:
     customer = [*_IDENTITY, "country"]
     matched = drop_null_keys(star.sales(customer=customer), ["customer_id"])

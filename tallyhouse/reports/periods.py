@@ -50,6 +50,20 @@ def sales_running_total(star: Star) -> DataFrame:
     )
 
 
+def sales_year_over_year(star: Star) -> DataFrame:
+    """Each category's dated sales per month, against those of the same month a year before."""
+    position = F.year("month") * 12 + F.month("month")
+    a_year_ago = Window.partitionBy("category").orderBy(position).rangeBetween(-12, -12)
+    return (
+        star.sales(product=["category"])
+        .where(F.isnotnull("order_date"))
+        .groupBy("category", month_of("order_date").alias("month"))
+        .agg(total_sales())
+        .withColumn("previous_sales", F.max("total_sales").over(a_year_ago))
+        .withColumn("growth", F.try_divide("total_sales", "previous_sales") - 1)
+    )
+
+
 def shipping_punctuality(star: Star) -> DataFrame:
     """Per order month: how many lines were shipped, how fast, how many late or on a weekend."""
     return (

@@ -150,3 +150,15 @@ def sales_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile A's sales from the total down to single products, with shares."""
     star = DerivedStar.from_raw(spark, data_dir, Profile.REPAIRING)
     return products.sales_drilldown(star)
+
+
+def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile A's monthly sales per category, with the growth on the year before."""
+    star = DerivedStar.from_raw(spark, data_dir, Profile.REPAIRING)
+    return periods.sales_year_over_year(star)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of profile A's new customers of each month come back in the months after."""
+    star = DerivedStar.from_raw(spark, data_dir, Profile.REPAIRING)
+    return customers.customer_cohorts(star)

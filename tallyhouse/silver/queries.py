@@ -12,6 +12,11 @@ def silver_customers_a(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairing.customers(read_table(spark, data_dir, feeds.CUSTOMERS))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile A's customers together with their earlier records and when each was valid."""
+    return repairing.customer_history(read_table(spark, data_dir, feeds.CUSTOMERS))
+
+
 def silver_products_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product versions with split keys, decoded lines and validity ranges that meet."""
     return repairing.products(read_table(spark, data_dir, feeds.PRODUCTS))

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import OnInvalid
 from tallyhouse.functions.measures import repair_sales_amount, repair_unit_price
+from tallyhouse.functions.ordering import ascending
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators.cleansing import (
     GenderRule,
@@ -45,6 +46,26 @@ def customers(raw: DataFrame) -> DataFrame:
     return clean_customer_records(newest_customer_records(raw))
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """The cleaned records that ``customers`` chooses from, each valid until the next was made.
+
+    An id has one record for each day, so its history cannot outgrow the calendar. An undated record
+    closes no other, but it ``is_current`` all the same.
+    """
+    days = drop_null_keys(raw, ["cst_id"]).withColumn("valid_from", F.col("cst_create_date"))
+    history = Window.partitionBy("cst_id").orderBy(*ascending(["valid_from"]))
+    return (
+        dedup_latest(days, ["cst_id", "valid_from"], "cst_create_date")
+        .transform(clean_customer_records)
+        .select(
+            *(column for column in raw.columns if column != "cst_create_date"),
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(history), 1).alias("valid_to"),
+            F.isnull(F.lead("cst_id").over(history)).alias("is_current"),
+        )
+    )
+
+
 def newest_customer_records(raw: DataFrame, **totals: Column) -> DataFrame:
     """The raw record that speaks for each customer id. ``totals`` are as in ``dedup_latest``."""
     return dedup_latest(drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date", **totals)

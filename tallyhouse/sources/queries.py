@@ -1,7 +1,7 @@
 """Jobs on the landed CSV records in a folder of raw tables.
 
-The readers store the records that they reject as the table under ``rejects_root``, or in scratch
-space. With ``strict``, the first bad record fails the read instead.
+The readers store the records that they reject as the table under ``root``, or in scratch space.
+With ``strict``, the first bad record fails the read instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,25 +31,25 @@ def invalid_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_customer_records(
-    spark: SparkSession, data_dir: str, strict: bool = False, rejects_root: str | None = None
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
 ) -> DataFrame:
     """Landed customer records under their declared types, with text exactly as it was sent."""
     record_format = typed_format(feeds.CUSTOMERS)
-    return _accept(spark, data_dir, feeds.CUSTOMERS, record_format, strict, rejects_root)
+    return _accept(spark, data_dir, feeds.CUSTOMERS, record_format, strict, root)
 
 
 def lenient_sales_records(
-    spark: SparkSession, data_dir: str, strict: bool = False, rejects_root: str | None = None
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
 ) -> DataFrame:
     """Landed order lines under profile B's final types, with fractions rounded."""
-    return _accept(spark, data_dir, feeds.SALES, LENIENT_SALES, strict, rejects_root)
+    return _accept(spark, data_dir, feeds.SALES, LENIENT_SALES, strict, root)
 
 
 def lenient_product_records(
-    spark: SparkSession, data_dir: str, strict: bool = False, rejects_root: str | None = None
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
 ) -> DataFrame:
     """Landed product versions under profile B's final types, with blank costs and dates as null."""
-    return _accept(spark, data_dir, feeds.PRODUCTS, LENIENT_PRODUCTS, strict, rejects_root)
+    return _accept(spark, data_dir, feeds.PRODUCTS, LENIENT_PRODUCTS, strict, root)
 
 
 def landed_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,9 @@ def _accept(
     feed: str,
     record_format: RecordFormat,
     strict: bool,
-    rejects_root: str | None,
+    root: str | None,
 ) -> DataFrame:
     landed = read_table(spark, data_dir, feeds.LANDED_RECORDS)
     accepted, rejected = read_records(landed, feed, record_format, strict)
-    VersionedTable(spark, rejects_root or scratch_folder(spark, "rejects")).replace(rejected)
+    VersionedTable(spark, root or scratch_folder(spark, "rejects")).replace(rejected)
     return accepted.select("record_id", *record_format)

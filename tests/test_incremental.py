@@ -117,7 +117,8 @@ def test_a_running_stream_shows_rows_as_they_arrive(spark, tmp_path):
         draft = tmp_path / "draft.parquet"
         write_rows(draft, feeds.CUSTOMERS, [(1, "K1", " Jon", "Lee", "S", "M", date(2024, 1, 1))])
         (arrivals.folder / f"{feeds.CUSTOMERS}.parquet" / "new.parquet").hardlink_to(draft)
-        while not running.queries[0].lastProgress or not running.read().count():
+        # The first wait can end on a listing that began before the file was there.
+        for _ in range(2):
             running.queries[0].processAllAvailable()
         assert values(running.read(), "cst_firstname") == ["Jon"]
     finally:
