@@ -7,7 +7,7 @@ it was cleaned from.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.deliveries import apply_deliveries
+from tallyhouse.incremental.deliveries import pending_deliveries
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.silver.repairing import clean_customer_records, newest_customer_records
 from tallyhouse.sources.feeds import CUSTOMERS, FEEDS
@@ -27,8 +27,10 @@ def merge_customer_deliveries(
     table = VersionedTable(spark, root, keys=["cst_id"])
     if not table.exists():
         numbered = surrogate_key(newest_customer_records(initial), ["cst_id"], "customer_key")
-        table.replace(_as_stored(numbered))
-    apply_deliveries(table, deliveries, _merge)
+        table.replace(_as_stored(numbered), last_key=numbered.count())
+    for delivery, applied in pending_deliveries(table, deliveries):
+        changed, last_key = _merge(table, delivery)
+        table.upsert(changed, last_key=last_key, **applied)
     return table.read().select("customer_key", *RECORD_COLUMNS)
 
 
@@ -54,10 +56,11 @@ def _as_stored(winners: DataFrame) -> DataFrame:
     return clean_customer_records(winners.withColumn("raw_record", F.struct(*RECORD_COLUMNS)))
 
 
-def _merge(table: VersionedTable, delivery: DataFrame) -> DataFrame:
+def _merge(table: VersionedTable, delivery: DataFrame) -> tuple[DataFrame, int]:
+    """The new rows of the delivery's ids, and the last key that is then in use."""
     unkeyed = delivery.withColumn("customer_key", F.lit(None))
     winners = checkpoint_table(_contest(table, unkeyed, customer_key=F.max("customer_key")))
-    last_key = table.read().agg(F.max("customer_key")).first()[0] or 0
-    newcomers = winners.where(F.isnull("customer_key")).drop("customer_key")
+    is_new, last_key = F.isnull("customer_key"), table.progress()["last_key"]
+    newcomers = winners.where(is_new).drop("customer_key")
     numbered = surrogate_key(newcomers, ["cst_id"], "customer_key", first=last_key + 1)
-    return _as_stored(numbered.unionByName(winners.where(F.isnotnull("customer_key"))))
+    return _as_stored(numbered.unionByName(winners.where(~is_new))), last_key + numbered.count()

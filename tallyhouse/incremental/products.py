@@ -7,7 +7,7 @@ carries the ``raw_version`` that it was cleaned from.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.deliveries import apply_deliveries
+from tallyhouse.incremental.deliveries import pending_deliveries
 from tallyhouse.silver.repairing import PRODUCT_COLUMNS, clean_product_versions, product_history
 from tallyhouse.sources.feeds import FEEDS, PRODUCTS
 from tallyhouse.storage.tables import VersionedTable
@@ -25,7 +25,8 @@ def merge_product_deliveries(
     table = VersionedTable(spark, root, keys=["prd_key"])
     if not table.exists():
         table.replace(_as_stored(initial))
-    apply_deliveries(table, deliveries, _merge)
+    for delivery, applied in pending_deliveries(table, deliveries):
+        table.upsert(_merge(table, delivery), **applied)
     return table.read().select(*PRODUCT_COLUMNS)
 
 

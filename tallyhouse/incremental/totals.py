@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.incremental.deliveries import apply_deliveries
+from tallyhouse.incremental.deliveries import pending_deliveries
 from tallyhouse.silver import repairing
 from tallyhouse.storage.tables import VersionedTable
 
@@ -24,7 +24,8 @@ def refresh_monthly_totals(
     table = VersionedTable(spark, root, keys=["month"])
     if not table.exists():
         table.replace(_by_month(initial.withColumn("delivery_date", F.lit(None).cast("date"))))
-    apply_deliveries(table, deliveries, _merge)
+    for delivery, applied in pending_deliveries(table, deliveries):
+        table.upsert(_merge(table, delivery), **applied)
     return table.read().select(
         "month", "line_count", "total_sales", "total_quantity", mean_price(), "last_delivery"
     )

@@ -12,7 +12,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.selection import scan_project
 from tallyhouse.session import shuffle_partitions
 
 JoinType = Literal["inner", "left"]
@@ -46,9 +45,10 @@ def join_date_roles(fact: DataFrame, calendar: DataFrame, roles: Mapping[str, st
     """Look up one calendar in several roles. ``roles`` maps a date key to the name of its date.
 
     The calendar is always broadcast: it has one row per day, and its keys end with the year 9999.
+    Grouping it tells Spark that its keys are unique, so the join of an unused role is dropped.
     """
     for key, name in roles.items():
-        days = scan_project(calendar, {key: "date_key", name: "date_value"})
+        days = calendar.groupBy("date_key").agg(F.min("date_value")).toDF(key, name)
         fact = fact.join(F.broadcast(days), key, "left")
     return fact
 

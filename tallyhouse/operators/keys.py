@@ -13,7 +13,7 @@ from tallyhouse.storage.scratch import checkpoint_table
 
 # monotonically_increasing_id() is the partition number times this, plus the row's place in it.
 IDS_PER_PARTITION = 2**33
-# A row that unfolds into many is first cut into blocks of this many, which any task can take.
+# A row that unfolds into many is first cut into blocks of this many, so no array gets huge.
 _BLOCK = 2**16
 
 
@@ -63,6 +63,7 @@ def surrogate_key_sql(
         comparable AS (SELECT *, {sort_key_sql(order)} AS _order FROM counted),
         fences AS (
             SELECT sort_array(collect_list(_order))
+            -- Using _copies keeps this aggregate the same as the others, so they share a shuffle.
             FROM (SELECT _order FROM comparable WHERE _copies > 0
                   ORDER BY xxhash64(_order), _order LIMIT {ranges - 1})
         ),

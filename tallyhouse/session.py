@@ -18,6 +18,9 @@ _SETTINGS = {
     # Lets adaptive execution see and split skewed join partitions in very wide shuffles.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share many stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site costs several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,9 @@ FAILED = "failed"
 ROLLED_BACK = "rolled_back"
 """Nothing was found wrong with the table, but another one failed its layer."""
 
+WHOLE_LAYER = "*"
+"""The table name under which a failure is recorded that no single table caused."""
+
 _SCHEMA = """
     layer STRING, table_name STRING, row_count BIGINT, duration_ms BIGINT, status STRING,
     error STRING, load_id STRING, started_at TIMESTAMP, layer_duration_ms BIGINT

@@ -58,6 +58,8 @@ class Namespace:
         self.spark.sql(f"DROP {kind} {self[entry.name]}")
 
     def _entries(self) -> list[Table]:
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
+            return []
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         names = [row.tableName for row in listed if not row.isTemporary]
         return [self.spark.catalog.getTable(self[name]) for name in names]

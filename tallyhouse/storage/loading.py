@@ -17,6 +17,7 @@ from tallyhouse.storage.audit import (
     FAILED,
     LOADED,
     ROLLED_BACK,
+    WHOLE_LAYER,
     LoadReport,
     TableLoad,
     append_audit,
@@ -55,7 +56,7 @@ class LayerLoad:
         if error is None:
             self._publish()
         elif isinstance(error, Exception):
-            self._abandon()
+            self._abandon(error)
 
     def materialize_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the rows that ``build`` returns, and return them as stored.
@@ -129,13 +130,15 @@ class LayerLoad:
                 raise FileExistsError(f"Others own {sorted(taken)} in {self.layer}; use a prefix")
             self._log.publish({"entries": self._entries, "notes": self.notes}, self._previous)
         except FileExistsError as error:
-            self._outcomes = [replace(o, status=FAILED, error=str(error)) for o in self._outcomes]
-            self._abandon()
+            self._abandon(error)
             raise
         self.warehouse.attach(up_to=self.layer)
         self._audit()
 
-    def _abandon(self) -> None:
+    def _abandon(self, error: Exception) -> None:
+        if all(outcome.status != FAILED for outcome in self._outcomes):
+            duration = _ms_since(self._started)
+            self._outcomes.append(TableLoad(WHOLE_LAYER, None, duration, FAILED, str(error)))
         self._outcomes = [
             replace(outcome, status=ROLLED_BACK) if outcome.status == LOADED else outcome
             for outcome in self._outcomes

@@ -40,8 +40,6 @@ class Warehouse:
         }
         self._attached = dict.fromkeys(LAYERS, 0)
         self._attaching = Lock()
-        for namespace in self.namespaces.values():
-            namespace.create()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -115,6 +113,7 @@ class Warehouse:
 
     def _register(self, layer: str, entries: Mapping[str, Entry]) -> None:
         namespace = self.namespaces[layer]
+        namespace.create()
         leftover = namespace.registered()
         for name, entry in entries.items():
             old = leftover.pop(name, None)

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.incremental.deliveries import Merge
 from tallyhouse.storage.tables import VersionedTable
 
+Merge = Callable[[VersionedTable, DataFrame], DataFrame]
+"""Turns a table and a micro-batch into the rows to add, or to replace those with their keys."""
+
 
 @dataclass(frozen=True)
 class RunningStream:

@@ -74,3 +74,4 @@ def test_one_calendar_serves_several_roles(spark):
     fact = frame(spark, "a int, b int", [(20240229, None)])
     dated = join_date_roles(fact, calendar, {"a": "ordered", "b": "shipped"})
     assert rows_of(dated.select("ordered", "shipped")) == [(date(2024, 2, 29), None)]
+    assert final_plan(dated.select("ordered")).count("BroadcastHashJoin") == 1

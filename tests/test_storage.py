@@ -13,7 +13,7 @@ from tallyhouse.session import run_together
 from tallyhouse.storage import tables
 from tallyhouse.storage.commits import CommitLog
 from tallyhouse.storage.layout import write_clustered
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import checkpoint_table, scratch_folder
 from tallyhouse.storage.tables import VersionedTable
 from tests.support import bag, frame
 
@@ -100,6 +100,17 @@ def test_checkpoints_go_to_the_sessions_checkpoint_folder(spark):
     assert all(urlparse(folder).path in file for file in stored.inputFiles())
 
 
+def test_only_a_local_session_falls_back_on_a_local_folder(spark, monkeypatch):
+    context, chosen = spark.sparkContext, []
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: default)
+    monkeypatch.setattr(context, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: chosen[-1] if chosen else None)
+    with monkeypatch.context() as on_cluster, pytest.raises(RuntimeError, match="checkpoint.dir"):
+        on_cluster.setattr(context, "master", "yarn")
+        scratch_folder(spark, "test")
+    assert scratch_folder(spark, "test").startswith(f"file:{chosen[0]}")
+
+
 @pytest.mark.parametrize("keys", [["number"], ["number", "text", "day"]])
 def test_a_lookup_by_any_cluster_key_skips_most_files(spark, tmp_path, keys):
     rows = spark.range(60_000, numPartitions=4).selectExpr(

@@ -199,6 +199,7 @@ def test_a_load_that_was_overtaken_is_refused(spark, small):
         slow.materialize_table("places", lambda: frame(spark, feeds.LOCATIONS, [("K2", "slow")]))
         reload_table(small, SILVER, "places", frame(spark, "cntry string", [("fast",)]))
     assert values(small.table(GOLD, "countries"), "cntry") == ["fast"]
+    assert "another writer" in small.audit().where("status = 'failed'").first().error
 
 
 def test_a_catalog_that_never_saw_the_warehouse_can_attach_it(spark, small):
@@ -227,9 +228,13 @@ def test_extracts_may_have_other_names(warehouse, extracts):
         loads.load_bronze(extracts, warehouse, files={"typo": "typo.csv"})
 
 
-def test_gold_needs_silver(warehouse):
+def test_a_missing_warehouse_is_reported_and_not_created(spark, tmp_path):
+    missing = Warehouse(spark, str(tmp_path / "typo"), "typo_")
     with pytest.raises(LookupError, match="No silver layer"):
-        loads.load_gold(warehouse)
+        loads.load_gold(missing)
+    with pytest.raises(LookupError, match="Nothing has been loaded"):
+        table_inventory(missing)
+    assert not (tmp_path / "typo").exists()
 
 
 def test_the_command_line_builds_and_reports(spark, extracts, odd_dir, tmp_path, capsys):
