@@ -63,4 +63,4 @@ def sorted_preview_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile C's whole fact, with each row's ``sort_position`` in order-number order."""
     fact = DerivedStar.from_raw(spark, data_dir, Profile.LIGHT).fact_sales
-    return surrogate_key(fact, ["order_number"], "sort_position").orderBy("sort_position")
+    return surrogate_key(fact, ["order_number"], "sort_position", in_order=True)

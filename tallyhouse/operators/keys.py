@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ordering import ascending, sort_key_sql, with_tie_breakers
 from tallyhouse.functions.text import quoted
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import checkpoint_in_order, checkpoint_table
 
 # monotonically_increasing_id() is the partition number times this, plus the row's place in it.
 IDS_PER_PARTITION = 2**33
@@ -18,7 +18,7 @@ _BLOCK = 2**16
 
 
 def surrogate_key(
-    table: DataFrame, order_by: Sequence[str], name: str, first: int = 1
+    table: DataFrame, order_by: Sequence[str], name: str, first: int = 1, in_order: bool = False
 ) -> DataFrame:
     """Put a gapless key in front of ``table``, rising with ``order_by``, then the other columns.
 
@@ -28,8 +28,11 @@ def surrogate_key(
 
     The input partition is the last sort term. It lets a flood of identical rows spread over many
     tasks and, unlike a random salt, is the same when a task runs again.
+
+    With ``in_order`` the rows also come in key order, which saves a listing a second sort.
     """
-    placed = checkpoint_table(
+    store = checkpoint_in_order if in_order else checkpoint_table
+    placed = store(
         table.withColumn("_origin", F.spark_partition_id())
         .orderBy(*ascending(with_tie_breakers(order_by, table.columns)), "_origin")
         .drop("_origin")

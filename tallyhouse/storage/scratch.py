@@ -26,6 +26,15 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_in_order(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint_table``, but the copy keeps the order of the rows and is read whole."""
+    context = rows.sparkSession.sparkContext
+    root = _checkpoint_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured

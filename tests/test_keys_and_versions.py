@@ -34,6 +34,12 @@ def test_surrogate_keys_follow_the_order(records):
     assert bag(surrogate_key(records, ["day"], "n")) == bag(numbered_in_one_task(records))
 
 
+def test_a_listing_comes_in_key_order_without_another_sort(records):
+    listing = surrogate_key(records, ["day"], "n", in_order=True)
+    assert rows_of(listing) == rows_of(numbered_in_one_task(records))
+    assert "Exchange" not in final_plan(listing)
+
+
 @pytest.mark.parametrize("ranges", [1, 6, 1000])
 def test_a_view_gives_the_same_keys(spark, records, ranges):
     query = surrogate_key_sql("SELECT * FROM {rows}", records.columns, ["day"], "n", ranges)
