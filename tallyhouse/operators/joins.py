@@ -16,6 +16,9 @@ from tallyhouse.session import shuffle_partitions
 
 JoinType = Literal["inner", "left"]
 
+SQL_SALT = "_metadata.row_index AS _salt"
+"""What the left side of a ``SqlJoin`` has to select from its Parquet table."""
+
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_SALTED_KEYS = 1000
@@ -29,6 +32,38 @@ class HotKeys:
     in_lookup: tuple = ()
 
 
+@dataclass(frozen=True)
+class SqlJoin:
+    """Left joins for a view, in which the rows of hot keys are dealt out over many tasks.
+
+    The salt is a row's place in its file. That tells even identical rows apart, and does not keep
+    a reader's filters from reaching the scan. Hot keys appear in the SQL only as hashes.
+    """
+
+    on: str
+    hot_hashes: tuple[int, ...]
+    slices: int
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, on: str) -> "SqlJoin":
+        """Joins on a column of ``rows``, salted for the keys that are hot in it now."""
+        hashes = hot_keys(rows.select(F.xxhash64(on).alias(on)), on)
+        return cls(on, hashes, shuffle_partitions(rows.sparkSession))
+
+    def left_join(self, lookup: str, match: str, alias: str) -> str:
+        """The clause that joins the table ``lookup`` on its column ``match``."""
+        condition = f"{self.on} = {alias}.{match}"
+        if not self.hot_hashes:
+            return f"LEFT JOIN {lookup} AS {alias} ON {condition}"
+        hot = ", ".join(f"{value}L" for value in self.hot_hashes)
+        last_slice = f"IF(xxhash64({match}) IN ({hot}), {self.slices - 1}, 0)"
+        own_slice = f"IF(xxhash64({self.on}) IN ({hot}), _salt % {self.slices}, 0)"
+        return f"""
+            LEFT JOIN (SELECT *, explode(sequence(0, {last_slice})) AS _slice FROM {lookup})
+                AS {alias} ON {condition} AND {own_slice} = {alias}._slice
+        """
+
+
 def join_enrich(rows: DataFrame, *lookups: DataFrame, on: str) -> DataFrame:
     """Left join lookups on a shared column. No match gives nulls, and several multiply the row."""
     return _join_all(rows, [(on, lookup) for lookup in lookups], "left")

@@ -75,12 +75,15 @@ def test_profile_a_is_published_as_views_that_follow_silver(spark, warehouse, ex
     assert sorted(rows_of(customers)) == [(1, 7), (2, 404)]
 
 
-def test_the_fact_view_salts_hot_keys_and_takes_filters(spark, warehouse, configure, tmp_path):
+def test_views_salt_hot_keys_and_still_take_filters(spark, warehouse, configure, tmp_path):
     hot = [(f"H{n}", "CC-01-X", n % 2 or None, 20230101, None, None, n, 1, n) for n in range(9000)]
-    folder = write_tables(tmp_path, {**ODD_ROWS, feeds.SALES: ODD_ROWS[feeds.SALES] + hot})
+    namesakes = [(100 + n, "K2", "Jon", "Lee", "S", "M", None) for n in range(5000)]
+    more = {feeds.SALES: hot, feeds.CUSTOMERS: namesakes}
+    folder = write_tables(tmp_path, {t: rows + more.get(t, []) for t, rows in ODD_ROWS.items()})
     loads.load_silver(warehouse, bronze=raw_tables(spark, folder))
     loads.load_gold(warehouse)
-    assert warehouse.entries(GOLD)["fact_sales"]["query"].count("AS slice") == 2
+    for name in ("dim_customers", "fact_sales"):
+        assert warehouse.entries(GOLD)[name]["query"].count("AS _slice") == 2
     assert_star(warehouse, "a", folder)
     configure("spark.sql.maxMetadataStringLength", 1000)
     one_order = warehouse.table(GOLD, "fact_sales").where("order_number = 'H7'")
