@@ -14,7 +14,7 @@ from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources.extracts import extract_path, read_csv_text, read_csv_typed
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.formats import typed_format
-from tallyhouse.sources.records import read_records
+from tallyhouse.sources.records import accepted, read_records
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.audit import LoadReport
 from tallyhouse.storage.layout import cluster
@@ -76,9 +76,7 @@ def load_bronze_records(landed: DataFrame, warehouse: Warehouse, strict: bool =
     return store_feeds(
         warehouse,
         BRONZE,
-        lambda feed: read_records(landed, feed, typed_format(feed), strict).accepted.select(
-            *FEEDS[feed].names
-        ),
+        lambda feed: accepted(read_records(landed, feed, typed_format(feed), strict)),
     )
 
 

@@ -16,9 +16,9 @@ from tallyhouse.sources.formats import (
     landing_format,
     typed_format,
 )
-from tallyhouse.sources.records import check_records, read_records
+from tallyhouse.sources.records import accepted, check_records, read_records, rejected
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import checkpoint_table, scratch_folder
 from tallyhouse.storage.tables import VersionedTable
 
 
@@ -55,9 +55,8 @@ def lenient_product_records(
 def landed_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed ERP demographics as text, with blank and all-zero birth dates cleared."""
     landed = read_table(spark, data_dir, feeds.LANDED_RECORDS)
-    record_format = landing_format(feeds.DEMOGRAPHICS)
-    texts = read_records(landed, feeds.DEMOGRAPHICS, record_format).accepted
-    return null_date_sentinels(texts.select("record_id", *record_format), "bdate")
+    records = read_records(landed, feeds.DEMOGRAPHICS, landing_format(feeds.DEMOGRAPHICS))
+    return null_date_sentinels(accepted(records, "record_id"), "bdate")
 
 
 def _accept(
@@ -69,6 +68,6 @@ def _accept(
     root: str | None,
 ) -> DataFrame:
     landed = read_table(spark, data_dir, feeds.LANDED_RECORDS)
-    accepted, rejected = read_records(landed, feed, record_format, strict)
-    VersionedTable(spark, root or scratch_folder(spark, "rejects")).replace(rejected)
-    return accepted.select("record_id", *record_format)
+    records = checkpoint_table(read_records(landed, feed, record_format, strict))
+    VersionedTable(spark, root or scratch_folder(spark, "rejects")).replace(rejected(records))
+    return accepted(records, "record_id")

@@ -20,25 +20,28 @@ from tallyhouse.session import run_together
 from tallyhouse.silver import repairing
 from tallyhouse.sources.feeds import SALES
 from tallyhouse.sources.formats import typed_format
-from tallyhouse.sources.records import read_records
+from tallyhouse.sources.records import accepted, read_records, rejected
 from tallyhouse.storage.tables import VersionedTable
-from tallyhouse.streaming.sinks import RunningStream, append_to_files, merge_into_table
+from tallyhouse.streaming.sinks import RunningStream, merge_into_tables
 
 
 def ingest_records(
     landed: DataFrame, root: str, feed: str = SALES, interval: str | None = None
 ) -> RunningStream:
     """Append one feed's valid landed records to a bronze table and the others to a quarantine."""
-    accepted, rejected = read_records(landed, feed, typed_format(feed))
-    bronze = append_to_files(accepted, f"{root}/bronze", interval)
-    quarantine = append_to_files(rejected, f"{root}/quarantine", interval)
-    return RunningStream([*bronze.queries, *quarantine.queries], bronze.read)
+    bronze = VersionedTable(landed.sparkSession, f"{root}/bronze")
+    quarantine = VersionedTable(landed.sparkSession, f"{root}/quarantine")
+    merges = {
+        bronze: lambda _, records: accepted(records, "record_id", "file_name", "received_at"),
+        quarantine: lambda _, records: rejected(records),
+    }
+    return merge_into_tables(read_records(landed, feed, typed_format(feed)), root, merges, interval)
 
 
 def track_customers(records: DataFrame, root: str, interval: str | None = None) -> RunningStream:
     """Keep each customer's newest cleaned record, and a count of the records seen for them."""
     table = VersionedTable(records.sparkSession, f"{root}/customers", keys=["cst_id"])
-    running = merge_into_table(records, table, count_and_keep_newest, interval)
+    running = merge_into_tables(records, root, {table: count_and_keep_newest}, interval)
     return running.showing(*RECORD_COLUMNS, "records_seen")
 
 
@@ -54,7 +57,7 @@ def feed_fact(
         return build_fact(repairing.sales(batch), customers, products, Profile.REPAIRING)
 
     table = VersionedTable(sales.sparkSession, f"{root}/fact_sales")
-    return merge_into_table(sales, table, keyed, interval)
+    return merge_into_tables(sales, root, {table: keyed}, interval)
 
 
 def total_by_month_and_country(
@@ -79,7 +82,7 @@ def total_by_month_and_country(
         return add_to_stored(table, totals)
 
     table = VersionedTable(sales.sparkSession, f"{root}/totals", keys=["month", "country"])
-    running = merge_into_table(sales, table, added, interval)
+    running = merge_into_tables(sales, root, {table: added}, interval)
     return running.showing(*table.keys, "total_sales", "total_quantity", mean_price())
 
 

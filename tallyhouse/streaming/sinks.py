@@ -1,15 +1,12 @@
-"""Exactly-once sinks for streams.
+"""An exactly-once sink that keeps versioned tables current from a stream."""
 
-With an ``interval`` such as ``"1 minute"`` a stream keeps running. Without one it works off what
-has arrived and ends, which suits a scheduled job.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.storage.files import Folder
 from tallyhouse.storage.tables import VersionedTable
 
 Merge = Callable[[VersionedTable, DataFrame], DataFrame]
@@ -18,54 +15,60 @@ Merge = Callable[[VersionedTable, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class RunningStream:
-    """Started streaming queries, and a way to read what they have stored so far."""
+    """A started streaming query, and a way to read what it has stored so far."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def showing(self, *columns: Column | str) -> "RunningStream":
         """The same stream, with ``read`` giving only these columns."""
-        return RunningStream(self.queries, lambda: self.read().select(*columns))
+        return RunningStream(self.query, lambda: self.read().select(*columns))
 
     def drain(self) -> DataFrame:
-        """Wait for the queries to end and return the stored rows. An error stops all of them."""
+        """Wait for the query to end and return the stored rows."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            for query in self.queries:
-                query.stop()
+            self.query.stop()
         return self.read()
 
 
-def append_to_files(stream: DataFrame, root: str, interval: str | None = None) -> RunningStream:
-    """Append to a Parquet table under ``root`` through Spark's own transactional file sink."""
-    spark, path = stream.sparkSession, f"{root}/rows"
-    query = _writer(stream, root, interval).format("parquet").start(path)
-    return RunningStream([query], lambda: spark.read.schema(stream.schema).parquet(path))
-
-
-def merge_into_table(
-    stream: DataFrame, table: VersionedTable, merge: Merge, interval: str | None = None
+def merge_into_tables(
+    stream: DataFrame, root: str, merges: Mapping[VersionedTable, Merge], interval: str | None
 ) -> RunningStream:
-    """Merge each micro-batch into ``table``, which is the stream's only state.
+    """Merge each micro-batch into some tables, of which the result reads the first.
+
+    The tables are the stream's only state. Nothing piles up in executor memory, so no watermark is
+    needed and no row is ever too late. Each table commits the batch number with its rows, and
+    skips a batch that a restart replays.
 
-    Nothing piles up in executor memory, so no watermark is needed and no row is ever too late.
-    The batch number is committed with the rows, and a batch that a restart replays is skipped.
+    With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it works off
+    what has arrived and ends, which suits a scheduled job.
     """
+    spark = stream.sparkSession
+    if max(map(_last_batch, merges)) >= 0 and not Folder(spark, root).has("checkpoint"):
+        raise FileNotFoundError(f"The tables under {root} cannot be resumed without a checkpoint")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.progress().get("last_batch", -1):
-            table.upsert(merge(table, batch), last_batch=batch_id)
+        behind = [table for table in merges if _last_batch(table) < batch_id]
+        if len(behind) > 1:
+            batch.persist()
+        try:
+            for table in behind:
+                table.upsert(merges[table](table, batch), last_batch=batch_id)
+        finally:
+            batch.unpersist()
 
     def read() -> DataFrame:
+        table, merge = next(iter(merges.items()))
         if table.exists():
             return table.read()
-        return merge(table, table.spark.createDataFrame([], stream.schema))
+        return merge(table, spark.createDataFrame([], stream.schema))
 
-    return RunningStream([_writer(stream, table.root, interval).foreachBatch(apply).start()], read)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+    return RunningStream(writer.trigger(**trigger).foreachBatch(apply).start(), read)
 
 
-def _writer(stream: DataFrame, root: str, interval: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+def _last_batch(table: VersionedTable) -> int:
+    return table.progress().get("last_batch", -1)

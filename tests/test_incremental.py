@@ -79,8 +79,8 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, job, table, de
     job(spark, arrivals.deliver(1, of=2), str(root))
 
     # As if the job had died after storing its batch and before Spark noted that it was done.
-    for note in root.glob("*/checkpoint/commits/*"):
-        note.unlink()
+    for note in ("0", ".0.crc"):
+        (root / "checkpoint" / "commits" / note).unlink()
     # The dimensions must stay as they were at the first start.
     write_rows(arrivals.folder / f"{feeds.PRODUCTS}.parquet", feeds.PRODUCTS, [])
 
@@ -90,7 +90,7 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, job, table, de
 
 def test_every_sales_record_is_either_ingested_or_quarantined(spark, odd_dir, tmp_path):
     ingested = streaming.stream_csv_sales(spark, odd_dir, str(tmp_path))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "rows"))
+    quarantined = VersionedTable(spark, str(tmp_path / "quarantine")).read()
     landed = [row for row in ODD_ROWS[feeds.LANDED_RECORDS] if row[1] == feeds.SALES and row[4] > 1]
     found = values(ingested, "record_id") + values(quarantined, "record_id")
     assert sorted(found) == sorted(row[0] for row in landed)
@@ -98,6 +98,12 @@ def test_every_sales_record_is_either_ingested_or_quarantined(spark, odd_dir, tm
     assert set(values(quarantined, "record_text")) < {row[5] for row in landed}
 
 
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, odd_dir, tmp_path):
+    VersionedTable(spark, str(tmp_path / "bronze")).replace(spark.range(1), last_batch=3)
+    with pytest.raises(FileNotFoundError, match="without a checkpoint"):
+        streaming.stream_csv_sales(spark, odd_dir, str(tmp_path))
+
+
 def test_batch_sizes_do_not_matter(spark, odd_dir, tmp_path):
     arrivals = Arrivals(tmp_path / "data", feeds.CUSTOMERS)
     for part in (2, 1, 0):
@@ -105,7 +111,7 @@ def test_batch_sizes_do_not_matter(spark, odd_dir, tmp_path):
     records = stream_table(spark, str(arrivals.folder), feeds.CUSTOMERS, bytes_per_batch=1)
     running = jobs.track_customers(records, str(tmp_path / "stream"))
     assert_matches_sql(running.drain(), sql_definition("latest_customers"), odd_dir)
-    assert running.queries[0].lastProgress["batchId"] == 2
+    assert running.query.lastProgress["batchId"] == 2
 
 
 def test_a_running_stream_shows_rows_as_they_arrive(spark, tmp_path):
@@ -119,7 +125,7 @@ def test_a_running_stream_shows_rows_as_they_arrive(spark, tmp_path):
         (arrivals.folder / f"{feeds.CUSTOMERS}.parquet" / "new.parquet").hardlink_to(draft)
         # The first wait can end on a listing that began before the file was there.
         for _ in range(2):
-            running.queries[0].processAllAvailable()
+            running.query.processAllAvailable()
         assert values(running.read(), "cst_firstname") == ["Jon"]
     finally:
-        running.queries[0].stop()
+        running.query.stop()

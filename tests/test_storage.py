@@ -58,7 +58,7 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, table):
 
 
 def test_patches_are_folded_without_rewriting_the_base(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "_PATCHES_PER_FOLD", 2)
     table.replace(pairs(spark, ("base", 0), ("0", -1)))
     base_files = set(table.read().inputFiles())
     for number in range(4):
@@ -67,6 +67,15 @@ def test_patches_are_folded_without_rewriting_the_base(spark, table, monkeypatch
     assert base_files < set(table.read().inputFiles()) and table.unused_folders()
 
 
+def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_APPENDS_PER_FOLD", 2)
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(10):
+        table.upsert(pairs(spark, ("same", number % 2)))
+    assert bag(table.read()) == {("same", 0): 5, ("same", 1): 5}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_a_failed_change_leaves_no_trace(spark, table):
     table.replace(pairs(spark, ("a", 1)))
     with pytest.raises(PySparkException):
