@@ -29,14 +29,8 @@ from tallyhouse.llm.blocks import (
     utf8_bytes,
     whole_text,
 )
-from tallyhouse.llm.chunks import ChunkEncoder, read_tokenizer
+from tallyhouse.llm.chunks import BYTE_OF, PLAIN_WORD, ChunkEncoder, read_tokenizer
 
-# Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
-    enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 0x100)
-)
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -126,7 +120,7 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges = MergeTable(np.array(merges, np.int32).reshape(-1, 3))
-        alphabet = [chr(code) for code in sorted(_BYTE_OF, key=_BYTE_OF.get)]
+        alphabet = [chr(code) for code in sorted(BYTE_OF, key=BYTE_OF.get)]
         suffix = model.get("end_of_word_suffix") or ""
         self._inner = np.array([ids[letter] for letter in alphabet], np.int32)
         self._last = np.array([ids[letter + suffix] for letter in alphabet], np.int32)
@@ -169,7 +163,7 @@ class Vocabulary:
     def _words(self, chunks: list[str]) -> tuple[list[bytes], np.ndarray]:
         """The words of all chunks. A special token gets one symbol, which its id will replace."""
         texts = pa.array(chunks, pa.string())
-        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(texts, PLAIN_WORD).to_numpy(zero_copy_only=False)
         texts = pc.utf8_lower(texts) if self._lowers else texts
         texts = texts if self._keeps_space else pc.ascii_ltrim(texts, " ")
         split = [[word] for word in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
@@ -183,7 +177,7 @@ class Vocabulary:
         return [_raw_bytes(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(chunk)]
 
     def _spell(self, token: str) -> bytes:
-        is_raw = self._restores_bytes and _BYTE_OF.keys() >= set(map(ord, token))
+        is_raw = self._restores_bytes and BYTE_OF.keys() >= set(map(ord, token))
         return _raw_bytes(token) if is_raw else token.encode()
 
 
@@ -200,7 +194,7 @@ def _apply(
 
 
 def _raw_bytes(token: str) -> bytes:
-    return token.translate(_BYTE_OF).encode("latin-1")
+    return token.translate(BYTE_OF).encode("latin-1")
 
 
 def _leftmost_disjoint(pairs: np.ndarray) -> np.ndarray:

@@ -17,6 +17,15 @@ import pyarrow as pa
 
 from tallyhouse.llm.blocks import as_lists, as_texts, list_items, utf8_bytes
 
+# Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
+    enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 0x100)
+)
+
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+"""A chunk that no pre-tokenizer splits any further."""
+
 # The normalizer and pre-tokenizer steps under which the cuts are known to be safe.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _KNOWN_STEPS = (
