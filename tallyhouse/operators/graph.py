@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_enrich
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import WorkingTable
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     never add edges, and a chain of any length is flattened in a logarithmic number of them. Each
     step is an aggregate and a skew-safe join, so a huge group is never gathered in one place.
     """
-    quiet_steps = 0
+    quiet_steps, stored = 0, WorkingTable()
     step, next_step = _introduce_neighbours, _skip_ahead
     while quiet_steps < 2:
-        edges = checkpoint_table(
+        edges = stored.replace(
             step(edges).groupBy("node", "smaller").agg(F.bool_or("moved").alias("moved"))
         )
         quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0

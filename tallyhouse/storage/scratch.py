@@ -6,24 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.files import FreshFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    folder = FreshFolder(spark, _checkpoint_root(spark), f"tallyhouse-{label}")
-    folder.discard_on_exit()
-    return folder.path
+    return _fresh_folder(spark, label).path
 
 
-def checkpoint_table(rows: DataFrame) -> DataFrame:
+def checkpoint_table(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them without their lineage.
 
     The copy survives lost executors. Being Parquet, it also lets later steps read single columns
-    and tells Spark its real size.
+    and tells Spark its real size. With ``free_shuffles``, Spark drops the shuffle files behind it
+    at once, instead of at some later garbage collection.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if not free_shuffles:
+        return WorkingTable().replace(rows)
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        return WorkingTable().replace(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
+class WorkingTable:
+    """The state of a loop in shared storage, of which only the latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: FreshFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from the version before, and then free that one."""
+        spark = rows.sparkSession
+        folder = _fresh_folder(spark, "table")
+        rows.write.parquet(f"{folder.path}/rows")
+        self.release()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def release(self) -> None:
+        """Free the stored version, once nothing reads it any more."""
+        if self._folder is not None:
+            self._folder.discard()
+        self._folder = None
 
 
 def checkpoint_in_order(rows: DataFrame) -> DataFrame:
@@ -35,6 +63,12 @@ def checkpoint_in_order(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _fresh_folder(spark: SparkSession, label: str) -> FreshFolder:
+    folder = FreshFolder(spark, _checkpoint_root(spark), f"tallyhouse-{label}")
+    folder.discard_on_exit()
+    return folder
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
