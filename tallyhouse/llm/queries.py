@@ -1,12 +1,18 @@
 """The corpus operators as jobs over a folder with ``documents.parquet`` and ``labels.parquet``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
+from tallyhouse.llm.mixing import mixture_schedule
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
+from tallyhouse.llm.quality_model import QualityModel, fit_quality
 from tallyhouse.llm.quality_rules import judge_quality
 from tallyhouse.llm.secret_scan import BASE_RULES, scan_secrets
 from tallyhouse.llm.token_store import write_tokens
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tallyhouse.storage.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +33,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen one fifth of the labels."""
+    return _held_out_scores(spark, data_dir, fit_toxicity, n_folds=5, held_out_fold=0)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen one third of the labels."""
+    return _held_out_scores(spark, data_dir, fit_quality, n_folds=3, held_out_fold=1)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a document in a mixture of the corpus's own size with nearly even sources."""
+    return mixture_schedule(read_documents(spark, data_dir))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document as ``kind:start:end``, with counts and a digest of the basic ones."""
     kinds = [rule.kind for rule in BASE_RULES]
@@ -63,3 +89,17 @@ def stored_token_checksums(spark: SparkSession, data_dir: str, root: str | None
     store = write_tokens(read_documents(spark, data_dir), folder, BYTE_TOKENIZER, end_id=0)
     fetched = store.read(store.locate(store.documents(spark)), packed=True)
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def _held_out_scores(
+    spark: SparkSession,
+    data_dir: str,
+    fit: Callable[[DataFrame, DataFrame], QualityModel | ToxicityModel],
+    n_folds: int,
+    held_out_fold: int,
+) -> DataFrame:
+    held_out = F.crc32(F.col("doc_id").cast("string")) % n_folds == held_out_fold
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    predicted = (F.col("score") >= 0.5).cast("int")
+    scores = fit(docs, labels.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
