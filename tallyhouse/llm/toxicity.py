@@ -70,8 +70,8 @@ def fit_toxicity(
     label: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
     max_features: int = 50_000,
-    min_evidence: float = 20.0,
-    penalty: float = 4.0,
+    min_evidence: float = 10.8,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` marks with 0 or 1.
 
