@@ -23,6 +23,8 @@ MIN_COSINE = 0.75
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+# A name alone, such as the German word "mit", states no licence however well it scores.
+_MIN_COMMON_WORDS = 3
 _SCORES_PER_STEP = 2**21
 
 Templates = Sequence[tuple[str, str]]
@@ -170,7 +172,9 @@ class _Matcher:
             "cosine": np.round(products / norms, 4),
             "evidence": np.round(products, 4),
         }
-        return pa.table(scored).filter(scored["cosine"] >= self._min_cosine)
+        in_template = self._vectors[columns, np.repeat(best, np.diff(bounds))] > 0
+        is_statement = np.diff(offsets_of(in_template)[bounds]) >= _MIN_COMMON_WORDS
+        return pa.table(scored).filter(is_statement & (scored["cosine"] >= self._min_cosine))
 
     def _listed(self, found: pa.Table, n_texts: int) -> pa.Array:
         rows, _, licenses, cosines, evidence = (column.to_numpy() for column in found.columns)

@@ -31,6 +31,7 @@ def test_notices_are_found_anywhere_and_grants_come_first(spark):
         f"All rights reserved.\n{prose(1)}\nSPDX-License-Identifier: MIT": ["MIT", RIGHTS_RESERVED],
         f"All rights reserved.\n{FULL_TEXT['BSD-3-Clause']}": ["BSD-3-Clause"],
         "She lost her driving license under the bridge, and all of the work.": [],
+        "Kommst du? Mit.": [],
     }
     assert licenses_of(spark, cases) == list(cases.values())
 
