@@ -21,6 +21,7 @@ CATEGORIES = "erp_px_cat_g1v2"
 CUSTOMER_DELIVERIES = "crm_cust_delta"
 PRODUCT_DELIVERIES = "crm_prd_delta"
 SALES_DELIVERIES = "crm_sales_delta"
+DELIVERIES = {CUSTOMERS: CUSTOMER_DELIVERIES, PRODUCTS: PRODUCT_DELIVERIES, SALES: SALES_DELIVERIES}
 LANDED_RECORDS = "feed_records"
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")

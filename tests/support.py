@@ -2,8 +2,11 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.feeds import SCHEMAS
+from tallyhouse.sources.feeds import DELIVERIES, SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -42,6 +45,12 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def after_deliveries(tables: Mapping[str, Sequence[Sequence]]) -> dict:
+    """The same tables, with each feed also holding the rows of its deliveries."""
+    later = {feed: [row[:-1] for row in tables[name]] for feed, name in DELIVERIES.items()}
+    return {name: [*rows, *later.get(name, [])] for name, rows in tables.items()}
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """All rows, in the order in which Spark returns them."""
     return [tuple(row) for row in table.collect()]
@@ -95,3 +104,36 @@ def final_plan(table: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@dataclass
+class Work:
+    """Row counts over all tasks of some jobs."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Add up the work of every job that runs inside the block, once the block has ended."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Work()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_written += stage.outputRecords()
+
+
+def largest_share(table: DataFrame) -> float:
+    """The share of the rows that the largest task of a query's last stage returns."""
+    sizes = values(table.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    return max(sizes) / sum(sizes)
