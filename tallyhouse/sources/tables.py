@@ -5,7 +5,10 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.feeds import SCHEMAS
+from tallyhouse.sources.feeds import DELIVERIES, SCHEMAS
+
+# Spark ignores files that are older than this, by default a week, so a backfill would be lost.
+_ANY_AGE = "3650000d"
 
 Tables = Callable[[str], DataFrame]
 """A layer's tables by name. A table is only opened when a job asks for it."""
@@ -21,11 +24,22 @@ def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     return cache(partial(read_table, spark, data_dir))
 
 
+def with_deliveries(raw: Tables) -> Tables:
+    """The feeds as they stand once all later deliveries have been added to them."""
+
+    def read(feed: str) -> DataFrame:
+        if feed not in DELIVERIES:
+            return raw(feed)
+        return raw(feed).unionByName(raw(DELIVERIES[feed]).drop("delivery_date"))
+
+    return read
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**40
 ) -> DataFrame:
     """One raw table as a stream of its files, with a backlog worked off in bounded batches."""
     # A file stream insists on a folder unless the path is a pattern, which this one-item set is.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
