@@ -58,7 +58,7 @@ def mean_price() -> Column:
 
 def _by_month(raw: DataFrame) -> DataFrame:
     return (
-        repairing.sales(raw)
+        repairing.checked_sales(raw)
         .groupBy(month_of("sls_order_dt").alias("month"))
         .agg(
             *additive_totals("sls_sales", "sls_quantity", "sls_price"),

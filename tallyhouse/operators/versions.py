@@ -29,19 +29,23 @@ def dedup_latest(
     )
 
 
-def derive_validity(versions: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def derive_validity(
+    versions: DataFrame, key: str, start: str, end: str, least_wins: bool = False
+) -> DataFrame:
     """Set ``end`` to the day before the key's next version starts, and null for the last one.
 
-    Versions are ordered by ``start``, then by their other columns. Null keys belong together.
+    Versions are ordered by ``start``, then by their other columns: rising, or with ``least_wins``
+    falling. Null keys belong together.
 
     One window per key would sort all of a hot key in one task. So the rows are first cut into
     slices with the same key, start and input partition. Every row but the last of its slice is
     followed by a version of the same day and can stay in the slice. Only the last ones meet.
     """
     columns = versions.columns if end in versions.columns else [*versions.columns, end]
-    order = [start, *(column for column in columns if column not in (key, start, end))]
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*descending(order))
-    in_history = Window.partitionBy(key, "_slice").orderBy(*ascending(order))
+    ties = [column for column in columns if column not in (key, start, end)]
+    forward, backward = (descending, ascending) if least_wins else (ascending, descending)
+    in_slice = Window.partitionBy(key, "_slice").orderBy(start, *backward(ties))
+    in_history = Window.partitionBy(key, "_slice").orderBy(*ascending([start]), *forward(ties))
     return (
         versions.withColumn("_slice", F.struct(start, F.spark_partition_id()))
         .withColumn("_slice", F.when(F.row_number().over(in_slice) > 1, F.col("_slice")))

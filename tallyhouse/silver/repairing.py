@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import OnInvalid
 from tallyhouse.functions.measures import repair_sales_amount, repair_unit_price
-from tallyhouse.functions.ordering import ascending
 from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators.cleansing import (
     GenderRule,
@@ -21,6 +20,7 @@ from tallyhouse.operators.cleansing import (
     trim_columns,
 )
 from tallyhouse.operators.conversion import null_future_dates, parse_int_dates
+from tallyhouse.operators.joins import join_enrich
 from tallyhouse.operators.selection import drop_null_keys
 from tallyhouse.operators.versions import dedup_latest, derive_validity
 from tallyhouse.silver.labels import DEMOGRAPHICS_PREFIX, MARITAL_STATUSES, PRODUCT_LINES
@@ -47,22 +47,21 @@ def customers(raw: DataFrame) -> DataFrame:
 
 
 def customer_history(raw: DataFrame) -> DataFrame:
-    """The cleaned records that ``customers`` chooses from, each valid until the next was made.
+    """Every distinct record that ``customers`` chooses from, each valid until the next was made.
 
-    An id has one record for each day, so its history cannot outgrow the calendar. An undated record
-    closes no other, but it ``is_current`` all the same.
+    As with products, a record that loses to a rival of the same day ends the day before it starts.
+    An undated record closes no other, but the winning one ``is_current`` all the same.
     """
-    days = drop_null_keys(raw, ["cst_id"]).withColumn("valid_from", F.col("cst_create_date"))
-    history = Window.partitionBy("cst_id").orderBy(*ascending(["valid_from"]))
+    records = drop_null_keys(raw, ["cst_id"]).distinct()
+    record = F.struct(*raw.columns)
+    winners = newest_customer_records(raw).select("cst_id", record.alias("winner"))
+    history = derive_validity(records, "cst_id", "cst_create_date", "valid_to", least_wins=True)
     return (
-        dedup_latest(days, ["cst_id", "valid_from"], "cst_create_date")
+        join_enrich(history, winners, on="cst_id")
+        .withColumn("is_current", record == F.col("winner"))
+        .drop("winner")
         .transform(clean_customer_records)
-        .select(
-            *(column for column in raw.columns if column != "cst_create_date"),
-            "valid_from",
-            F.date_sub(F.lead("valid_from").over(history), 1).alias("valid_to"),
-            F.isnull(F.lead("cst_id").over(history)).alias("is_current"),
-        )
+        .withColumnRenamed("cst_create_date", "valid_from")
     )
 
 
@@ -112,6 +111,11 @@ def sales(raw: DataFrame, on_invalid_date: OnInvalid = "raise") -> DataFrame:
     )
 
 
+def checked_sales(raw: DataFrame) -> DataFrame:
+    """``sales``, failing on an impossible date even in a column that the reader does not use."""
+    return sales(raw).where(F.coalesce(F.year(F.greatest(*SALES_DATES)) > 0, F.lit(True)))
+
+
 def filter_valid_sales(raw: DataFrame) -> DataFrame:
     """The raw order lines against which there is no ``rejection_reason``."""
     return raw.where(F.isnull(rejection_reason()))

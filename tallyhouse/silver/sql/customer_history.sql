@@ -1,4 +1,4 @@
--- One cleaned record per customer id and day, valid until the next dated one.
+-- Every distinct customer record, cleaned and valid until the next dated one.
 SELECT * EXCLUDE (cst_create_date) REPLACE (
     trim(cst_firstname, ' ') AS cst_firstname,
     trim(cst_lastname, ' ') AS cst_lastname,
@@ -8,10 +8,9 @@ SELECT * EXCLUDE (cst_create_date) REPLACE (
     cst_create_date AS valid_from,
     lag(cst_create_date) OVER newest_first - 1 AS valid_to,
     row_number() OVER newest_first = 1 AS is_current
-FROM (
-    SELECT DISTINCT ON (cst_id, cst_create_date) *
-    FROM crm_cust_info
-    WHERE cst_id IS NOT NULL
-    ORDER BY cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr
+FROM (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL) AS raw
+WINDOW newest_first AS (
+    PARTITION BY cst_id
+    ORDER BY cst_create_date DESC NULLS FIRST,
+             raw.cst_key, raw.cst_firstname, raw.cst_lastname, raw.cst_marital_status, raw.cst_gndr
 )
-WINDOW newest_first AS (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS FIRST)

@@ -72,7 +72,7 @@ def total_by_month_and_country(
     )
 
     def added(table: VersionedTable, batch: DataFrame) -> DataFrame:
-        lines = order_lines(repairing.sales(batch), Profile.REPAIRING)
+        lines = order_lines(repairing.checked_sales(batch), Profile.REPAIRING)
         totals = (
             join_matches(lines, customers, products, Profile.REPAIRING)
             .transform(drop_null_keys, ["customer_id"])
