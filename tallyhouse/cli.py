@@ -13,6 +13,7 @@ from tallyhouse.profiles import Profile
 from tallyhouse.quality.inventory import table_inventory
 from tallyhouse.quality.profiling import column_profile
 from tallyhouse.session import create_session
+from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.storage.warehouse import LAYERS, Warehouse
 
 _JOB_PACKAGES = (
@@ -53,6 +54,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()
+    if options.command == "compact":
+        VersionedTable(spark, options.table).compact()
+        return
     if options.command == "run":
         stored = {"root": options.root} if options.root else {}
         result = jobs()[options.job](spark, options.data, **stored)
@@ -137,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("columns", "describe the columns of a table", warehouse, result)
     argument("layer", choices=LAYERS)
     argument("table")
+    argument = command("compact", "rewrite an incrementally kept table as one sorted base")
+    argument("table", help="root folder of the table")
     argument = command("run", "run one job on raw Parquet tables", result)
     argument("job", choices=jobs(), metavar="job")
     argument("--data", required=True, help="folder with one <table>.parquet per raw table")

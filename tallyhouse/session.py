@@ -15,6 +15,7 @@ _CANCEL_INTERVAL_SECONDS = 0.5
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets adaptive execution see and split skewed join partitions in very wide shuffles.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

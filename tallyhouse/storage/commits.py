@@ -8,7 +8,7 @@ a job that died are never seen, and a query that is under way keeps the files it
 import json
 import re
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -62,5 +62,37 @@ class CommitLog:
         return Commit(after.version + 1, content)
 
 
+class JointCommit:
+    """Several tables under one ``root``, whose changes become visible together or not at all."""
+
+    def __init__(self, spark: SparkSession, root: str, names: Collection[str]):
+        self._log = CommitLog(spark, root)
+        self._commit = self._log.latest()
+        self.logs = {
+            name: _HeldLog(spark, f"{root}/{name}", Commit(**self._commit.content.get(name, {})))
+            for name in names
+        }
+
+    def publish(self) -> None:
+        """Publish all that has been committed to ``logs`` since the last time."""
+        states = {name: asdict(log.latest()) for name, log in self.logs.items()}
+        self._commit = self._log.publish(states, after=self._commit)
+
+
+class _HeldLog(CommitLog):
+    """A log whose latest state stays in memory until a ``JointCommit`` publishes it."""
+
+    def __init__(self, spark: SparkSession, root: str, start: Commit):
+        super().__init__(spark, root)
+        self._known = start
+
+    def latest(self) -> Commit:
+        return self._known
+
+    def publish(self, content: dict[str, Any], after: Commit) -> Commit:
+        self._known = Commit(after.version + 1, content)
+        return self._known
+
+
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"

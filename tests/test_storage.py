@@ -15,7 +15,7 @@ from tallyhouse.storage.commits import CommitLog
 from tallyhouse.storage.layout import write_clustered
 from tallyhouse.storage.scratch import checkpoint_table, scratch_folder
 from tallyhouse.storage.tables import VersionedTable
-from tests.support import bag, frame
+from tests.support import bag, frame, measured
 
 
 def pairs(spark, *rows):
@@ -57,6 +57,21 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, table):
     assert bag(table.read()) == expected and len(table.unused_folders()) == 3
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_small_batch_reads_a_small_share_of_the_table(spark, configure, table, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 32)
+    table.replace(spark.range(200_000).selectExpr("string(hash(id)) AS k", "int(id) AS v"))
+    configure("spark.sql.shuffle.partitions", 2)
+    (key,) = table.read().where("v = 77").select("k").first()
+    table.upsert(pairs(spark, (key, -1), (None, -2)))
+    with measured(spark) as work:
+        assert bag(table.read_keys_of(pairs(spark, (key, 0)))) == {(key, -1): 1}
+    assert work.rows_read < 0.2 * 200_000
+    monkeypatch.setattr(tables, "_LISTED_KEYS", 1)
+    by_range = table.read_keys_of(pairs(spark, (key, 0), ("x", 0), (None, 0)))
+    assert bag(by_range) == {(key, -1): 1, (None, -2): 1}
+
+
 def test_patches_are_folded_without_rewriting_the_base(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "_PATCHES_PER_FOLD", 2)
     table.replace(pairs(spark, ("base", 0), ("0", -1)))
