@@ -1,5 +1,7 @@
 """The rows of the customer and product dimensions, before they are given surrogate keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.gold.columns import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
@@ -31,11 +33,11 @@ def customer_rows(
     return scan_project(customers, CUSTOMER_COLUMNS[profile])
 
 
-def product_rows(silver: Tables, profile: Profile) -> DataFrame:
+def product_rows(silver: Tables, profile: Profile, also: Sequence[str] = ()) -> DataFrame:
     """The product versions that a profile sells from.
 
     Profile A takes the current versions and profile B all of them, both with their category.
-    Profile C takes every version that has a key, and no category.
+    Profile C takes every version that has a key, and no category. ``also`` adds silver columns.
     """
     versions = silver(feeds.PRODUCTS)
     if profile == Profile.REPAIRING:
@@ -44,7 +46,7 @@ def product_rows(silver: Tables, profile: Profile) -> DataFrame:
         products = _with_category(versions, silver, "category_id")
     else:
         products = drop_null_keys(versions, ["prd_key"])
-    return scan_project(products, PRODUCT_COLUMNS[profile])
+    return scan_project(products, PRODUCT_COLUMNS[profile] | {name: name for name in also})
 
 
 def _with_category(versions: DataFrame, silver: Tables, on: str) -> DataFrame:

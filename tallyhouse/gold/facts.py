@@ -21,7 +21,7 @@ from tallyhouse.gold.columns import (
     SOLD_TO,
 )
 from tallyhouse.operators.cleansing import fill_defaults
-from tallyhouse.operators.joins import JoinType, join_star
+from tallyhouse.operators.joins import JoinType, join_star, join_totals
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.selection import scan_project
 from tallyhouse.profiles import Profile
@@ -36,17 +36,21 @@ def build_fact(
     sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, profile: Profile
 ) -> DataFrame:
     """The fact rows that silver ``sales`` give against the two dimensions."""
+    keyed = key_lines(order_lines(sales, profile), dim_customers, dim_products, profile)
+    return _numbered(keyed) if profile == Profile.MATERIALIZED else keyed.selectExpr(*FULL_FACT)
+
+
+def key_lines(
+    lines: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, profile: Profile
+) -> DataFrame:
+    """``order_lines`` with each matching ``product_key`` and ``customer_key``."""
     product_keys = {SOLD_ITEM: PRODUCT_MATCH[profile], "product_key": "product_key"}
     customer_keys = {SOLD_TO: CUSTOMER_MATCH, "customer_key": "customer_key"}
-    keyed = join_star(
-        order_lines(sales, profile),
-        {
-            SOLD_ITEM: scan_project(dim_products, product_keys),
-            SOLD_TO: scan_project(dim_customers, customer_keys),
-        },
-        _join_type(profile),
-    )
-    return _numbered(keyed) if profile == Profile.MATERIALIZED else keyed.selectExpr(*FULL_FACT)
+    lookups = {
+        SOLD_ITEM: scan_project(dim_products, product_keys),
+        SOLD_TO: scan_project(dim_customers, customer_keys),
+    }
+    return join_star(lines, lookups, _join_type(profile))
 
 
 def count_matches(
@@ -85,6 +89,30 @@ def join_matches(
     )
 
 
+def total_matches(
+    lines: DataFrame, by: str, described: DataFrame, counted: DataFrame, profile: Profile
+) -> DataFrame:
+    """Like ``join_matches``, with the lines summed per ``by`` before they meet its lookup.
+
+    ``described`` is the ``count_matches`` of that dimension, and ``counted`` that of the other one.
+    """
+    (other,), how = {SOLD_TO, SOLD_ITEM} - {by}, _join_type(profile)
+
+    def lookup(matches: DataFrame, on: str) -> DataFrame:
+        return matches.withColumnsRenamed({"_match": on, "count": "copies"})
+
+    weighted = fill_defaults(join_star(lines, {other: lookup(counted, other)}, how), {"copies": 1})
+    totals = join_totals(sum_measures(weighted, by), lookup(described, by), by, how)
+    return fill_defaults(totals, {"copies": 1}).drop(by)
+
+
+def sum_measures(lines: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``, the sum of each measure over all ``copies``, and the ``priced_rows``."""
+    sums = (F.sum(F.col(name) * F.col("copies")).alias(name) for name in MEASURES)
+    priced = F.sum(F.when(F.isnotnull("price"), F.col("copies"))).alias("priced_rows")
+    return lines.groupBy(by).agg(*sums, priced)
+
+
 def _join_type(profile: Profile) -> JoinType:
     return "inner" if profile == Profile.MATERIALIZED else "left"
 

@@ -14,10 +14,19 @@ from tallyhouse.gold.columns import (
     DATE_ROLES,
     PRODUCT_MATCH,
     PRODUCT_ORDER,
+    SOLD_ITEM,
+    SOLD_TO,
 )
 from tallyhouse.gold.dimensions import customer_rows, product_rows
-from tallyhouse.gold.facts import build_fact, count_matches, join_matches, order_lines
-from tallyhouse.operators.joins import fits_broadcast, join_date_roles, join_star
+from tallyhouse.gold.facts import (
+    build_fact,
+    count_matches,
+    join_matches,
+    order_lines,
+    sum_measures,
+    total_matches,
+)
+from tallyhouse.operators.joins import fits_broadcast, join_date_roles, join_star, join_totals
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.profiles import Profile
 from tallyhouse.session import run_together
@@ -46,6 +55,12 @@ class Star(Protocol):
         no match.
         """
 
+    def customer_totals(self, columns: Sequence[str]) -> DataFrame:
+        """Like ``sales``, but with each buyer's measures summed first, and their ``priced_rows``."""
+
+    def product_totals(self, columns: Sequence[str]) -> DataFrame:
+        """Like ``customer_totals``, for each product."""
+
 
 class DerivedStar:
     """A star over silver tables that computes only the parts that are asked for, each once."""
@@ -109,15 +124,17 @@ class DerivedStar:
 
     def matched_lines(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """The rows of ``sales``, and with null ``copies`` the lines that give no fact row."""
-        customers, products, lines = run_together(
-            self.spark,
-            [
-                lambda: _measured(self.customer_matches(customer)),
-                lambda: _measured(self.product_matches(product)),
-                lambda: self.lines,
-            ],
-        )
-        return join_matches(lines, customers, products, self.profile)
+        return join_matches(self.lines, *self._lookups(customer, product), self.profile)
+
+    def customer_totals(self, columns: Sequence[str]) -> DataFrame:
+        """See ``Star.customer_totals``."""
+        customers, products = self._lookups(columns, ())
+        return total_matches(self.lines, SOLD_TO, customers, products, self.profile)
+
+    def product_totals(self, columns: Sequence[str]) -> DataFrame:
+        """See ``Star.product_totals``."""
+        customers, products = self._lookups((), columns)
+        return total_matches(self.lines, SOLD_ITEM, products, customers, self.profile)
 
     def customer_matches(self, columns: Sequence[str] = ()) -> DataFrame:
         """The ``count_matches`` of the customer dimension."""
@@ -129,6 +146,15 @@ class DerivedStar:
         rows = self.dim_products if "product_key" in columns else self.products
         return count_matches(rows, PRODUCT_MATCH[self.profile], columns, self.profile)
 
+    def _lookups(self, customer: Sequence[str], product: Sequence[str]) -> list[DataFrame]:
+        return run_together(
+            self.spark,
+            [
+                lambda: _measured(self.customer_matches(customer)),
+                lambda: _measured(self.product_matches(product)),
+            ],
+        )
+
 
 class StoredStar:
     """A star that has been stored as tables, such as a warehouse's materialized gold layer."""
@@ -155,6 +181,19 @@ class StoredStar:
             sales = join_date_roles(sales, self.gold("dim_date"), DATE_ROLES)
         return sales.withColumn("copies", F.lit(1).cast("long"))
 
+    def customer_totals(self, columns: Sequence[str]) -> DataFrame:
+        """See ``Star.customer_totals``."""
+        return self._totals("customer_key", self.dim_customers, columns)
+
+    def product_totals(self, columns: Sequence[str]) -> DataFrame:
+        """See ``Star.product_totals``."""
+        return self._totals("product_key", self.dim_products, columns)
+
+    def _totals(self, key: str, dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
+        totals = sum_measures(self.sales(), key).withColumn("copies", F.lit(1).cast("long"))
+        attributes = [column for column in columns if column != key]
+        return totals.join(dimension.select(key, *attributes), key, "left") if attributes else totals
+
 
 def _measured(lookup: DataFrame) -> DataFrame:
     # Spark's estimates of join results run far too high. Once stored, a lookup has a real size.

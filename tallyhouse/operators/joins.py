@@ -7,21 +7,22 @@ go, never which rows come out. Null keys never match.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import run_together, shuffle_partitions
 
 JoinType = Literal["inner", "left"]
 
 SQL_SALT = "_metadata.row_index AS _salt"
-"""What the left side of a ``SqlJoin`` has to select from its Parquet table."""
+"""A salt for ``SqlJoin`` that tells identical rows apart and lets filters reach the scan."""
 
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
-_MAX_SALTED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -34,35 +35,62 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class SqlJoin:
-    """Left joins for a view, in which the rows of hot keys are dealt out over many tasks.
+    """A left join for a view, salted like ``salted_join`` for the keys that are hot on either side.
 
-    The salt is a row's place in its file. That tells even identical rows apart, and does not keep
-    a reader's filters from reaching the scan. Hot keys appear in the SQL only as hashes.
+    Hot keys appear in the SQL only as hashes, and the rows stay right however the data changes.
     """
 
     on: str
-    hot_hashes: tuple[int, ...]
+    hot: HotKeys
     slices: int
 
     @classmethod
-    def sampled(cls, rows: DataFrame, on: str) -> "SqlJoin":
-        """Joins on a column of ``rows``, salted for the keys that are hot in it now."""
-        hashes = hot_keys(rows.select(F.xxhash64(on).alias(on)), on)
-        return cls(on, hashes, shuffle_partitions(rows.sparkSession))
-
-    def left_join(self, lookup: str, match: str, alias: str) -> str:
-        """The clause that joins the table ``lookup`` on its column ``match``."""
-        condition = f"{self.on} = {alias}.{match}"
-        if not self.hot_hashes:
-            return f"LEFT JOIN {lookup} AS {alias} ON {condition}"
-        hot = ", ".join(f"{value}L" for value in self.hot_hashes)
-        last_slice = f"IF(xxhash64({match}) IN ({hot}), {self.slices - 1}, 0)"
-        own_slice = f"IF(xxhash64({self.on}) IN ({hot}), _salt % {self.slices}, 0)"
+    def sampled(cls, rows: DataFrame, lookups: Sequence[tuple[str, DataFrame]]) -> list["SqlJoin"]:
+        """The joins of ``rows`` with each lookup in turn, on the column that it is listed with."""
+
+        def hashed(table: DataFrame, *keys: str) -> DataFrame:
+            return table.select(*(F.xxhash64(key).alias(key) for key in keys))
+
+        spark, keys = rows.sparkSession, list(dict(lookups))
+        in_rows, *in_lookups = run_together(
+            spark,
+            [
+                partial(hot_keys_by_column, hashed(rows, *keys), keys),
+                *(partial(hot_keys, hashed(t.dropna(subset=on), on), on) for on, t in lookups),
+            ],
+        )
+        joins = []
+        for (on, _), in_lookup in zip(lookups, in_lookups):
+            joins.append(cls(on, HotKeys(in_rows[on], in_lookup), shuffle_partitions(spark)))
+            in_rows[on] += in_lookup
+        return joins
+
+    def left_join(self, rows: str, lookup: str) -> str:
+        """The join of two queries, both of which have the key and a whole number ``_salt``."""
+        on, slices = self.on, self.slices
+        lookup = f"SELECT * EXCEPT ({on}, _salt), {on} AS _match, _salt AS _place FROM ({lookup})"
+        helpers, conditions, kept = ["_match", "_place"], [f"{on} = _match"], "true"
+        if hot := self.hot.in_rows:
+            lookup = self._copied(lookup, _hash_among("_match", hot), "_slice")
+            conditions.append(f"IF({_hash_among(on, hot)}, _salt % {slices}, 0) = _slice")
+            helpers.append("_slice")
+        if hot := self.hot.in_lookup:
+            # A row is only copied while the lookup has its key, so that some copy finds a match.
+            present = f"SELECT collect_set(_match) FROM ({lookup}) WHERE {_hash_among('_match', hot)}"
+            rows = f"SELECT *, array_contains(({present}), {on}) <=> true AS _copied FROM ({rows})"
+            rows = self._copied(rows, "_copied", "_copy")
+            conditions.append(f"_copy = IF({_hash_among('_match', hot)}, _place % {slices}, 0)")
+            helpers, kept = [*helpers, "_copied", "_copy"], "_match IS NOT NULL OR NOT _copied"
         return f"""
-            LEFT JOIN (SELECT *, explode(sequence(0, {last_slice})) AS _slice FROM {lookup})
-                AS {alias} ON {condition} AND {own_slice} = {alias}._slice
+            SELECT * EXCEPT ({", ".join(helpers)})
+            FROM ({rows}) LEFT JOIN ({lookup}) ON {" AND ".join(conditions)}
+            WHERE {kept}
         """
 
+    def _copied(self, query: str, condition: str, name: str) -> str:
+        slices = f"sequence(0, IF({condition}, {self.slices - 1}, 0))"
+        return f"SELECT *, explode({slices}) AS {name} FROM ({query})"
+
 
 def join_enrich(rows: DataFrame, *lookups: DataFrame, on: str) -> DataFrame:
     """Left join lookups on a shared column. No match gives nulls, and several multiply the row."""
@@ -76,6 +104,13 @@ def join_star(
     return _join_all(fact, list(dimensions.items()), how)
 
 
+def join_totals(totals: DataFrame, lookup: DataFrame, on: str, how: JoinType) -> DataFrame:
+    """Join rows that are unique by ``on``. None of them can be hot, so they are not sampled."""
+    if fits_broadcast(lookup) or not (hot := hot_keys(lookup.where(F.isnotnull(on)), on)):
+        return totals.join(lookup, on, how)
+    return salted_join(totals, lookup, on, how, HotKeys(in_lookup=hot))
+
+
 def join_date_roles(fact: DataFrame, calendar: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Look up one calendar in several roles. ``roles`` maps a date key to the name of its date.
 
@@ -116,19 +151,24 @@ def salted_join(
 
 def hot_keys(table: DataFrame, key: str) -> tuple:
     """The keys, null included, that would each fill over half of an even shuffle partition."""
+    return hot_keys_by_column(table, [key])[key]
+
+
+def hot_keys_by_column(table: DataFrame, keys: Sequence[str]) -> dict[str, tuple]:
+    """The ``hot_keys`` of several columns, from one sample. A column has under two per partition."""
+    most = 2 * shuffle_partitions(table.sparkSession)
+    column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     counts = (
-        table.select(key)
+        table.select(*keys)
         .sample(_SAMPLED_SHARE, seed=1)
-        .rollup(key)
-        .agg(F.grouping(key).alias("_is_total"), F.count("*").alias("_rows"))
-        .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(_MAX_SALTED_KEYS + 1)
+        .groupingSets([[], *([key] for key in keys)], *keys)
+        .agg(column.alias("_column"), F.count("*").alias("_rows"))
+        .orderBy(F.desc("_rows"), "_column")
+        .take(most * len(keys) + 1)
     )
-    if not counts:
-        return ()
-    total, *largest = counts
-    limit = max(total["_rows"] / shuffle_partitions(table.sparkSession) / 2, _MIN_SAMPLED_ROWS)
-    return tuple(row[key] for row in largest if row["_rows"] > limit)
+    limit = max([_MIN_SAMPLED_ROWS, *(total["_rows"] / most for total in counts[:1])])
+    hot = [row for row in counts if row["_rows"] > limit]
+    return {key: tuple(row[key] for row in hot if row["_column"] == key) for key in keys}
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -140,13 +180,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _join_all(
     rows: DataFrame, lookups: Sequence[tuple[str, DataFrame]], how: JoinType
 ) -> DataFrame:
-    joined, hot_in_rows = rows, {}
-    for on, lookup in lookups:
+    shuffled = [not fits_broadcast(lookup) for _, lookup in lookups]
+    keys = list(dict(compress(lookups, shuffled)))
+    # The rows are sampled once, before any join. Only a hot key of a lookup can add another.
+    joined, hot_in_rows = rows, hot_keys_by_column(rows, keys) if keys else {}
+    for (on, lookup), is_shuffled in zip(lookups, shuffled):
         hot = HotKeys()
-        if not fits_broadcast(lookup):
-            # The rows are sampled before any join. Only a hot key of a lookup can add another.
-            if on not in hot_in_rows:
-                hot_in_rows[on] = hot_keys(rows, on)
+        if is_shuffled:
             hot = HotKeys(hot_in_rows[on], hot_keys(lookup.where(F.isnotnull(on)), on))
             hot_in_rows[on] += hot.in_lookup
         if hot == HotKeys():
@@ -156,6 +196,10 @@ def _join_all(
     return joined
 
 
+def _hash_among(column: str, hashes: tuple) -> str:
+    return f"xxhash64({column}) IN ({', '.join(f'{value}L' for value in hashes)})"
+
+
 def _is_among(column: str, keys: tuple) -> Column:
     filled = [key for key in keys if key is not None]
     return F.when(F.isnull(column), None in keys).otherwise(F.col(column).isin(filled))

@@ -13,6 +13,8 @@ from tallyhouse.storage.scratch import checkpoint_in_order, checkpoint_table
 
 # monotonically_increasing_id() is the partition number times this, plus the row's place in it.
 IDS_PER_PARTITION = 2**33
+# Several key ranges per task even out their sizes.
+RANGES_PER_PARTITION = 8
 # A row that unfolds into many is first cut into blocks of this many, so no array gets huge.
 _BLOCK = 2**16
 
@@ -51,10 +53,10 @@ def surrogate_key_sql(
 ) -> str:
     """The keys of ``surrogate_key`` as one SQL query, for a view that may store nothing.
 
-    Identical rows are counted first and unfolded last, in blocks. The distinct rows with the
-    smallest hashes serve as fences that cut the order into at most ``ranges`` ranges, and each row
-    finds its range by binary search. The fences depend on the data alone, so counting the ranges
-    and numbering within them always agree.
+    Identical rows are counted first and unfolded last, in blocks spread over the tasks. The distinct
+    rows with the smallest hashes serve as fences that cut the order into at most ``ranges`` ranges,
+    and each row finds its range by binary search. The fences depend on the data alone, so counting
+    the ranges and numbering within them always agree.
     """
     listed = ", ".join(map(quoted, columns))
     order = with_tie_breakers(order_by, columns)
@@ -87,10 +89,13 @@ def surrogate_key_sql(
                        ORDER BY {", ".join(f"{quoted(column)} NULLS LAST" for column in order)}
                        ROWS UNBOUNDED PRECEDING) AS _previous
             FROM ranged LEFT JOIN offsets USING (_range)
+        ),
+        blocks AS (
+            SELECT /*+ REPARTITION({max(ranges // RANGES_PER_PARTITION, 1)}, _previous, _skipped) */ *
+            FROM numbered LATERAL VIEW explode(sequence(0L, _copies - 1, {_BLOCK}L)) AS _skipped
         )
         SELECT _previous + _copy AS {quoted(name)}, {listed}
-        FROM numbered
-        LATERAL VIEW explode(sequence(0L, _copies - 1, {_BLOCK}L)) AS _skipped
+        FROM blocks
         LATERAL VIEW explode(sequence(_skipped + 1, least(_skipped + {_BLOCK}, _copies))) AS _copy
     """
 

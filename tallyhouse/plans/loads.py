@@ -1,15 +1,18 @@
 """Full refreshes of the three layers. Each replaces its layer wholly or leaves it as it was."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.gold.columns import CUSTOMER_MATCH, PRODUCT_MATCH
+from tallyhouse.functions.dates import month_of
+from tallyhouse.gold.columns import CUSTOMER_MATCH, PRODUCT_MATCH, SOLD_TO
 from tallyhouse.gold.star import DerivedStar, Star, StoredStar
 from tallyhouse.gold.views import star_views
+from tallyhouse.operators.joins import join_totals
 from tallyhouse.profiles import Profile
-from tallyhouse.reports.views import REPORT_VIEWS
+from tallyhouse.reports.views import REPORT_VIEWS, TOP_CUSTOMERS
 from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources.extracts import extract_path, read_csv_text, read_csv_typed
 from tallyhouse.sources.feeds import FEEDS
@@ -88,20 +91,24 @@ def load_silver(
     return store_feeds(warehouse, SILVER, cleaned, profile=profile)
 
 
-def load_gold(warehouse: Warehouse, materialize: bool = False) -> LoadReport:
-    """Publish the star of the profile that silver follows, and for profile C three report views.
+def load_gold(
+    warehouse: Warehouse, materialize: bool = False, reports: Collection[str] | None = None
+) -> LoadReport:
+    """Publish the star of the profile that silver follows, and some of the ``REPORT_VIEWS``.
 
     Profile B stores its star as tables. The others publish views, unless told to ``materialize``.
-    The audit gets no row counts for the reports, as each would cost a pass over all sales.
+    By default profile C gets all the reports, and the others none.
     """
     star = _derived_star(warehouse)
+    if reports is None:
+        reports = REPORT_VIEWS if star.profile == Profile.LIGHT else ()
+    views = {name: REPORT_VIEWS[name] for name in reports}
     with LayerLoad(warehouse, GOLD) as load:
         if materialize or star.profile == Profile.MATERIALIZED:
             _store_star(load, star)
+            load.publish_views(views)
         else:
-            load.publish_views(star_views(star))
-        if star.profile == Profile.LIGHT:
-            load.publish_views(REPORT_VIEWS, count_rows=False)
+            load.publish_views(star_views(star) | views, _row_counters(star))
     return load.report
 
 
@@ -131,6 +138,31 @@ def _derived_star(warehouse: Warehouse) -> DerivedStar:
     return DerivedStar(warehouse.spark, warehouse.snapshot(SILVER), Profile(profile))
 
 
+def _row_counters(star: DerivedStar) -> dict[str, Callable[[], int]]:
+    """How many rows each view has, worked out without the sorts that surrogate keys cost."""
+
+    def copies(rows: DataFrame) -> int:
+        return rows.agg(F.zeroifnull(F.sum("copies"))).first()[0]
+
+    def months() -> int:
+        matches = CUSTOMER_MATCH, PRODUCT_MATCH[star.profile]
+        sales = star.sales(*([match] for match in matches))
+        return copies(sales.select(month_of("order_date"), *matches, "copies").distinct())
+
+    def buyers() -> DataFrame:
+        sold_to = star.lines.select(F.col(SOLD_TO).alias(CUSTOMER_MATCH)).distinct()
+        return join_totals(sold_to, star.customers, CUSTOMER_MATCH, "inner")
+
+    return {
+        "dim_customers": lambda: star.customers.count(),
+        "dim_products": lambda: star.products.count(),
+        "fact_sales": lambda: copies(star.sales()),
+        "fact_sales_monthly": months,
+        "top_customers": lambda: min(buyers().count(), TOP_CUSTOMERS),
+        "sales_by_country": lambda: buyers().select("country").distinct().count(),
+    }
+
+
 def _store_star(load: LayerLoad, star: DerivedStar) -> None:
     product_keys = [PRODUCT_MATCH[star.profile], "product_id"]
     dimensions: dict[str, Callable[[], DataFrame]] = {

@@ -16,14 +16,14 @@ _IDENTITY = ("customer_id", "first_name", "last_name")
 
 def sales_by_customer(star: Star) -> DataFrame:
     """Total sales per customer key, largest first. Unmatched lines form one null-keyed row."""
-    totals = star.sales(customer=["customer_key"]).groupBy("customer_key").agg(total_sales())
+    totals = star.customer_totals(["customer_key"]).groupBy("customer_key").agg(total_sales())
     return totals.orderBy(*descending(["total_sales"]))
 
 
 def top_customers(star: Star, count: int = 10) -> DataFrame:
     """The customer keys with the largest sales. Names are only looked up for the winners."""
     totals = (
-        drop_null_keys(star.sales(customer=["customer_key"]), ["customer_key"])
+        drop_null_keys(star.customer_totals(["customer_key"]), ["customer_key"])
         .groupBy("customer_key")
         .agg(total_sales(), total_quantity())
     )
@@ -86,7 +86,7 @@ def customer_cohorts(star: Star) -> DataFrame:
 
 def _lifetime_sales(star: Star) -> DataFrame:
     customer = [*_IDENTITY, "country"]
-    matched = drop_null_keys(star.sales(customer=customer), ["customer_id"])
+    matched = drop_null_keys(star.customer_totals(customer), ["customer_id"])
     return matched.groupBy(*customer).agg(total_sales())
 
 

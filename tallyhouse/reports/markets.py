@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ordering import ascending, descending
 from tallyhouse.gold.star import Star
 from tallyhouse.operators.selection import drop_null_keys
-from tallyhouse.reports.measures import mean, total_quantity, total_sales
+from tallyhouse.reports.measures import mean_price, total_quantity, total_sales
 
 
 def sales_by_country(star: Star) -> DataFrame:
     """Sales, units and mean price per country of known customers, largest sales first."""
     return (
         _known_customers_by(star, "country")
-        .agg(total_sales(), total_quantity(), mean("price").alias("avg_price"))
+        .agg(total_sales(), total_quantity(), mean_price().alias("avg_price"))
         .orderBy(*descending(["total_sales"]))
     )
 
@@ -51,5 +51,5 @@ def _cube_cells(star: Star) -> DataFrame:
 
 
 def _known_customers_by(star: Star, *columns: str) -> GroupedData:
-    sales = star.sales(customer=["customer_id", *columns])
+    sales = star.customer_totals(["customer_id", *columns])
     return drop_null_keys(sales, ["customer_id"]).groupBy(*columns)

@@ -21,6 +21,11 @@ def mean(measure: str) -> Column:
     return F.try_divide(total(measure).cast("double"), rows_where(F.isnotnull(F.expr(measure))))
 
 
+def mean_price() -> Column:
+    """The mean price per fact row, over rows of ``Star.customer_totals`` or ``product_totals``."""
+    return F.try_divide(total("price").cast("double"), total("priced_rows"))
+
+
 def total_sales() -> Column:
     """The ``total_sales`` column of a report."""
     return total("sales_amount").alias("total_sales")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ordering import descending
 from tallyhouse.gold.star import Star
 from tallyhouse.operators.joins import join_enrich
-from tallyhouse.reports.measures import mean, total_quantity, total_sales
+from tallyhouse.reports.measures import mean_price, total_quantity, total_sales
 from tallyhouse.storage.scratch import checkpoint_table
 
 _LEVELS = ("category", "subcategory", "product_number")
@@ -16,9 +16,9 @@ def category_performance(star: Star) -> DataFrame:
     """Sales, units and mean unit price per category and subcategory, largest sales first."""
     levels = ["category", "subcategory"]
     return (
-        star.sales(product=levels)
+        star.product_totals(levels)
         .groupBy(*levels)
-        .agg(total_sales(), total_quantity(), mean("price").alias("avg_unit_price"))
+        .agg(total_sales(), total_quantity(), mean_price().alias("avg_unit_price"))
         .orderBy(*descending(["total_sales"]))
     )
 

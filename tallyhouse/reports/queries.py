@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.gold.star import DerivedStar
+from tallyhouse.plans.loads import load_gold, load_silver
 from tallyhouse.profiles import Profile
 from tallyhouse.reports import customers, headline, markets, periods, products
-from tallyhouse.reports.views import publish_in_session
+from tallyhouse.sources.tables import raw_tables
+from tallyhouse.storage.warehouse import GOLD, Warehouse
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +66,7 @@ def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile C's sales per month, product and customer, published as a gold view."""
-    star = DerivedStar.from_raw(spark, data_dir, Profile.LIGHT)
-    return publish_in_session(periods.fact_sales_monthly(star), "fact_sales_monthly")
+    return _through_gold_view(spark, data_dir, "fact_sales_monthly")
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile C's ten largest customers, with full name and units, published as a gold view."""
-    star = DerivedStar.from_raw(spark, data_dir, Profile.LIGHT)
-    return publish_in_session(customers.top_customers(star), "top_customers")
+    return _through_gold_view(spark, data_dir, "top_customers")
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,7 @@ def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile C's sales, units and mean price per country, published as a gold view."""
-    star = DerivedStar.from_raw(spark, data_dir, Profile.LIGHT)
-    return publish_in_session(markets.sales_by_country(star), "sales_by_country")
+    return _through_gold_view(spark, data_dir, "sales_by_country")
 
 
 def country_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +161,11 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of profile A's new customers of each month come back in the months after."""
     star = DerivedStar.from_raw(spark, data_dir, Profile.REPAIRING)
     return customers.customer_cohorts(star)
+
+
+def _through_gold_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Publish a report over profile C's stored silver layer, and read it by its gold name."""
+    warehouse = Warehouse.temporary(spark)
+    load_silver(warehouse, Profile.LIGHT, raw_tables(spark, data_dir))
+    load_gold(warehouse, reports=[name])
+    return warehouse.table(GOLD, name)

@@ -83,20 +83,22 @@ class LayerLoad:
         jobs = [partial(self.materialize_table, name, build) for name, build in builders.items()]
         return dict(zip(builders, run_together(self.warehouse.spark, jobs)))
 
-    def publish_views(self, queries: Mapping[str, str], count_rows: bool = True) -> None:
-        """Add views, each tried out before any of them replaces an old one.
+    def publish_views(
+        self, queries: Mapping[str, str], counters: Mapping[str, Callable[[], int]] | None = None
+    ) -> None:
+        """Add views, each analysed and counted before any of them replaces an old one.
 
         A query names other objects as ``{layer[name]}``. They may be in a lower layer, or have
-        come earlier in this load. Without ``count_rows`` it is only analysed, not run.
+        come earlier in this load. ``counters`` may offer a cheaper way to a view's exact row count.
         """
         if lower := LAYERS[: LAYERS.index(self.layer)]:
             self.warehouse.attach(up_to=lower[-1])
         self._entries.update({name: {"query": query} for name, query in queries.items()})
         sources = self._unpublished_sources()
 
-        def try_out(name: str) -> int | None:
+        def try_out(name: str) -> int:
             rows = self.warehouse.spark.sql(f"SELECT * FROM {sources[name]}")
-            return rows.count() if count_rows else None
+            return (counters or {}).get(name, rows.count)()
 
         jobs = [partial(self._record, name, partial(try_out, name)) for name in queries]
         run_together(self.warehouse.spark, jobs)
@@ -111,7 +113,7 @@ class LayerLoad:
                 sources[name] = f"parquet.`{self.warehouse.path(self.layer)}/{entry['folder']}`"
         return sources
 
-    def _record(self, name: str, load: Callable[[], int | None]) -> None:
+    def _record(self, name: str, load: Callable[[], int]) -> None:
         started = time.monotonic()
         try:
             rows = load()
@@ -121,8 +123,7 @@ class LayerLoad:
             log.warning("%s.%s: %s after %d ms", self.layer, name, status, _ms_since(started))
             raise
         self._outcomes.append(TableLoad(name, rows, _ms_since(started), LOADED))
-        size = "uncounted" if rows is None else rows
-        log.info("%s.%s: %s rows in %d ms", self.layer, name, size, _ms_since(started))
+        log.info("%s.%s: %s rows in %d ms", self.layer, name, rows, _ms_since(started))
 
     def _publish(self) -> None:
         try:

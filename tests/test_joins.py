@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import (
     HotKeys,
+    SqlJoin,
     hot_keys,
     join_date_roles,
     join_enrich,
     join_star,
     salted_join,
 )
-from tests.support import bag, final_plan, frame, rows_of
+from tests.support import bag, final_plan, frame, largest_share, rows_of
 
 ROWS = 90_000
 
@@ -24,9 +25,9 @@ def skewed(spark, hot_key="7"):
     return rows.selectExpr(f"IF(id % 3 = 1, {hot_key}, id) AS k", "id")
 
 
-def largest_share(table):
-    sizes = table.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
-    return max(row["count"] for row in sizes) / sum(row["count"] for row in sizes)
+def in_sql(join, rows, lookup):
+    sides = (f"SELECT *, monotonically_increasing_id() AS _salt FROM {{{side}}}" for side in "ab")
+    return rows.sparkSession.sql(join.left_join(*sides), a=rows, b=lookup).drop("_salt")
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -59,8 +60,19 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure, hot_side):
         "lookup": (even, skewed(spark)),
     }[hot_side]
     plain, balanced = rows.join(lookup, "k", "left"), join_enrich(rows, lookup, on="k")
-    assert largest_share(balanced) < largest_share(plain) / 2
-    assert balanced.count() == plain.count() and balanced.exceptAll(plain).isEmpty()
+    (for_view,) = SqlJoin.sampled(rows, [("k", lookup)])
+    for joined in (balanced, in_sql(for_view, rows, lookup)):
+        assert largest_share(joined) < largest_share(plain) / 2
+        assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
+
+
+def test_a_view_stays_right_when_its_hot_keys_thin_out_or_go(spark):
+    (for_view,) = SqlJoin.sampled(skewed(spark), [("k", skewed(spark))])
+    assert for_view.hot.in_rows and for_view.hot.in_lookup
+    rows = frame(spark, "k long, a int", [(7, 1), (7, 1), (8, 2), (None, 3)])
+    for keys in ([], [7], [7, 7, 8, None]):
+        lookup = frame(spark, "k long, b int", [(key, 0) for key in keys])
+        assert bag(in_sql(for_view, rows, lookup)) == bag(rows.join(lookup, "k", "left"))
 
 
 def test_a_small_dimension_is_broadcast_unsalted(spark):

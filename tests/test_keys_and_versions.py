@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ordering import ascending
 from tallyhouse.operators.keys import explode_range, surrogate_key, surrogate_key_sql
 from tallyhouse.operators.versions import current_versions, dedup_latest, derive_validity
-from tests.support import bag, final_plan, frame, rows_of
+from tests.support import bag, final_plan, frame, largest_share, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -62,6 +62,9 @@ def test_a_flood_of_identical_rows_is_numbered_in_many_tasks(spark):
         summary = numbered.agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"))
         assert rows_of(summary) == [(150_000, 150_000, 1, 150_000)]
     assert len(stored.inputFiles()) >= 4
+    deluge = spark.range(2_000_000).select(F.lit("same").alias("x"))
+    viewed = spark.sql(surrogate_key_sql("FROM {rows}", ["x"], ["x"], "n", 64), rows=deluge)
+    assert largest_share(viewed) < 0.3
 
 
 def test_the_newest_record_wins(records):

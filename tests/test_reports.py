@@ -12,7 +12,7 @@ from tallyhouse.quality.keys import PrimaryKeyError, check_primary_key, require_
 from tallyhouse.reports import customers
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import read_table
-from tests.support import bag, final_plan, frame, rows_of, values, write_tables
+from tests.support import bag, final_plan, frame, measured, rows_of, values, write_tables
 
 JOBS = jobs()
 DAYS = (20130505, 20130505, 20130505)
@@ -85,8 +85,25 @@ def test_reports_count_matches_instead_of_multiplying_lines(spark, tmp_path):
 
 
 def test_dashboard_reports_are_published_by_name(spark, odd_dir):
+    before = set(rows_of(spark.sql("SHOW NAMESPACES LIKE '*gold'")))
     report = JOBS["sales_by_country"](spark, odd_dir)
-    assert bag(spark.sql("SELECT * FROM gold_sales_by_country")) == bag(report)
+    [(gold,)] = set(rows_of(spark.sql("SHOW NAMESPACES LIKE '*gold'"))) - before
+    assert spark.catalog.getTable(f"{gold}.sales_by_country").tableType == "VIEW"
+    assert bag(spark.table(f"{gold}.sales_by_country")) == bag(report)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_an_additive_report_samples_once_and_sums_before_it_meets_the_customers(spark, tmp_path):
+    lines = 50_000
+    tables = {
+        feeds.CUSTOMERS: map(customer, range(20)),
+        feeds.PRODUCTS: [TENT, (2, "XX-YY-C-D-E", *TENT[2:])],
+        feeds.SALES: [("O", "C-D-E", n % 20, *DAYS, 3, 1, 3) for n in range(lines)],
+    }
+    with measured(spark) as work:
+        report = rows_of(JOBS["sales_by_country_a"](spark, write_tables(tmp_path, tables)))
+    assert report == [(None, 6 * lines, 2 * lines, 3.0)]
+    assert work.rows_read // lines == 2 and work.rows_shuffled // lines == 1
 
 
 @pytest.mark.parametrize("day", [20230101, "20230101"])
