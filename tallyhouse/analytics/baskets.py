@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_star
 from tallyhouse.operators.selection import union_all
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import WorkingTable, checkpoint_table
 
 
 def frequent_sets(
@@ -25,7 +25,8 @@ def frequent_sets(
     most the mean order size over ``min_support`` products are frequent. That bounds every basket
     and the work done on it, however many lines its order has and however large the data grows.
     """
-    items = checkpoint_table(
+    stored = WorkingTable()
+    items = stored.replace(
         sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna().distinct()
     )
     orders = items.select("basket").distinct().count()
@@ -37,7 +38,7 @@ def frequent_sets(
         .agg(F.sort_array(F.collect_list("product")).alias("rest"))
         .selectExpr("CAST(array() AS ARRAY<STRING>) AS members", "rest", "1L AS order_count")
     )
-    return union_all(_grow(baskets, needed)).select(
+    return union_all(_grow(baskets, needed, stored)).select(
         F.concat_ws("|", "members", "product").alias("products"),
         (F.size("members") + 1).alias("set_size"),
         "order_count",
@@ -45,14 +46,14 @@ def frequent_sets(
     )
 
 
-def _grow(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+def _grow(baskets: DataFrame, needed: int, stored: WorkingTable) -> Iterator[DataFrame]:
     """The frequent sets of each size in turn, as smaller ``members`` and one more ``product``.
 
     A row of ``baskets`` stands for ``order_count`` orders that hold ``members`` and, of the later
     products that may still extend them, just those in ``rest``.
     """
     while True:
-        baskets = checkpoint_table(_take_one_more(baskets))
+        baskets = stored.replace(_take_one_more(baskets))
         found = checkpoint_table(
             _summed(baskets.withColumn("product", F.explode("rest")), "members", "product").where(
                 F.col("order_count") >= needed
@@ -65,6 +66,7 @@ def _grow(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
             .where(F.size("frequent") > 1)
         )
         if extensions.isEmpty():
+            stored.release()
             return
         baskets = join_star(baskets.withColumn("key", F.to_json("members")), {"key": extensions})
         baskets = baskets.withColumn("rest", F.array_intersect("rest", "frequent"))

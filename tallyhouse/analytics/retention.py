@@ -10,64 +10,58 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.selection import drop_null_keys
 from tallyhouse.storage.scratch import checkpoint_table
 
-_FEATURES = ("years_silent", "log_silence", "log_tenure", "log_order_days", "log_recent_days")
-# With fewer past buyers or leavers than this, a regression would learn noise.
-_MIN_EXAMPLES = 20
+# Unlike tenure or lifetime counts, these do not grow merely because the history has got longer.
+_FEATURES = ("log_silence", "log_recent_days")
 _RIDGE_PENALTY = 1e-3
 
 
 def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
     """Score each customer known before ``cutoff`` on buying in the ``horizon_days`` from it.
 
-    A logistic regression learns the same question one horizon earlier, whose outcomes were all in
-    by the cutoff. Later lines only fill ``bought_again``, against which the score can be judged.
+    A logistic regression learns the same question for the window that ended at the cutoff. That
+    window is as long as the horizon, unless most purchases would then lie inside it and leave little
+    to learn from. The odds for a shorter one are scaled up in proportion to the horizon.
+    Lines from the cutoff on only fill ``bought_again``, against which the score can be judged.
     """
-    earlier = cutoff - timedelta(days=horizon_days)
-    snapshots = checkpoint_table(_snapshots(sales, [earlier, cutoff], horizon_days))
-    past, present = (snapshots.where(F.col("as_of") == day) for day in (earlier, cutoff))
-    return _score(past, present).select("customer_id", "last_order_date", "bought_again", "score")
-
-
-def _snapshots(sales: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
-    """Each customer's features from before each of ``days``, and whether they then bought again."""
-    day, as_of = F.col("day"), F.col("as_of")
-    age = F.date_diff(as_of, day)
-    histories = (
+    visits = checkpoint_table(
         drop_null_keys(sales, ["sls_cust_id", "sls_order_dt"])
         .selectExpr("sls_cust_id AS customer_id", "sls_order_dt AS day")
         .distinct()
-        .withColumn("as_of", F.explode(F.lit(days)))
-        .groupBy("customer_id", "as_of")
+    )
+    age = F.date_diff(F.lit(cutoff), "day")
+    median_age = int(visits.where(age > 0).agg(F.median(age)).first()[0] or 1)
+    window = min(median_age - 1, horizon_days) or horizon_days
+    past = checkpoint_table(_snapshot(visits, cutoff - timedelta(days=window), window, window))
+    scored = _score(past, _snapshot(visits, cutoff, window, horizon_days))
+    chance = F.col("chance")
+    score = chance * horizon_days / (chance * horizon_days + (1 - chance) * window)
+    return scored.select("customer_id", "last_order_date", "bought_again", score.alias("score"))
+
+
+def _snapshot(visits: DataFrame, on: date, recent_days: int, horizon_days: int) -> DataFrame:
+    """Each customer's features from before a day, and whether they then bought again."""
+    day, as_of = F.col("day"), F.lit(on)
+    age = F.date_diff(as_of, day)
+    return (
+        visits.groupBy("customer_id")
         .agg(
-            F.min(F.when(age > 0, day)).alias("first_order_date"),
             F.max(F.when(age > 0, day)).alias("last_order_date"),
-            F.count_if(age > 0).alias("order_days"),
-            F.count_if(age.between(1, horizon_days)).alias("recent_days"),
+            F.log1p(F.count_if(age.between(1, recent_days))).alias("log_recent_days"),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
         )
-        .where(F.col("order_days") > 0)
-    )
-    silence = F.date_diff(as_of, "last_order_date")
-    return histories.withColumns(
-        {
-            "years_silent": silence / 365,
-            "log_silence": F.log(silence),
-            "log_tenure": F.log(F.date_diff(as_of, "first_order_date")),
-            "log_order_days": F.log("order_days"),
-            "log_recent_days": F.log1p("recent_days"),
-        }
+        .where(F.isnotnull("last_order_date"))
+        .withColumn("log_silence", F.log(F.date_diff(as_of, "last_order_date")))
     )
 
 
 def _score(past: DataFrame, present: DataFrame) -> DataFrame:
-    examples, buyers = past.agg(F.count("*"), F.count_if("bought_again")).first()
-    if min(buyers, examples - buyers) < _MIN_EXAMPLES:
-        # Start from the smoothed past odds, and let them fade the longer a customer is silent.
-        odds = (buyers + 1) / (examples - buyers + 1) / (1 + F.col("years_silent"))
-        return present.withColumn("score", odds / (1 + odds))
+    # One imagined buyer and one imagined leaver keep the fit finite on any history, even on none.
+    imagined = past.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in _FEATURES)
+    )
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4, predictionCol="score"
+        family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4, predictionCol="chance"
     )
-    labelled = past.withColumn("label", F.col("bought_again").cast("double"))
+    labelled = past.selectExpr("double(bought_again) AS label", *_FEATURES).union(imagined)
     return regression.fit(assembler.transform(labelled)).transform(assembler.transform(present))

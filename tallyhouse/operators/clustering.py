@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 _MAX_CELLS = 32**3
 _STARTS = 20
-_MAX_STEPS = 50
 _SETTLED = 1e-2
 # Means are rounded to this many places, which hides the order in which they were added up.
 _PLACES = 9
@@ -38,7 +37,8 @@ def k_means(table: DataFrame, features: Sequence[Column], k: int, name: str) ->
     points = table.withColumns(scaled)
 
     centres = _best_start(*_group_means(points, cell, axes), k)
-    for _ in range(_MAX_STEPS):
+    # Every step that moves a centre lowers the scatter, so both loops here must come to rest.
+    while True:
         means, _ = _group_means(points, [_nearest(axes, centres)], axes)
         if len(means) < k:
             means = np.vstack([means, *_farthest_point(points, axes, means)])
@@ -91,11 +91,11 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
         while len(centres) < k:
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * squares(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
+        while True:
             nearest, before = squares(centres).argmin(axis=1), centres.copy()
             for n in np.unique(nearest):
                 centres[n] = np.average(cells, axis=0, weights=weights * (nearest == n))
-            if np.array_equal(centres, before):
+            if np.allclose(centres, before):
                 break
         return centres
 

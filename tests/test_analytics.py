@@ -3,7 +3,9 @@
 import itertools
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -18,10 +20,12 @@ from tallyhouse.analytics.retention import repeat_purchase_scores
 from tallyhouse.definitions import sql_definition
 from tallyhouse.gold.star import DerivedStar
 from tallyhouse.operators.clustering import k_means
+from tallyhouse.operators.graph import smallest_connected
 from tallyhouse.profiles import Profile
 from tallyhouse.silver import repairing
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.scratch import scratch_folder
 from tests.support import assert_same_rows, bag, frame, rows_of, run_sql, values, write_tables
 
 CUTOFF = date(2024, 9, 1)
@@ -201,6 +205,23 @@ def test_scores_beat_recency_without_seeing_the_future(spark, sample_dir):
     assert values(blind.orderBy("customer_id"), "score") == pytest.approx(list(scored.score))
 
 
+@pytest.mark.parametrize("buyers", ["sampled", "regular"])
+def test_scores_are_learned_from_a_history_shorter_than_the_horizon(spark, sample_dir, buyers):
+    start, chance = date(2024, 3, 10), random.Random(3)
+    if buyers == "sampled":
+        sales = repairing.sales(read_table(spark, sample_dir, feeds.SALES))
+    else:
+        days = [start + timedelta(days=n) for n in range(360)]
+        rates = enumerate([0.003, 0.02, 0.04] * 450)
+        lines = [(n, day) for n, rate in rates for day in days if chance.random() < rate]
+        sales = frame(spark, "sls_cust_id long, sls_order_dt date", lines)
+    scored = repeat_purchase_scores(sales.where(F.col("sls_order_dt") >= start), CUTOFF).toPandas()
+    by_recency = area_under_curve(pd.to_datetime(scored.last_order_date), scored.bought_again)
+    assert len(scored) > 1000
+    assert area_under_curve(scored.score, scored.bought_again) > by_recency - 0.02
+    assert abs(scored.score.mean() - scored.bought_again.mean()) < 0.15
+
+
 def test_the_horizon_starts_on_the_cutoff_day(spark):
     before = date(2024, 8, 31)
     lines = [(1, before), (1, CUTOFF), (2, before), (2, date(2025, 2, 27)), (3, before)]
@@ -211,9 +232,30 @@ def test_the_horizon_starts_on_the_cutoff_day(spark):
     assert all(0 < row[3] < 1 for row in scored)
 
 
-def purchases_by_customer(sales):
-    known = sales.dropna(subset=["customer_key", "product_number"]).query("product_number != ''")
-    return known.groupby("customer_id").product_number.agg(set).to_dict()
+def purchases_by_customer(folder, condition="true"):
+    customers = set(exact("dim_customers_a", folder).customer_id)
+    spellings = defaultdict(set)
+    for number in filter(None, exact("dim_products_a", folder).product_number):
+        spellings[number.strip(" ").upper()].add(number)
+    lines = f"SELECT sls_cust_id, upper(trim(sls_prd_key, ' ')) FROM {feeds.SALES} WHERE {condition}"
+    bought = defaultdict(set)
+    for customer, item in run_sql(lines, folder)[1]:
+        if customer in customers and item is not None:
+            bought[customer] |= spellings[item] | spellings[item[6:]]
+    return bought
+
+
+def test_no_spelling_or_bad_date_gets_a_bought_product_offered(spark, tmp_path):
+    tables = {
+        feeds.CUSTOMERS: [(1, "K1", "Jon", "Lee", "S", "M", None)],
+        feeds.PRODUCTS: [(n, f"AA-BB-P-{n}", "Tent", 1, "M", None, None) for n in range(4)],
+        feeds.SALES: [
+            ("O", item, 1, 20240102, shipped, 20240109, 1, 1, 1)
+            for item, shipped in (("P-0", 0), (" p-1 ", 20240103), ("AA-BB-P-2", 20240103))
+        ],
+    }
+    offers = queries.product_recommendations(spark, write_tables(tmp_path, tables))
+    assert values(offers, "product_number") == ["P-3"]
 
 
 def test_recommendations_are_the_top_of_all_products(spark, data_dir):
@@ -222,7 +264,7 @@ def test_recommendations_are_the_top_of_all_products(spark, data_dir):
         number: min(versions.category.dropna(), default=None)
         for number, versions in products.groupby("product_number")
     }
-    bought = purchases_by_customer(exact("wide_sales_a", data_dir))
+    bought = purchases_by_customer(data_dir)
     popularity = Counter(itertools.chain(category, *bought.values()))
     in_category = Counter(category[number] for number in popularity.elements())
 
@@ -246,17 +288,12 @@ def test_recommendations_are_the_top_of_all_products(spark, data_dir):
 
 
 def test_recommendations_beat_best_sellers_on_later_orders(spark, sample_dir):
-    silver = DerivedStar.from_raw(spark, sample_dir, Profile.REPAIRING).silver
-
-    def until_cutoff(feed):
-        table = silver(feed)
-        return table.where(F.col("sls_order_dt") < CUTOFF) if feed == feeds.SALES else table
-
-    offers = recommend_products(DerivedStar(spark, until_cutoff, Profile.REPAIRING)).toPandas()
-    offered = offers.groupby("customer_id").product_number.agg(set)
-    sales = exact("wide_sales_a", sample_dir).dropna(subset=["order_date"])
-    earlier = purchases_by_customer(sales[sales.order_date < CUTOFF])
-    later = purchases_by_customer(sales[sales.order_date >= CUTOFF])
+    star = DerivedStar.from_raw(spark, sample_dir, Profile.REPAIRING)
+    before = f"sls_order_dt < {CUTOFF:%Y%m%d}"
+    offers = recommend_products(star, read_table(spark, sample_dir, feeds.SALES).where(before))
+    offered = offers.toPandas().groupby("customer_id").product_number.agg(set)
+    earlier = purchases_by_customer(sample_dir, before)
+    later = purchases_by_customer(sample_dir, f"NOT {before}")
     ranking = [item for item, _ in Counter(itertools.chain(*earlier.values())).most_common()]
 
     hits = baseline = 0
@@ -281,3 +318,18 @@ def test_recommendations_beat_best_sellers_on_later_orders(spark, sample_dir):
 )
 def test_analyses_of_no_sales(spark, empty_dir, job, expected):
     assert rows_of(job(spark, empty_dir)) == expected
+
+
+def test_loops_keep_only_the_working_tables_that_their_result_reads(spark):
+    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+
+    def tables_left_by(job):
+        before = set(scratch.iterdir())
+        assert job().count() > 0
+        return len(set(scratch.iterdir()) - before)
+
+    chain = spark.range(1, 9).selectExpr("id AS node", "id - 1 AS smaller")
+    assert tables_left_by(lambda: smallest_connected(chain)) == 1
+    sales = frame(spark, "sls_ord_num int, sls_prd_key string", itertools.product(range(5), "abcd"))
+    # The frequent products, and the frequent sets of two, three and four.
+    assert tables_left_by(lambda: frequent_sets(sales)) == 4
