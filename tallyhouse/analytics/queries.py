@@ -9,6 +9,7 @@ from tallyhouse.analytics.baskets import frequent_sets
 from tallyhouse.analytics.forecast import forecast_by_subcategory
 from tallyhouse.analytics.identity import identity_groups
 from tallyhouse.analytics.margins import monthly_margins
+from tallyhouse.analytics.master import master_records
 from tallyhouse.analytics.recommendations import recommend_products
 from tallyhouse.analytics.segments import rfm_clusters
 from tallyhouse.gold.star import DerivedStar
@@ -29,6 +30,15 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(read_table(spark, data_dir, feeds.CUSTOMERS))
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with the newest known value of each CRM and ERP attribute."""
+    return master_records(
+        read_table(spark, data_dir, feeds.CUSTOMERS),
+        repairing.demographics(read_table(spark, data_dir, feeds.DEMOGRAPHICS)),
+        repairing.locations(read_table(spark, data_dir, feeds.LOCATIONS)),
+    )
+
+
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products found together in at least five orders and one in a thousand."""
     return frequent_sets(_sales(spark, data_dir))
@@ -68,7 +78,8 @@ def repeat_purchase_scores(
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten current products to offer each customer, none of which they have bought."""
-    return recommend_products(DerivedStar.from_raw(spark, data_dir, Profile.REPAIRING))
+    star = DerivedStar.from_raw(spark, data_dir, Profile.REPAIRING)
+    return recommend_products(star, read_table(spark, data_dir, feeds.SALES))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ The stored table lies under ``root``. Without one, the job starts afresh in scra
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.incremental.customers import merge_customer_deliveries
 from tallyhouse.incremental.products import merge_product_deliveries
+from tallyhouse.incremental.star import refresh_star
 from tallyhouse.incremental.totals import refresh_monthly_totals
+from tallyhouse.operators.joins import join_star
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import raw_tables
 from tallyhouse.storage.scratch import scratch_folder
@@ -34,3 +37,22 @@ def refreshed_monthly_sales(
     raw, root = raw_tables(spark, data_dir), root or scratch_folder(spark, "totals")
     initial, deliveries = raw(feeds.SALES), raw(feeds.SALES_DELIVERIES)
     return refresh_monthly_totals(spark, root, initial, deliveries)
+
+
+def refreshed_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Profile A's fact with its customers and products, after all deliveries to all three."""
+    raw, root = raw_tables(spark, data_dir), root or scratch_folder(spark, "star")
+    deliveries = {feed: raw(table) for feed, table in feeds.DELIVERIES.items()}
+    star = refresh_star(spark, root, raw, deliveries)
+    customer = ["marital_status", "country", "create_date"]
+    product = ["product_id", "product_number", "product_cost", "category"]
+    dimensions = {
+        "customer_key": star.dim_customers.select("customer_key", *customer),
+        "product_key": star.dim_products.select("product_key", *product),
+    }
+    line = ["customer_id", "order_date", "sales_amount", "quantity"]
+    return (
+        join_star(star.fact_sales, dimensions, "left")
+        .withColumn("sales_amount", F.col("sales_amount").cast("long"))
+        .select("order_number", *dimensions, *line, *customer, *product)
+    )

@@ -1,5 +1,7 @@
 """Load plans run on a folder of raw tables, each into a temporary warehouse of its own."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from tallyhouse.plans.attempts import attempt_bronze_refresh, attempt_silver_ref
 from tallyhouse.profiles import Profile
 from tallyhouse.quality.inventory import table_inventory
 from tallyhouse.quality.profiling import control_totals
-from tallyhouse.sources.feeds import LANDED_RECORDS
-from tallyhouse.sources.tables import raw_tables
+from tallyhouse.reports.views import REPORT_VIEWS
+from tallyhouse.sources.feeds import LANDED_RECORDS, SALES, SALES_DELIVERIES
+from tallyhouse.sources.tables import raw_tables, with_deliveries
 from tallyhouse.storage.layout import write_clustered
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.loading import LayerLoad, reload_table
+from tallyhouse.storage.scratch import checkpoint_table, scratch_folder
 from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -33,6 +37,35 @@ def gold_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(warehouse.tables(GOLD))
 
 
+def report_views_across_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile C's three report views, read before and after silver takes in the deliveries."""
+    warehouse, raw = Warehouse.temporary(spark), raw_tables(spark, data_dir)
+
+    def read_views(stage: str) -> DataFrame:
+        views = (
+            warehouse.table(GOLD, name).withColumns({"stage": F.lit(stage), "view_name": F.lit(name)})
+            for name in REPORT_VIEWS
+        )
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), views)
+
+    loads.load_silver(warehouse, Profile.LIGHT, raw)
+    loads.load_gold(warehouse)
+    before = checkpoint_table(read_views("before"))
+    loads.load_silver(warehouse, Profile.LIGHT, with_deliveries(raw))
+    keys = ["stage", "view_name", "month", "product_key", "customer_key", "customer_name", "country"]
+    return before.union(read_views("after")).select(*keys, "total_sales", "total_quantity", "avg_price")
+
+
+def reloaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill a stored table of sales deliveries from the sales feed, keeping the table's schema."""
+    warehouse, raw = Warehouse.temporary(spark), raw_tables(spark, data_dir)
+    delivered = raw(SALES_DELIVERIES).withColumn("sls_sales", F.col("sls_sales").cast("long"))
+    with LayerLoad(warehouse, BRONZE) as load:
+        load.materialize_table(SALES, lambda: delivered)
+    reload_table(warehouse, BRONZE, SALES, raw(SALES).select(raw(SALES).columns[::-1]))
+    return warehouse.table(BRONZE, SALES)
+
+
 def bronze_refresh_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables as bronze, then try to replace them by the landed records."""
     warehouse, raw = Warehouse.temporary(spark), raw_tables(spark, data_dir)

@@ -1,10 +1,14 @@
 """Each quality job on a folder of raw tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.gold.star import DerivedStar
+from tallyhouse.operators.selection import union_all
 from tallyhouse.profiles import Profile
-from tallyhouse.quality import integration, sales, spellings
+from tallyhouse.quality import integration, sales, scorecard, spellings
 from tallyhouse.quality.profiling import column_profile
 from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources import feeds
@@ -18,6 +22,21 @@ def master_key_violations(spark: SparkSession, data_dir: str, enforce: bool = Fa
     return integration.master_key_violations(raw_tables(spark, data_dir), enforce)
 
 
+def quality_scorecard(spark: SparkSession, data_dir: str, enforce: Collection[str] = ()) -> DataFrame:
+    """How many rows break each quality rule, in bronze and in profile A's silver.
+
+    It raises an error instead if silver breaks one of the rules named in ``enforce``.
+    """
+    bronze = raw_tables(spark, data_dir)
+    layers = {"bronze": bronze, "silver": silver_tables(bronze, Profile.REPAIRING)}
+    if enforce:
+        scorecard.enforce(layers["silver"], enforce)
+    return union_all(
+        scorecard.scorecard(tables).select(F.lit(layer).alias("layer"), "*")
+        for layer, tables in layers.items()
+    )
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that find no partner in profile A, link by link."""
     return integration.orphan_keys(silver_tables(raw_tables(spark, data_dir), Profile.REPAIRING))

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.sources.feeds import SCHEMAS
 from tallyhouse.storage.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_tables
+from tests.support import after_deliveries, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,16 +54,22 @@ def like_a_cluster(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+def _sample_data(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Enough realistic data for estimates and learned models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_sample_data("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample data, with the odd rows added."""
-    source = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    source = _sample_data("sf0.001")
     tables = {}
     for name in SCHEMAS:
         sample = pq.read_table(source / f"{name}.parquet").to_pylist()
@@ -77,6 +83,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS)
 
 
+@pytest.fixture(scope="session")
+def delivered_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd rows, with those of all deliveries added to their feeds."""
+    return write_tables(tmp_path_factory.mktemp("delivered"), after_deliveries(ODD_ROWS))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All raw tables, without a row."""

@@ -1,5 +1,7 @@
 """Deliveries and streams count every row once, whatever stops and repeats there are."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +16,15 @@ from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming import queries as streaming
 from tests.odd_rows import FIRST, ODD_ROWS, SECOND
-from tests.support import assert_matches_sql, values, write_rows, write_tables
+from tests.support import (
+    after_deliveries,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    values,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -39,9 +49,10 @@ def test_a_rerun_applies_only_what_is_new(spark, odd_dir, tmp_path, job, deliver
     assert set(Path(root).rglob("*")) == files
 
 
-def test_a_delivery_that_fails_can_be_corrected(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("days", [(20250231, 20250301, 20250301), (20250201, 20250231, 20250301)])
+def test_a_delivery_that_fails_can_be_corrected(spark, odd_dir, tmp_path, days):
     root = str(tmp_path / "table")
-    impossible = ("O", "P", 1, 20250231, 20250301, 20250301, 1, 1, 1, SECOND)
+    impossible = ("O", "P", 1, *days, 1, 1, 1, SECOND)
     broken = {**ODD_ROWS, feeds.SALES_DELIVERIES: [*ODD_ROWS[feeds.SALES_DELIVERIES], impossible]}
     with pytest.raises(PySparkException):
         incremental.refreshed_monthly_sales(spark, write_tables(tmp_path / "data", broken), root)
@@ -50,6 +61,40 @@ def test_a_delivery_that_fails_can_be_corrected(spark, odd_dir, tmp_path):
     assert_matches_sql(result, sql_definition("refreshed_monthly_sales"), odd_dir)
 
 
+def test_the_star_takes_each_day_whole_and_corrects_earlier_lines(spark, tmp_path):
+    early = ("E", "LATE-1", 5000, 20250101, 20250101, 20250101, 9, 1, 9)
+    version = ("Late", 1, "M", date(2025, 1, 1), None)
+    more = {
+        feeds.SALES: [early, early],
+        feeds.CUSTOMER_DELIVERIES: [(5000, "K1", "Late", "Comer", "S", "F", FIRST, SECOND)],
+        feeds.PRODUCT_DELIVERIES: [
+            (5000, "AA-BB-LATE-1", *version, FIRST),
+            (5001, "XX-YY-LATE-1", *version, SECOND),
+        ],
+    }
+    tables = {name: [*rows, *more.get(name, [])] for name, rows in ODD_ROWS.items()}
+    folder, root = write_tables(tmp_path / "data", tables), tmp_path / "star"
+    impossible = ("O", "P", 1, 20250231, 20250301, 20250301, 1, 1, 1, SECOND)
+    broken = {**tables, feeds.SALES_DELIVERIES: [*tables[feeds.SALES_DELIVERIES], impossible]}
+    with pytest.raises(PySparkException, match="FEBRUARY 31"):
+        incremental.refreshed_star(spark, write_tables(tmp_path / "broken", broken), str(root))
+    incremental.refreshed_star(spark, folder, str(root))
+    files = set(root.rglob("*"))
+    result = incremental.refreshed_star(spark, folder, str(root))
+    assert set(root.rglob("*")) == files
+
+    rows, described = result.collect(), [name for name in result.columns if not name.endswith("_key")]
+    rebuilt = f"SELECT {', '.join(described)} FROM ({sql_definition('wide_sales_a')})"
+    _, expected = run_sql(rebuilt, write_tables(tmp_path / "whole", after_deliveries(tables)))
+    assert_same_rows([[row[name] for name in described] for row in rows], expected)
+    # The late product comes under two categories, of which one is listed twice.
+    assert len({row.product_key for row in rows if row.order_number == "E"}) == 3
+    _, customers = run_sql(sql_definition("dim_customers_a"), folder)
+    delivered = {row[0] for row in tables[feeds.CUSTOMER_DELIVERIES]}
+    untouched = [row for row in rows if row.customer_key and row.customer_id not in delivered]
+    assert {(row.customer_key, row.customer_id) for row in untouched} <= {row[:2] for row in customers}
+
+
 class Arrivals:
     """A data folder in which the rows of one table arrive file by file."""
 
@@ -59,9 +104,10 @@ class Arrivals:
         for name in ODD_ROWS.keys() - {table}:
             write_rows(folder / f"{name}.parquet", name, ODD_ROWS[name])
 
-    def deliver(self, part, of):
+    def deliver(self, part, of, days_ago=0):
         file = self.folder / f"{self.table}.parquet" / f"part-{part}.parquet"
         write_rows(file, self.table, ODD_ROWS[self.table][part::of])
+        os.utime(file, (time.time() - days_ago * 86_400,) * 2)
         return str(self.folder)
 
 
@@ -84,7 +130,8 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, job, table, de
     # The dimensions must stay as they were at the first start.
     write_rows(arrivals.folder / f"{feeds.PRODUCTS}.parquet", feeds.PRODUCTS, [])
 
-    result = job(spark, arrivals.deliver(0, of=2), str(root))
+    # A backfill keeps the old time stamps of its files.
+    result = job(spark, arrivals.deliver(0, of=2, days_ago=366), str(root))
     assert_matches_sql(result, sql_definition(definition), odd_dir)
 
 
@@ -98,6 +145,13 @@ def test_every_sales_record_is_either_ingested_or_quarantined(spark, odd_dir, tm
     assert set(values(quarantined, "record_text")) < {row[5] for row in landed}
 
 
+def test_streamed_totals_refuse_an_impossible_due_date(spark, tmp_path):
+    line = ("O", "P", 1, 20250201, 20250202, 20250231, 1, 1, 1)
+    folder = write_tables(tmp_path, {**ODD_ROWS, feeds.SALES: [line]})
+    with pytest.raises(PySparkException, match="FEBRUARY 31"):
+        streaming.stream_country_month_sales(spark, folder)
+
+
 def test_a_table_without_its_checkpoint_is_not_resumed(spark, odd_dir, tmp_path):
     VersionedTable(spark, str(tmp_path / "bronze")).replace(spark.range(1), last_batch=3)
     with pytest.raises(FileNotFoundError, match="without a checkpoint"):

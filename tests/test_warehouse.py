@@ -22,6 +22,7 @@ from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.odd_rows import ODD_ROWS
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     bag,
     final_plan,
     frame,
@@ -91,10 +92,14 @@ def test_views_salt_hot_keys_and_still_take_filters(spark, warehouse, configure,
 
 
 def test_each_build_replaces_the_one_before(spark, warehouse, extracts, odd_dir):
-    loads.build_warehouse(extracts, warehouse, Profile.LIGHT)
+    outcome = loads.build_warehouse(extracts, warehouse, Profile.LIGHT)
     assert_star(warehouse, "c", odd_dir)
     for name in REPORT_VIEWS:
         assert_matches_sql(warehouse.table(GOLD, name), sql_definition(name), odd_dir)
+    definitions = {**{name: f"{name}_c" for name in STAR}, **{name: name for name in REPORT_VIEWS}}
+    assert {view.table_name: view.row_count for view in outcome[-1].tables} == {
+        name: len(run_sql(sql_definition(sql), odd_dir)[1]) for name, sql in definitions.items()
+    }
     described = column_profile(warehouse.table(GOLD, "dim_customers"))
     assert_matches_sql(described, sql_definition("customer_column_profile"), odd_dir)
 
@@ -110,6 +115,33 @@ def test_each_build_replaces_the_one_before(spark, warehouse, extracts, odd_dir)
         assert_matches_sql(reports()[name](star), sql_definition(name), odd_dir)
 
 
+def test_report_views_follow_a_silver_reload(spark, odd_dir, delivered_dir):
+    found = queries.report_views_across_reload(spark, odd_dir).collect()
+    for stage, folder in (("before", odd_dir), ("after", delivered_dir)):
+        for name in REPORT_VIEWS:
+            columns, expected = run_sql(sql_definition(name), folder)
+            rows = (row for row in found if (row.stage, row.view_name) == (stage, name))
+            assert_same_rows([[row[column] for column, _ in columns] for row in rows], expected)
+
+
+def test_a_build_that_dies_in_silver_is_completed_by_a_rerun(
+    spark, warehouse, extracts, odd_dir, empty_dir, monkeypatch
+):
+    def die(*_):
+        raise KeyboardInterrupt
+
+    loads.load_silver(warehouse, bronze=raw_tables(spark, empty_dir))
+    with monkeypatch.context() as doomed, pytest.raises(KeyboardInterrupt):
+        doomed.setattr("tallyhouse.silver.repairing.sales", die)
+        loads.build_warehouse(extracts, warehouse)
+    assert warehouse.table(BRONZE, feeds.SALES).count() == len(ODD_ROWS[feeds.SALES])
+    assert all(table.isEmpty() for table in warehouse.tables(SILVER).values())
+
+    restarted = Warehouse(spark, warehouse.root, warehouse.prefix)
+    loads.build_warehouse(extracts, restarted)
+    assert_matches_sql(restarted.table(GOLD, "fact_sales"), sql_definition("fact_sales_a"), odd_dir)
+
+
 def test_any_star_can_be_stored(spark, warehouse, odd_dir):
     loads.load_silver(warehouse, Profile.LIGHT, bronze=raw_tables(spark, odd_dir))
     loads.load_gold(warehouse, materialize=True)
@@ -186,6 +218,9 @@ def test_reloading_keeps_the_schema(spark, small):
         reload_table(small, SILVER, "places", frame(spark, "cid string", [("K" * 51,)]))
     with pytest.raises(ValueError, match="no columns"):
         reload_table(small, SILVER, "places", frame(spark, "day date", [(date(2024, 1, 1),)]))
+    with pytest.raises(LookupError, match="has not been loaded"):
+        reload_table(small, SILVER, "typo", frame(spark, "cid string", []))
+    assert rows_of(small.table(SILVER, "places")) == [("K1", "DE")]
     reload_table(small, SILVER, "places", frame(spark, "cntry string, cid int", [("FR", 2)]))
     assert small.table(SILVER, "places").schema == feeds.FEEDS[feeds.LOCATIONS]
 
