@@ -28,6 +28,7 @@ def map_blocks(
     prepare: Callable[[], BlockFunction],
     results: str,
     carry: Sequence[str] = ("doc_id",),
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The ``carry`` columns of each row, followed by the columns that ``results`` declares.
 
@@ -42,7 +43,7 @@ def map_blocks(
         compute = None
         for batch in batches:
             compute = compute or prepare()
-            for block in split_batch(batch, len(carried)):
+            for block in split_batch(batch, len(carried), block_size):
                 *kept, values = block.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(values)], schema.names)
 
@@ -50,12 +51,14 @@ def map_blocks(
     return narrow.toDF(*(f"_{n}" for n in range(len(narrow.columns)))).mapInArrow(run, schema)
 
 
-def split_batch(batch: pa.RecordBatch, column: int | str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, so that a text or list column has about ``BLOCK_SIZE`` per block."""
+def split_batch(
+    batch: pa.RecordBatch, column: int | str, size: int = BLOCK_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, so that a text or list column has about ``size`` per block."""
     values = batch.column(column)
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
-    firsts = run_starts(offsets_of(sizes)[:-1] // BLOCK_SIZE)
+    firsts = run_starts(offsets_of(sizes)[:-1] // size)
     for first, end in zip(firsts, [*firsts[1:], len(batch)]):
         yield batch.slice(first, end - first)
 

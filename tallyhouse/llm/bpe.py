@@ -29,7 +29,14 @@ from tallyhouse.llm.blocks import (
     utf8_bytes,
     whole_text,
 )
-from tallyhouse.llm.chunks import BYTE_OF, PLAIN_WORD, ChunkEncoder, read_tokenizer
+from tallyhouse.llm.chunks import (
+    ALPHABET,
+    BYTE_OF,
+    ENCODER_BLOCK_SIZE,
+    PLAIN_WORD,
+    ChunkEncoder,
+    read_tokenizer,
+)
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -120,10 +127,9 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges = MergeTable(np.array(merges, np.int32).reshape(-1, 3))
-        alphabet = [chr(code) for code in sorted(BYTE_OF, key=BYTE_OF.get)]
         suffix = model.get("end_of_word_suffix") or ""
-        self._inner = np.array([ids[letter] for letter in alphabet], np.int32)
-        self._last = np.array([ids[letter + suffix] for letter in alphabet], np.int32)
+        self._inner = np.array([ids[letter] for letter in ALPHABET], np.int32)
+        self._last = np.array([ids[letter + suffix] for letter in ALPHABET], np.int32)
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
         steps = Tokenizer.from_str(definition)
@@ -149,27 +155,32 @@ class Vocabulary:
         joined = pc.binary_join(tokens, b"" if self._restores_bytes else b" ")
         return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        words, chunk_offsets = self._words(chunks)
-        data, offsets = utf8_bytes(pa.array(words, pa.large_binary()))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        words, owners, specials = self._words(chunks)
+        data, offsets = utf8_bytes(words.take(np.argsort(owners, kind="stable")))
+        firsts = offsets_of(np.bincount(owners, minlength=len(chunks)))
         symbols, ends = self._inner[data], offsets[1:] - 1
         symbols[ends] = self._last[data[ends]]
-        for at, chunk in enumerate(chunks):
-            if chunk in self._special:
-                symbols[offsets[chunk_offsets[at]]] = self._special[chunk]
+        symbols[offsets[firsts[list(specials)]]] = list(specials.values())
         ids, offsets = self._merges.merge(symbols, offsets)
-        return as_lists(ids, offsets[chunk_offsets])
-
-    def _words(self, chunks: list[str]) -> tuple[list[bytes], np.ndarray]:
-        """The words of all chunks. A special token gets one symbol, which its id will replace."""
-        texts = pa.array(chunks, pa.string())
-        is_plain = pc.match_substring_regex(texts, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        texts = pc.utf8_lower(texts) if self._lowers else texts
-        texts = texts if self._keeps_space else pc.ascii_ltrim(texts, " ")
-        split = [[word] for word in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
-        for at in np.flatnonzero(~is_plain):
-            split[at] = [b"?"] if chunks[at] in self._special else self._split(chunks[at])
-        return [word for words in split for word in words], offsets_of(list(map(len, split)))
+        return as_lists(ids, offsets[firsts])
+
+    def _words(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray, dict[int, int]]:
+        """All words, the chunk of each, and the ids of the chunks that are special tokens."""
+        is_plain = np.asarray(pc.match_substring_regex(chunks, PLAIN_WORD))
+        plain = chunks.filter(is_plain)
+        plain = pc.utf8_lower(plain) if self._lowers else plain
+        plain = plain if self._keeps_space else pc.ascii_ltrim(plain, " ")
+        others, owners, specials = [], np.flatnonzero(is_plain).tolist(), {}
+        for at, chunk in zip(np.flatnonzero(~is_plain), chunks.filter(~is_plain).to_pylist()):
+            if chunk in self._special:
+                specials[at] = self._special[chunk]
+            # A special token holds the place of one symbol.
+            words = [b"?"] if at in specials else self._split(chunk)
+            others += words
+            owners += [at] * len(words)
+        words = pa.concat_arrays([plain.cast(pa.binary()), pa.array(others, pa.binary())])
+        return words, np.array(owners, int), specials
 
     def _split(self, chunk: str) -> list[bytes]:
         if self._normalizer is not None:
@@ -190,7 +201,7 @@ def _apply(
     carry: Sequence[str],
 ) -> DataFrame:
     vocabulary = Vocabulary(read_tokenizer(tokenizer))
-    return map_blocks(rows, value, lambda: step(vocabulary), results, carry)
+    return map_blocks(rows, value, lambda: step(vocabulary), results, carry, ENCODER_BLOCK_SIZE)
 
 
 def _raw_bytes(token: str) -> bytes:

@@ -9,19 +9,23 @@ import json
 import os
 import re
 from collections.abc import Callable, Mapping, Sequence
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyhouse.llm.blocks import as_lists, as_texts, list_items, utf8_bytes
+from tallyhouse.llm.blocks import as_lists, as_texts, utf8_bytes
+
+ENCODER_BLOCK_SIZE = 2**22
+"""Bytes of text per call of an encoder. A larger block has fewer distinct chunks per byte."""
 
 # Byte-level vocabularies write a printable byte as itself, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
     enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 0x100)
 )
+ALPHABET = "".join(map(chr, sorted(BYTE_OF, key=BYTE_OF.get)))
 
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 """A chunk that no pre-tokenizer splits any further."""
@@ -40,7 +44,7 @@ _KNOWN_STEPS_WITHOUT_SPACES = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 )
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 500_000
 
 _BYTES = np.arange(256)
 _LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
@@ -77,32 +81,29 @@ def read_tokenizer(path: str) -> str:
 class ChunkEncoder:
     """Encodes texts through a function of distinct chunks, and remembers the first results."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], special_tokens: Sequence[str]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], special_tokens: Sequence[str]):
         self._encode = encode
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._special = re.compile(("|".join(map(re.escape, longest_first)) or "(?!)").encode())
-        self._known: dict[str, bytes] = {}
+        self._known = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, offsets = utf8_bytes(texts)
         cuts = self._cuts(data, offsets)
         chunks = as_texts(data, cuts).dictionary_encode()
-        ids = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices)
+        ids = self._look_up(chunks.dictionary).take(chunks.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, chunks: np.ndarray) -> pa.ListArray:
-        packed = list(map(self._known.get, chunks))
-        if unknown := [at for at, ids in enumerate(packed) if ids is None]:
-            new = chunks[unknown].tolist()
-            ids, offsets = list_items(self._encode(new))
-            raw, bounds = ids.astype(np.int32).tobytes(), (4 * offsets).tolist()
-            for at, start, end in zip(unknown, bounds, bounds[1:]):
-                packed[at] = raw[start:end]
-            learned = zip(new, map(packed.__getitem__, unknown))
-            self._known.update(islice(learned, _CACHED_CHUNKS - len(self._known)))
-        raw, bounds = utf8_bytes(pa.array(packed, pa.large_binary()))
-        return as_lists(raw.view(np.int32), bounds // 4)
+    def _look_up(self, chunks: pa.Array) -> pa.ListArray:
+        places = np.array(pc.index_in(chunks, self._known).fill_null(-1))
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        if len(self._known) < _CACHED_CHUNKS:
+            self._known, self._ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut around special tokens, after Latin words, and at the last of any white space."""

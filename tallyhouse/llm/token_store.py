@@ -14,6 +14,8 @@ file system that both Spark and pyarrow reach.
 """
 
 import json
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -40,7 +42,13 @@ from tallyhouse.llm.blocks import (
     split_batch,
     whole_text,
 )
-from tallyhouse.llm.chunks import BYTE_OF, PLAIN_WORD, ChunkEncoder, read_tokenizer
+from tallyhouse.llm.chunks import (
+    ALPHABET,
+    ENCODER_BLOCK_SIZE,
+    PLAIN_WORD,
+    ChunkEncoder,
+    read_tokenizer,
+)
 from tallyhouse.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.files import Folder
@@ -52,7 +60,6 @@ _PLACE = ("shard", "offset", "n_tokens")
 _PLACES = "doc_id long, shard int, offset long, n_tokens int"
 _KEYS_PER_PART = 2**20
 _TOKENS_PER_BATCH = 2**21
-_LETTER_OF = {byte: code for code, byte in BYTE_OF.items()}
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> "TokenStore":
@@ -200,7 +207,7 @@ class TokenStore:
 def _write_shard(
     root: str, definition: str, id_type: str, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (block for batch in batches for block in split_batch(batch, "text"))
+    blocks = (part for batch in batches for part in split_batch(batch, "text", ENCODER_BLOCK_SIZE))
     if (first := next(blocks, None)) is None:
         return
     number, encoder = TaskContext.get().partitionId(), _library_encoder(definition)
@@ -230,16 +237,18 @@ def _library_encoder(definition: str) -> ChunkEncoder:
     model = tokenizer.model
     keeps_words = tokenizer.normalizer is None and tokenizer.pre_tokenizer.pre_tokenize_str(" ")
 
-    def ids_of(chunk: str, is_plain: bool) -> list[int]:
+    def encode(chunks: pa.Array) -> pa.ListArray:
         # A plain word needs neither normalising nor splitting, which cost more than its merges.
-        if is_plain and keeps_words:
-            word = chunk.encode().decode("latin-1").translate(_LETTER_OF)
-            return [token.id for token in model.tokenize(word)]
-        return tokenizer.encode(chunk, add_special_tokens=False).ids
-
-    def encode(chunks: list[str]) -> pa.ListArray:
-        plain = pc.match_substring_regex(pa.array(chunks, pa.string()), PLAIN_WORD)
-        return pa.array(map(ids_of, chunks, np.asarray(plain).tolist()), pa.list_(pa.int32()))
+        plain = np.asarray(pc.match_substring_regex(chunks, PLAIN_WORD)) & bool(keeps_words)
+        ids, offsets = array("i"), array("i", [0])
+        for chunk, is_plain in zip(np.asarray(chunks.cast(pa.large_binary())), plain.tolist()):
+            if is_plain:
+                for token in model.tokenize(charmap_decode(chunk, "strict", ALPHABET)[0]):
+                    ids.append(token.id)
+            else:
+                ids.extend(tokenizer.encode(chunk.decode(), add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return as_lists(np.array(ids), np.array(offsets))
 
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return ChunkEncoder(encode, specials)
