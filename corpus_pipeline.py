@@ -1,9 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, whatever other columns those include. What a stage
-does with nulls, empty and long texts, ties and repeated rows is stated by the operator that it calls.
-No documents give no rows.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given, whatever other columns those include. What a
+stage does with nulls, empty and long texts, ties and repeated rows is stated by the operator that
+it calls. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -54,7 +54,8 @@ def fit_additive_model(
         expected, cells = sigmoid(logits), _cells(bins, term)
         shape = (BINS,) if len(term) == 1 else (PAIR_BINS, PAIR_BINS)
         amounts = (weights * (labels - expected), weights * expected * (1 - expected))
-        return np.reshape([np.bincount(cells, each, np.prod(shape)) for each in amounts], (2, *shape))
+        sums = [np.bincount(cells, amount, np.prod(shape)) for amount in amounts]
+        return np.reshape(sums, (2, *shape))
 
     def boost(terms: list[Term], grow: Callable[[np.ndarray], np.ndarray]) -> None:
         for term in terms * cycles:

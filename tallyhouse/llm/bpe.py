@@ -56,7 +56,7 @@ def encode(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id",))
 
 
 def decode(encoded: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row, the ``carry`` columns and the ``text`` of its ``token_ids``, special tokens included.
+    """Per row, the ``carry`` columns and the ``text`` of its ``token_ids``, special ones too.
 
     A null list gives empty text. Null ids in a list, and ids outside the vocabulary, are skipped.
     """

@@ -40,7 +40,8 @@ def merkle_tree(text: Column) -> Column:
         return (paragraph["n_chars"] == 0) | (paragraph["hash"] < "4")
 
     def section(leaves: Column) -> Column:
-        return F.struct(_digest("section", leaves["hash"]).alias("hash"), leaves.alias("paragraphs"))
+        digest = _digest("section", leaves["hash"])
+        return F.struct(digest.alias("hash"), leaves.alias("paragraphs"))
 
     def tree(sections: Column) -> Column:
         return F.struct(
@@ -54,7 +55,7 @@ def merkle_tree(text: Column) -> Column:
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """A struct of ``likeness``, the ``removed_lines`` of one text and the ``added_lines`` of the other.
+    """Their ``likeness``, the old text's ``removed_lines`` and the new one's ``added_lines``.
 
     Only sections without an equal in the other tree are opened, and repeated paragraphs pair off
     one to one. Likeness is the share of both texts, line ends included, that lies in paired

@@ -5,21 +5,21 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, software
-distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF
-ANY KIND, either express or implied. See the License for the specific language governing permissions
-and limitations under the License."""
+distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
+OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License."""
 
 _MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
-restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
-sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions: The above copyright notice and this
-permission notice shall be included in all copies or substantial portions of the Software. THE
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software. THE
 SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN
-NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
-WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
-SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 _BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
@@ -27,11 +27,11 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution. {} THIS
 SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
-WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
-PARTICULAR PURPOSE ARE DISCLAIMED."""
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
@@ -40,8 +40,8 @@ License, or (at your option) any later version. This program is distributed in t
 be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS
 FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 
-_MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License,
-v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+_MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 mozilla.org/MPL/2.0."""
 
 _GNU_LICENSES = (
@@ -80,7 +80,10 @@ TEMPLATES = (
     ("BSD-2-Clause", _BSD_TEXT.format("")),
     ("BSD-3-Clause", _BSD_TEXT.format(_BSD_THIRD_CLAUSE)),
     ("MPL-2.0", _MOZILLA_NOTICE),
-    *((spdx, _GNU_NOTICE.format(name=name, version=number)) for spdx, name, number in _GNU_LICENSES),
+    *(
+        (spdx, _GNU_NOTICE.format(name=name, version=version))
+        for spdx, name, version in _GNU_LICENSES
+    ),
     *(
         (spdx, f"{opening} under {name}.")
         for spdx, name in _NAMES

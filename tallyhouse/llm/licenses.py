@@ -1,8 +1,8 @@
 """Finding each file's licence: stated in the file itself, or inherited from a folder above it.
 
-Passages are compared with templates by the cosine of their sparse TF-IDF vectors. A notice may stand
-anywhere in a text, so the passages are all sentences and lines that consist mostly of the templates'
-words, and all unbroken runs of those. A header or a whole licence file is such a run.
+Passages are compared with templates by the cosine of their sparse TF-IDF vectors. A notice may
+stand anywhere in a text, so the passages are all sentences and lines that consist mostly of the
+templates' words, and all unbroken runs of those. A header or a whole licence file is such a run.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import as_lists, map_blocks, offsets_of, run_starts, utf8_bytes, whole_text
+from tallyhouse.llm.blocks import (
+    as_lists,
+    map_blocks,
+    offsets_of,
+    run_starts,
+    utf8_bytes,
+    whole_text,
+)
 from tallyhouse.llm.license_notices import RIGHTS_RESERVED, TEMPLATES
 from tallyhouse.llm.words import NOT_PUNCTUATION, Words
 from tallyhouse.operators.joins import join_enrich, join_star
@@ -39,8 +46,8 @@ def detect_licenses(
     """Per row, the ``carry`` columns and the ``matches`` in its whole ``text``.
 
     A match is a ``license`` with its ``cosine``. The one with the most matching text comes first,
-    ties go by name, and a bare reservation of rights comes after any grant. Null and empty texts have
-    none. Null ids and repeated rows are carried through, and other columns are ignored.
+    ties go by name, and a bare reservation of rights comes after any grant. Null and empty texts
+    have none. Null ids and repeated rows are carried through, and other columns are ignored.
     """
     matcher = _Matcher(templates, min_cosine)
     results = "matches array<struct<license string, cosine double>>"
@@ -79,7 +86,7 @@ def scan_licenses(
     basis = F.when(F.isnotnull("own"), "own").when(F.isnotnull("inherited"), "inherited")
     return (
         join_enrich(scanned, checkpoint_table(_inherited(scanned)), on="folder")
-        .select("doc_id", "path", F.coalesce("own", "inherited").alias("found"), basis.alias("basis"))
+        .withColumns({"found": F.coalesce("own", "inherited"), "basis": basis})
         .select("doc_id", "path", "found.*", "basis")
     )
 
@@ -148,7 +155,9 @@ class _Matcher:
         by_sentence = self._best_templates(rows[rest], sentences[rest], terms[rest])
         return [self._listed(pa.concat_tables([found, by_sentence]), len(texts))]
 
-    def _best_templates(self, rows: np.ndarray, passages: np.ndarray, terms: np.ndarray) -> pa.Table:
+    def _best_templates(
+        self, rows: np.ndarray, passages: np.ndarray, terms: np.ndarray
+    ) -> pa.Table:
         """The passages whose best template is close enough, given each word's passage and term."""
         known = terms >= 0
         cells, counts = np.unique(passages[known] << 32 | terms[known], return_counts=True)
@@ -162,8 +171,8 @@ class _Matcher:
         steps = run_starts(firsts * self._vectors.shape[1] // _SCORES_PER_STEP)
         for start, end in zip(steps, [*steps[1:], len(firsts)]):
             entries = slice(bounds[start], bounds[end])
-            terms_scores = self._vectors[columns[entries]] * weights[entries, None].astype(np.float32)
-            scores = np.add.reduceat(terms_scores, firsts[start:end] - bounds[start])
+            shares = self._vectors[columns[entries]] * weights[entries, None].astype(np.float32)
+            scores = np.add.reduceat(shares, firsts[start:end] - bounds[start])
             best[start:end], products[start:end] = scores.argmax(axis=1), scores.max(axis=1)
         scored = {
             "row": rows[np.searchsorted(passages, numbers)],

@@ -4,8 +4,8 @@ A source's weight is its token share to a power between 0 (all sources alike) an
 Its documents are hashed into blocks, and every epoch reads the blocks in another order. A source
 gets as many whole epochs as fit into its quota, and then one that stops where the quota ends.
 
-Only counts are shuffled. The plan comes down to one row per source, which the documents then meet in
-a join that is broadcast if small and salted if not.
+Only counts are shuffled. The plan comes down to one row per source, which the documents then meet
+in a join that is broadcast if small and salted if not.
 """
 
 from collections.abc import Callable
@@ -27,9 +27,9 @@ class Recipe:
     """What a mixture should look like.
 
     ``target_entropy`` is the least entropy of the weights, as a share of that of equal weights. It
-    gives way to ``max_epochs``, the most that any source may be repeated. ``budget`` is the number of
-    tokens to draw, by default as many as there are. ``token_column`` names a column of token counts;
-    without one, words are counted.
+    gives way to ``max_epochs``, the most that any source may be repeated. ``budget`` is the number
+    of tokens to draw, by default as many as there are. ``token_column`` names a column of token
+    counts; without one, words are counted.
     """
 
     target_entropy: float = 0.99
@@ -42,13 +42,13 @@ class Recipe:
 def mixture_schedule(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """One row per use of a document. Sorted by ``block_rank``, they are the order for training.
 
-    The columns are ``doc_id``, ``source``, ``n_tokens``, ``epoch`` from 0, ``block``, ``block_rank``,
-    the source's ``weight`` and the ``exponent``. A source falls short of its quota by less than one
-    document, and never exceeds it, as no text is cut however long it is.
+    The columns are ``doc_id``, ``source``, ``n_tokens``, ``epoch`` from 0, ``block``,
+    ``block_rank``, the source's ``weight`` and the ``exponent``. A source falls short of its quota
+    by less than one document, and never exceeds it, as no text is cut however long it is.
 
     A null source is a source of its own. Null and empty texts cost nothing, and a source with no
-    tokens at all is left out. Rows that agree in id, which may be null, and text are drawn together.
-    Other columns are ignored, and no rows give no rows.
+    tokens at all is left out. Rows that agree in id, which may be null, and text are drawn
+    together. Other columns are ignored, and no rows give no rows.
     """
     carried = F.struct("doc_id", "source", _tokens(recipe).alias("n_tokens"))
     mixed = _mix(docs, carried, recipe)
@@ -56,7 +56,7 @@ def mixture_schedule(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``mixture_schedule`` uses it."""
+    """The rows with all their columns, each as often as ``mixture_schedule`` uses it."""
     return _mix(docs, F.struct("*"), recipe).select("carried.*")
 
 
@@ -127,9 +127,13 @@ def _quotas(counted: DataFrame, recipe: Recipe) -> DataFrame:
     budget = int(n_sources @ sizes) if recipe.budget is None else recipe.budget
     exponent = choose_exponent(sizes, n_sources, budget, recipe)
     weight = F.try_divide(F.pow("size", exponent), F.lit(float(n_sources @ sizes**exponent)))
-    return sources.withColumns(
-        {"exponent": F.lit(exponent), "weight": weight, "quota": F.round(weight * budget).cast("long")}
-    ).selectExpr("* EXCEPT (size, quota)", "quota div size AS full_epochs", "quota % size AS remainder")
+    quota = F.round(weight * budget).cast("long")
+    epochs = {"full_epochs": F.expr("quota div size"), "remainder": F.expr("quota % size")}
+    return (
+        sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
+        .withColumns(epochs)
+        .drop("size", "quota")
+    )
 
 
 def _with_stops(counted: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
@@ -148,7 +152,8 @@ def _with_stops(counted: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
         )
 
     rank = _block_rank("full_epochs", seed)
-    plan = first_beyond(quotas.withColumn("unspent", F.col("remainder")), F.lit(True), rank, "stop_rank")
+    plan = quotas.withColumn("unspent", F.col("remainder"))
+    plan = first_beyond(plan, F.lit(True), rank, "stop_rank")
     return first_beyond(plan, rank == F.col("stop_rank"), F.col("ticket"), "stop_ticket")
 
 

@@ -3,8 +3,8 @@
 1. Exact copies become one text, and a text that shares too little with the corpus is set aside.
 2. The others are partitioned into families of similar texts. A large family is cut into slices of
    bounded size, each of which also gets the family's most typical text.
-3. A slice is compared within itself, and stored as two groups with their token unions: the core that
-   is connected with the typical text, and the rest. All cores of a family carry one label.
+3. A slice is compared within itself, and stored as two groups with their token unions: the core
+   that is connected with the typical text, and the rest. All cores of a family carry one label.
 4. Groups of different labels that have a rare token in common are candidates. Each member of one is
    bounded against the union of the other, and only if some member qualifies is that group opened.
 
@@ -111,7 +111,7 @@ def _classify(
     groups = checkpoint_table(_token_groups(linkable, similarity, slice_texts))
 
     pairs = groups.select(F.inline("edges")).union(_edges_between(groups, similarity))
-    edges = pairs.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("smaller"))
+    edges = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS smaller")
     roots = smallest_connected(checkpoint_table(edges)).toDF("digest", "root")
     classified = (
         rows.groupBy("digest")
@@ -144,13 +144,14 @@ def _token_groups(sets: DataFrame, similarity: Similarity, slice_texts: int) ->
         for chosen in filter(np.any, (roots == 0, roots != 0)):
             group = whole if chosen.all() else whole.subset(chosen)
             pairs = zip(group.digests, digests[roots[chosen]])
+            with_larger = similarity.least_overlap(group.sizes, group.sizes)
             records.append(
                 {
                     "label": group.digests[0],
                     "group": group.to_record(),
                     "edges": [(digest, root) for digest, root in pairs if digest != root],
                     "probes": group.prefix_tokens(similarity.least_overlap(group.sizes)),
-                    "entries": group.prefix_tokens(similarity.least_overlap(group.sizes, group.sizes)),
+                    "entries": group.prefix_tokens(with_larger),
                 }
             )
         return pa.Table.from_pylist(records, arrow_schema)
@@ -173,7 +174,7 @@ def _token_groups(sets: DataFrame, similarity: Similarity, slice_texts: int) ->
 
 def _edges_between(groups: DataFrame, similarity: Similarity) -> DataFrame:
     def postings(tokens: str, name: str) -> DataFrame:
-        return groups.select(F.explode(tokens).alias("token"), F.col("label").alias(name)).distinct()
+        return groups.selectExpr(f"explode({tokens}) AS token", f"label AS {name}").distinct()
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

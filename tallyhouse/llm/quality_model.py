@@ -15,7 +15,7 @@ from tallyhouse.llm.blocks import map_blocks, offsets_of, owners_of, run_starts,
 from tallyhouse.llm.examples import MAX_EXAMPLES, labelled_examples
 from tallyhouse.llm.words import Words, shingles, sort_within_rows
 
-_CHARACTER_KINDS = ("small_letters", "capitals", "digits", "spaces", "stops", "exclamations", "symbols")
+_CHARACTER_KINDS = ("lower_case", "upper_case", "digits", "spaces", "stops", "emphasis", "symbols")
 _NOT_LINE_END = np.arange(256) != ord("\n")
 
 FEATURES = (
@@ -114,9 +114,9 @@ def _character_counts(texts: pa.Array) -> np.ndarray:
 
 def _kind(character: str) -> str:
     if unicodedata.category(character)[0] in "LM":
-        return "capitals" if character.isupper() else "small_letters"
+        return "upper_case" if character.isupper() else "lower_case"
     if character.isnumeric():
         return "digits"
     if character.isspace():
         return "spaces"
-    return "stops" if character in ".,;:" else "exclamations" if character in "!?" else "symbols"
+    return "stops" if character in ".,;:" else "emphasis" if character in "!?" else "symbols"

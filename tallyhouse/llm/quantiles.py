@@ -22,7 +22,7 @@ def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Nulls are skipped, and values below a millionth count as zero.
     """
-    bucket = F.when(F.col(value) >= _SMALLEST, F.ceil(F.log(_GROWTH, value))).otherwise(_ZERO_BUCKET)
+    bucket = F.when(F.col(value) < _SMALLEST, _ZERO_BUCKET).otherwise(F.ceil(F.log(_GROWTH, value)))
     filled = rows.where(F.isnotnull(value))
     return filled.groupBy(*keys, bucket.alias("bucket")).agg(F.count("*").alias("n_values"))
 

@@ -28,9 +28,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text counts, and whether the limits of its language and source keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdicts = judge_quality(read_documents(spark, data_dir))
-    return verdicts.select(
-        "doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
-    )
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", failed)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts and a digest of the basic ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the basic ones."""
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -83,7 +82,9 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_token_checksums(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stored_token_checksums(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Write the corpus as token shards, then fetch each document by key and checksum its ids."""
     folder = root or scratch_folder(spark, "tokens")
     store = write_tokens(read_documents(spark, data_dir), folder, BYTE_TOKENIZER, end_id=0)
@@ -100,6 +101,6 @@ def _held_out_scores(
 ) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % n_folds == held_out_fold
     docs, labels = read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
-    predicted = (F.col("score") >= 0.5).cast("int")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scores = fit(docs, labels.where(~held_out)).score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

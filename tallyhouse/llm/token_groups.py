@@ -12,14 +12,15 @@ import numpy as np
 from tallyhouse.llm.blocks import find_sorted, offsets_of, owners_of
 from tallyhouse.llm.shingle_sets import Similarity
 
-GROUP = "struct<digests array<string>, sizes binary, n_shared binary, tokens binary, columns binary>"
+_ARRAYS = {"sizes": np.int64, "n_shared": np.int64, "tokens": np.int64, "columns": np.int32}
+GROUP = f"struct<digests array<string>, {', '.join(name + ' binary' for name in _ARRAYS)}>"
 
 _CELLS_PER_PRODUCT = 2**21
 
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """Members with their full ``sizes``. Only their ``n_shared`` tokens are listed, rarest first."""
+    """Members with their full ``sizes``. Only ``n_shared`` tokens are listed, rarest first."""
 
     digests: np.ndarray
     sizes: np.ndarray
@@ -38,13 +39,13 @@ class TokenGroup:
     @classmethod
     def from_record(cls, record: Mapping) -> "TokenGroup":
         """The inverse of ``to_record``."""
-        numbers = (np.frombuffer(record[name], np.int64) for name in ("sizes", "n_shared", "tokens"))
-        return cls(np.array(record["digests"]), *numbers, np.frombuffer(record["columns"], np.int32))
+        arrays = {name: np.frombuffer(record[name], kind) for name, kind in _ARRAYS.items()}
+        return cls(np.array(record["digests"]), **arrays)
 
     def to_record(self) -> dict:
         """The group as a value of the type ``GROUP``."""
-        numbers = ("sizes", "n_shared", "tokens", "columns")
-        return {"digests": self.digests.tolist(), **{n: getattr(self, n).tobytes() for n in numbers}}
+        arrays = {name: getattr(self, name).tobytes() for name in _ARRAYS}
+        return {"digests": self.digests.tolist(), **arrays}
 
     def subset(self, chosen: np.ndarray) -> "TokenGroup":
         """The group of the members that a mask selects."""

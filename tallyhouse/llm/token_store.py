@@ -85,9 +85,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> "To
         F.xxhash64("text").alias("tie"),
         F.spark_partition_id().alias("origin"),
     )
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    ranges = texts.repartitionByRange(shuffle_partitions(spark), *order)
+    ordered = ranges.sortWithinPartitions(*order).select("doc_id", "text")
     write_shard = partial(_write_shard, folder.path, definition, id_type, end_id)
-    written = ordered.select("doc_id", "text").mapInArrow(write_shard, f"{_PLACES}, file string")
+    written = ordered.mapInArrow(write_shard, f"{_PLACES}, file string")
     written.write.parquet(f"{folder.path}/documents")
 
     places = spark.read.schema(written.schema).parquet(f"{folder.path}/documents")
@@ -139,7 +140,8 @@ class TokenStore:
         with _open(f"{self.path}/{part}") as index:
             count = _key_count(index)
             pilot = _read(index, _PILOT, bucket_of(mark, count)[0], 1)
-            (slot,) = _read(index, _SLOT, slot_of(mark, pilot, count)[0], 1, count * _PILOT.itemsize)
+            (number,) = slot_of(mark, pilot, count)
+            (slot,) = _read(index, _SLOT, number, 1, count * _PILOT.itemsize)
         if slot["fingerprint"] != mark[0]:
             return None
         with _open(f"{self.path}/{self.shards[slot['shard']].file}") as shard:

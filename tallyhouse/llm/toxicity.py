@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams, after Wang and Manning's NBSVM (ACL 2012).
 
 A text's features are the hashed n-grams that occur in its words, word boundaries included, which
-also catch inflected and compounded insults. Each is scaled by its naive Bayes log-count ratio, and a
-logistic regression on the scaled features learns how far to trust them.
+also catch inflected and compounded insults. Each is scaled by its naive Bayes log-count ratio, and
+a logistic regression on the scaled features learns how far to trust them.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -76,8 +76,8 @@ def fit_toxicity(
     """Learn from at most ``max_examples`` of the documents that ``labels`` marks with 0 or 1.
 
     The n-grams are counted on the executors. Those whose likelihood-ratio statistic between the
-    classes reaches ``min_evidence`` enter the model, strongest first. Without such n-grams, as when a
-    class has no example, every text gets the smoothed share of toxic examples.
+    classes reaches ``min_evidence`` enter the model, strongest first. Without such n-grams, as when
+    a class has no example, every text gets the smoothed share of toxic examples.
     """
     examples = checkpoint_table(labelled_examples(docs, labels, label, max_examples))
     features, ratios = _informative_features(examples, max_features, min_evidence)

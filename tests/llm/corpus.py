@@ -13,8 +13,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu é ön".split()
 # Names that the operators use for their results and working columns.
-_CLASHING = """score kept tree fingerprint findings matches token_ids n_tokens decoded epoch block weight
-digest key row place component label size scope limits carried pool ticket folder own shard _0"""
+_CLASHING = """score kept tree fingerprint findings matches token_ids n_tokens decoded epoch block
+weight digest key row place component label size scope limits carried pool ticket folder own shard
+_0"""
 
 
 def prose(seed: int, n_words: int = 80, line: int = 12) -> str:

@@ -20,7 +20,8 @@ both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZE
 
 PIECES = [
     *" \n\t\r\x0b\x1c\x85\xa0 　'.!<|>×÷ÉßÿΣİ̸́字😀07",
-    *("  ", "'s", "'LL", "the", "Word", "aaaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("  ", "'s", "'LL", "the", "Word", "aaaaa"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=14).map("".join)
 

@@ -35,7 +35,8 @@ def test_held_out_labels_are_predicted_and_never_used(
     assert np.mean([scores[row.doc_id].predicted == row[label] for row in unseen]) >= least_accuracy
 
     is_unseen = F.col("doc_id").isin([row.doc_id for row in unseen]).cast("int")
-    labels.withColumn(label, F.abs(F.col(label) - is_unseen)).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = labels.withColumn(label, F.abs(F.col(label) - is_unseen))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     bare = read_documents(spark, sample_dir).select("doc_id", "text")
     bare.repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
     assert {row.doc_id: row for row in job(spark, str(tmp_path)).collect()} == scores

@@ -29,7 +29,8 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 def test_an_insertion_changes_only_the_sections_around_it(spark):
     lines = prose(1, 2400).split("\n")
     versions = ["\n".join(lines), "\n".join([*lines[:3], "A new line.", *lines[3:]])]
-    old, new = (row.tree.sections for row in fingerprint(documents(spark, enumerate(versions))).collect())
+    trees = fingerprint(documents(spark, enumerate(versions))).collect()
+    old, new = (row.tree.sections for row in trees)
     assert [leaf.line for section in old for leaf in section.paragraphs] == list(range(len(lines)))
     assert len(old) > 20
     assert len({section.hash for section in old} - {section.hash for section in new}) <= 1

@@ -45,8 +45,8 @@ def test_each_source_gets_its_quota_in_permuted_blocks(spark):
         assert max(counts) - min(counts) == 1 and max(counts) <= 4
 
     def block_order(epoch):
-        ranks = {use.block_rank: use.block for use in uses if (use.source, use.epoch) == (None, epoch)}
-        return [block for _, block in sorted(ranks.items())]
+        own = (use for use in uses if (use.source, use.epoch) == (None, epoch))
+        return [block for _, block in sorted({(use.block_rank, use.block) for use in own})]
 
     assert sorted(block_order(0)) == sorted(block_order(1)) and block_order(0) != block_order(1)
     assert bag(mixture_schedule(docs.repartition(5), recipe)) == bag(schedule)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -25,7 +26,8 @@ def all_pairs(rows, similarity=Similarity()):
     sets, classes = [shingles(row[1]) for row in rows], [{at} for at in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])
-        if common and 100 * common >= similarity.percent * (len(sets[one]) + len(sets[other]) - common):
+        union = len(sets[one]) + len(sets[other]) - common
+        if common and 100 * common >= similarity.percent * union:
             for member in (merged := classes[one] | classes[other]):
                 classes[member] = merged
     return Counter(
@@ -65,7 +67,7 @@ def test_chains_floods_and_boilerplate_across_small_slices(spark, similarity):
     texts = [base] * 60 + [mutated(chance, base, chance.randint(1, 5)) for _ in range(120)]
     texts += [passage + words_of(prose(seed, chance.randint(8, 90))) for seed in range(100, 160)]
     texts += [link := mutated(chance, link, 2) for _ in range(40)]
-    texts += [chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(1, 12)) for _ in range(90)]
+    texts += [chance.choices(ascii_lowercase, k=chance.randint(1, 12)) for _ in range(90)]
     chance.shuffle(texts)
     rows = list(enumerate(map(" ".join, texts)))
     found = near_duplicate_classes(documents(spark, rows), similarity, 20_000, slice_texts=12)

@@ -19,7 +19,7 @@ EXAMPLES = {
     "assign": "PassWord' : 'made-up-value'",
     "access": ACCESS,
     "hex": HEX,
-    "private_key": f"-----BEGIN RSA PRIVATE KEY-----\n{'X' * 64}\nXX==\n-----END RSA PRIVATE KEY-----",
+    "private_key": f"-----BEGIN PRIVATE KEY-----\n{'X' * 64}\nXX==\n-----END PRIVATE KEY-----",
     "github_token": "ghp_" + "X" * 36,
     "slack_token": "xoxb-" + "X" * 12,
     "stripe_key": "sk_live_" + "X" * 16,
@@ -29,13 +29,12 @@ EXAMPLES = {
     "url_password": "https://user:madeup@example.com",
 }
 
+SHAPES = "{}{} ({}|{}) ({})?{} ({})+{} {}({})* ({}){{2,3}}{} (?i:{}){} (?!{}){}".split()
 PATTERNS = st.recursive(
     st.sampled_from(["abc", "b", "Ca", "é", "[ab]", "[^a]", "[a-c]", ".", r"\w", r"\b", "$", ""]),
     lambda parts: st.builds(
         str.format,
-        st.sampled_from(
-            ["{}{}", "({}|{})", "({})?{}", "({})+{}", "{}({})*", "({}){{2,3}}{}", "(?i:{}){}", "(?!{}){}"]
-        ),
+        st.sampled_from(SHAPES),
         parts,
         parts,
     ),

@@ -43,8 +43,8 @@ def test_the_shards_hold_the_bare_ids_in_order(spark, tmp_path):
     (root / "shards" / "000000-stray.bin").write_bytes(b"xx")
     store = TokenStore(str(root))
     assert len(store.shards) == 3
-    stream = np.concatenate([np.fromfile(root / each.file, "<u2") for each in store.shards.values()])
-    assert stream.tolist() == [number for own in ids.values() for number in own]
+    shards = [np.fromfile(root / shard.file, "<u2") for shard in store.shards.values()]
+    assert np.concatenate(shards).tolist() == [number for own in ids.values() for number in own]
     for doc_id in range(-510, 510):
         fetched = store.get(doc_id)
         assert (None if fetched is None else fetched.tolist()) == ids.get(doc_id)
@@ -62,7 +62,8 @@ def test_every_odd_row_is_stored_and_large_ids_get_four_bytes(spark, tmp_path):
     store = write_tokens(docs, str(tmp_path), WORD_TOKENIZER, end)
     stored = store.read(store.documents(spark)).orderBy("start")
     expected = [(row[0], [*library_ids(WORD_TOKENIZER, row[1]), end]) for row in rows]
-    assert sorted(rows_of(stored.select("doc_id", "token_ids")), key=str) == sorted(expected, key=str)
+    found = rows_of(stored.select("doc_id", "token_ids"))
+    assert sorted(found, key=str) == sorted(expected, key=str)
     assert values(stored, "doc_id")[-3:] == [2**63 - 1, None, None]
     assert store.get(100).tolist() == stored.where("doc_id = 100").first().token_ids
     assert store.get(0).tolist() == [end]
