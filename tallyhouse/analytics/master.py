@@ -11,11 +11,13 @@ from tallyhouse.silver.repairing import clean_customer_records
 from tallyhouse.storage.scratch import checkpoint_table
 
 
-def master_records(raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def master_records(
+    raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> DataFrame:
     """For each identity group, the newest known value of every attribute, each chosen by itself.
 
-    An undated record counts as the newest, and among equals the smallest value wins. The cleaned ERP
-    rows share the date of the record that they match, so each ERP id is first reduced to its
+    An undated record counts as the newest, and among equals the smallest value wins. The cleaned
+    ERP rows share the date of the record that they match, so each ERP id is first reduced to its
     smallest known values and multiplies nothing. Its gender counts only where the CRM has none.
     """
     erp = (

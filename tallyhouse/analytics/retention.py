@@ -19,8 +19,8 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 1
     """Score each customer known before ``cutoff`` on buying in the ``horizon_days`` from it.
 
     A logistic regression learns the same question for the window that ended at the cutoff. That
-    window is as long as the horizon, unless most purchases would then lie inside it and leave little
-    to learn from. The odds for a shorter one are scaled up in proportion to the horizon.
+    window is as long as the horizon, unless most purchases would then lie inside it and leave
+    little to learn from. The odds for a shorter one are scaled up in proportion to the horizon.
     Lines from the cutoff on only fill ``bought_again``, against which the score can be judged.
     """
     visits = checkpoint_table(

@@ -26,7 +26,7 @@ from tallyhouse.gold.facts import (
     sum_measures,
     total_matches,
 )
-from tallyhouse.operators.joins import fits_broadcast, join_date_roles, join_star, join_totals
+from tallyhouse.operators.joins import fits_broadcast, join_date_roles, join_star
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.profiles import Profile
 from tallyhouse.session import run_together
@@ -56,7 +56,7 @@ class Star(Protocol):
         """
 
     def customer_totals(self, columns: Sequence[str]) -> DataFrame:
-        """Like ``sales``, but with each buyer's measures summed first, and their ``priced_rows``."""
+        """Like ``sales``, with each buyer's measures summed and ``priced_rows`` counted."""
 
     def product_totals(self, columns: Sequence[str]) -> DataFrame:
         """Like ``customer_totals``, for each product."""
@@ -191,8 +191,9 @@ class StoredStar:
 
     def _totals(self, key: str, dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
         totals = sum_measures(self.sales(), key).withColumn("copies", F.lit(1).cast("long"))
-        attributes = [column for column in columns if column != key]
-        return totals.join(dimension.select(key, *attributes), key, "left") if attributes else totals
+        if attributes := [column for column in columns if column != key]:
+            return totals.join(dimension.select(key, *attributes), key, "left")
+        return totals
 
 
 def _measured(lookup: DataFrame) -> DataFrame:

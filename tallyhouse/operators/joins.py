@@ -76,10 +76,11 @@ class SqlJoin:
             helpers.append("_slice")
         if hot := self.hot.in_lookup:
             # A row is only copied while the lookup has its key, so that some copy finds a match.
-            present = f"SELECT collect_set(_match) FROM ({lookup}) WHERE {_hash_among('_match', hot)}"
+            is_hot = _hash_among("_match", hot)
+            present = f"SELECT collect_set(_match) FROM ({lookup}) WHERE {is_hot}"
             rows = f"SELECT *, array_contains(({present}), {on}) <=> true AS _copied FROM ({rows})"
             rows = self._copied(rows, "_copied", "_copy")
-            conditions.append(f"_copy = IF({_hash_among('_match', hot)}, _place % {slices}, 0)")
+            conditions.append(f"_copy = IF({is_hot}, _place % {slices}, 0)")
             helpers, kept = [*helpers, "_copied", "_copy"], "_match IS NOT NULL OR NOT _copied"
         return f"""
             SELECT * EXCEPT ({", ".join(helpers)})
@@ -155,7 +156,7 @@ def hot_keys(table: DataFrame, key: str) -> tuple:
 
 
 def hot_keys_by_column(table: DataFrame, keys: Sequence[str]) -> dict[str, tuple]:
-    """The ``hot_keys`` of several columns, from one sample. A column has under two per partition."""
+    """The ``hot_keys`` of several columns, from one sample. Each has under two per partition."""
     most = 2 * shuffle_partitions(table.sparkSession)
     column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     counts = (

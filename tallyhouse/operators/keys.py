@@ -53,14 +53,15 @@ def surrogate_key_sql(
 ) -> str:
     """The keys of ``surrogate_key`` as one SQL query, for a view that may store nothing.
 
-    Identical rows are counted first and unfolded last, in blocks spread over the tasks. The distinct
-    rows with the smallest hashes serve as fences that cut the order into at most ``ranges`` ranges,
-    and each row finds its range by binary search. The fences depend on the data alone, so counting
-    the ranges and numbering within them always agree.
+    Identical rows are counted first and unfolded last, in blocks spread over the tasks. The
+    distinct rows with the smallest hashes serve as fences that cut the order into at most
+    ``ranges`` ranges, and each row finds its range by binary search. The fences depend on the data
+    alone, so counting the ranges and numbering within them always agree.
     """
     listed = ", ".join(map(quoted, columns))
     order = with_tie_breakers(order_by, columns)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(max(ranges - 1, 1).bit_length())))
+    tasks = max(ranges // RANGES_PER_PARTITION, 1)
     return f"""
         WITH counted AS (
             SELECT {listed}, count(*) AS _copies FROM ({query}) GROUP BY ALL
@@ -91,7 +92,7 @@ def surrogate_key_sql(
             FROM ranged LEFT JOIN offsets USING (_range)
         ),
         blocks AS (
-            SELECT /*+ REPARTITION({max(ranges // RANGES_PER_PARTITION, 1)}, _previous, _skipped) */ *
+            SELECT /*+ REPARTITION({tasks}, _previous, _skipped) */ *
             FROM numbered LATERAL VIEW explode(sequence(0L, _copies - 1, {_BLOCK}L)) AS _skipped
         )
         SELECT _previous + _copy AS {quoted(name)}, {listed}

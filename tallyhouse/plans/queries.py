@@ -43,7 +43,7 @@ def report_views_across_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read_views(stage: str) -> DataFrame:
         views = (
-            warehouse.table(GOLD, name).withColumns({"stage": F.lit(stage), "view_name": F.lit(name)})
+            warehouse.table(GOLD, name).selectExpr(f"'{stage}' stage", f"'{name}' view_name", "*")
             for name in REPORT_VIEWS
         )
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), views)
@@ -52,8 +52,9 @@ def report_views_across_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_gold(warehouse)
     before = checkpoint_table(read_views("before"))
     loads.load_silver(warehouse, Profile.LIGHT, with_deliveries(raw))
-    keys = ["stage", "view_name", "month", "product_key", "customer_key", "customer_name", "country"]
-    return before.union(read_views("after")).select(*keys, "total_sales", "total_quantity", "avg_price")
+    groups = ["month", "product_key", "customer_key", "customer_name", "country"]
+    measures = ["total_sales", "total_quantity", "avg_price"]
+    return before.union(read_views("after")).select("stage", "view_name", *groups, *measures)
 
 
 def reloaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:

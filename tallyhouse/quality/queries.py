@@ -22,7 +22,9 @@ def master_key_violations(spark: SparkSession, data_dir: str, enforce: bool = Fa
     return integration.master_key_violations(raw_tables(spark, data_dir), enforce)
 
 
-def quality_scorecard(spark: SparkSession, data_dir: str, enforce: Collection[str] = ()) -> DataFrame:
+def quality_scorecard(
+    spark: SparkSession, data_dir: str, enforce: Collection[str] = ()
+) -> DataFrame:
     """How many rows break each quality rule, in bronze and in profile A's silver.
 
     It raises an error instead if silver breaks one of the rules named in ``enforce``.

@@ -38,7 +38,7 @@ class QualityError(ValueError):
 
 
 def scorecard(layer: Tables) -> DataFrame:
-    """Per ``table_name`` and ``rule``, the ``checked_rows`` and ``failed_rows``, in one scan each."""
+    """Per ``table_name`` and ``rule``, the ``checked_rows`` and ``failed_rows``."""
     return union_all(_score(feed, layer(feed)) for feed in feeds.FEEDS)
 
 
@@ -48,7 +48,8 @@ def enforce(layer: Tables, rules: Collection[str]) -> None:
         raise ValueError(f"There are no rules named {sorted(unknown)}")
     chosen = scorecard(layer).where(F.col("rule").isin(*rules) & (F.col("failed_rows") > 0))
     if broken := sorted(chosen.collect()):
-        raise QualityError("; ".join(f"{n} rows of {name} break {rule}" for name, rule, _, n in broken))
+        faults = (f"{count} rows of {table} break {rule}" for table, rule, _, count in broken)
+        raise QualityError("; ".join(faults))
 
 
 def _score(feed: str, table: DataFrame) -> DataFrame:

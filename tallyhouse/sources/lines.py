@@ -3,9 +3,9 @@
 A record ends at LF or CRLF outside quotes. Spark's multi-line CSV mode is no use for that: it gives
 each file to one task, rewrites line breaks inside values and lets stray quotes pass.
 
-A line with an odd number of quotes opens or closes a record of several lines. A first pass keeps just
-those lines, and the size of each block. All other records are then parsed where they are read, and
-only the lines of multi-line records are shuffled.
+A line with an odd number of quotes opens or closes a record of several lines. A first pass keeps
+just those lines, and the size of each block. All other records are then parsed where they are read,
+and only the lines of multi-line records are shuffled.
 """
 
 from itertools import groupby
@@ -45,9 +45,10 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame:
     value, text, is_data = F.col("value"), F.col("record_text"), F.col("line_no") > 1
     trimmed = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     stray_return = text.contains("\r") & F.regexp_replace(text, '"[^"]*+"', "").contains("\r")
+    is_one_line = ~text.contains("\n") & has_sound_quoting(text)
     wanted = (
         F.when(stray_return, _refusal("bad_line_end", text))
-        .when(~is_data & (text.contains("\n") | ~has_sound_quoting(text)), _refusal("bad_header", text))
+        .when(~is_data & ~is_one_line, _refusal("bad_header", text))
         .otherwise(is_data)
     )
     # The generator keeps the filter from being pushed down, where it would trim each line again.
@@ -95,7 +96,7 @@ def _blocks(marks: DataFrame) -> tuple[DataFrame, bool]:
 
 def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     line_no = """IF(id BETWEEN first_id AND last_id, lines_before + id - first_id + 1,
-                    raise_error('The file, or how it is split, changed while reading ' || file_name))"""
+                    raise_error('Changed, or split anew, while being read: ' || file_name))"""
     return lines.join(blocks, _BLOCK, "left").withColumn("line_no", F.expr(line_no))
 
 
@@ -112,8 +113,8 @@ def _with_long_records(even: DataFrame, odd: DataFrame) -> DataFrame:
         inner = checkpoint_table(explode_range(gaps, "first", "last", "line_no"))
         parts, even = parts.unionByName(even.join(inner, _LINE)), even.join(inner, _LINE, "anti")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    joined = parts.groupBy("file_name", "record").agg(F.min("line_no"), F.array_join(in_order, "\n"))
-    return even.union(joined.drop("record"))
+    joined = F.min("line_no"), F.array_join(in_order, "\n")
+    return even.union(parts.groupBy("file_name", "record").agg(*joined).drop("record"))
 
 
 def _refusal(reason: str, text: Column) -> Column:

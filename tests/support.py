@@ -127,7 +127,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+    stages = {stage for job in jobs for stage in job.stageIds}
+    for stage in map(core.statusStore().lastStageAttempt, stages):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
@@ -135,5 +136,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
 
 def largest_share(table: DataFrame) -> float:
     """The share of the rows that the largest task of a query's last stage returns."""
-    sizes = values(table.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    tasks = table.selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
     return max(sizes) / sum(sizes)

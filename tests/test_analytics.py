@@ -237,9 +237,9 @@ def purchases_by_customer(folder, condition="true"):
     spellings = defaultdict(set)
     for number in filter(None, exact("dim_products_a", folder).product_number):
         spellings[number.strip(" ").upper()].add(number)
-    lines = f"SELECT sls_cust_id, upper(trim(sls_prd_key, ' ')) FROM {feeds.SALES} WHERE {condition}"
+    lines = f"SELECT sls_cust_id, upper(trim(sls_prd_key, ' ')) FROM {feeds.SALES}"
     bought = defaultdict(set)
-    for customer, item in run_sql(lines, folder)[1]:
+    for customer, item in run_sql(f"{lines} WHERE {condition}", folder)[1]:
         if customer in customers and item is not None:
             bought[customer] |= spellings[item] | spellings[item[6:]]
     return bought

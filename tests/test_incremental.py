@@ -83,7 +83,8 @@ def test_the_star_takes_each_day_whole_and_corrects_earlier_lines(spark, tmp_pat
     result = incremental.refreshed_star(spark, folder, str(root))
     assert set(root.rglob("*")) == files
 
-    rows, described = result.collect(), [name for name in result.columns if not name.endswith("_key")]
+    rows = result.collect()
+    described = [name for name in result.columns if not name.endswith("_key")]
     rebuilt = f"SELECT {', '.join(described)} FROM ({sql_definition('wide_sales_a')})"
     _, expected = run_sql(rebuilt, write_tables(tmp_path / "whole", after_deliveries(tables)))
     assert_same_rows([[row[name] for name in described] for row in rows], expected)
@@ -92,7 +93,8 @@ def test_the_star_takes_each_day_whole_and_corrects_earlier_lines(spark, tmp_pat
     _, customers = run_sql(sql_definition("dim_customers_a"), folder)
     delivered = {row[0] for row in tables[feeds.CUSTOMER_DELIVERIES]}
     untouched = [row for row in rows if row.customer_key and row.customer_id not in delivered]
-    assert {(row.customer_key, row.customer_id) for row in untouched} <= {row[:2] for row in customers}
+    first_keys = {row[:2] for row in customers}
+    assert {(row.customer_key, row.customer_id) for row in untouched} <= first_keys
 
 
 class Arrivals:
