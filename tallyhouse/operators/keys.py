@@ -92,7 +92,7 @@ def surrogate_key_sql(
             FROM ranged LEFT JOIN offsets USING (_range)
         ),
         blocks AS (
-            SELECT /*+ REPARTITION({tasks}, _previous, _skipped) */ *
+            SELECT /*+ REPARTITION({tasks}, _block) */ *, xxhash64({listed}, _skipped) AS _block
             FROM numbered LATERAL VIEW explode(sequence(0L, _copies - 1, {_BLOCK}L)) AS _skipped
         )
         SELECT _previous + _copy AS {quoted(name)}, {listed}

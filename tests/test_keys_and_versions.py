@@ -46,6 +46,11 @@ def test_a_view_gives_the_same_keys(spark, records, ranges):
     assert bag(spark.sql(query, rows=records)) == bag(numbered_in_one_task(records))
 
 
+def test_a_reader_that_skips_the_key_of_a_view_pays_for_no_numbering(spark, records):
+    query = surrogate_key_sql("SELECT * FROM {rows}", records.columns, ["day"], "n", 8)
+    assert "Window" not in final_plan(spark.sql(query, rows=records).drop("n"))
+
+
 def test_keys_can_continue_earlier_ones(spark):
     assert rows_of(surrogate_key(spark.range(2), ["id"], "n", first=2**40).orderBy("n")) == [
         (2**40, 0),
