@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import find_sorted, offsets_of, run_starts, split_batch, utf8_bytes
 from tallyhouse.llm.words import Words, shingles, sort_within_rows
+from tallyhouse.session import shuffle_partitions
 
 # A shingle in n texts has the level 8 log2(n), rounded. Level 0 thus means that it is private.
 _LEVELS_PER_DOUBLING = 8
@@ -56,7 +57,7 @@ def shingle_sets(texts: DataFrame, similarity: Similarity, n_blocks: int) -> Dat
     def ask(block: pa.Table) -> pa.Table:
         _, hashes, _ = _sets_of(block, similarity.width)
         distinct, counts = np.unique(hashes, return_counts=True)
-        buckets = ((distinct >> 32) * np.uint64(n_blocks) >> 32).astype(np.int64)
+        buckets = ((distinct >> 32) * np.uint64(n_blocks) >> 32).astype(np.int32)
         firsts = run_starts(buckets)
         return pa.table(
             {
@@ -93,13 +94,17 @@ def shingle_sets(texts: DataFrame, similarity: Similarity, n_blocks: int) -> Dat
             }
         )
 
-    dealt = texts.select(F.pmod(F.xxhash64("digest"), n_blocks).alias("block"), "digest", "text")
-    blocks = dealt.mapInArrow(_first_copies, dealt.schema).groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, sender long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(
-        _answer, "sender long, bucket long, levels binary"
+    def evenly_by(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("digest"), n_blocks).cast("int")
+    dealt = texts.select(block.alias("block"), "digest", "text")
+    blocks = evenly_by(dealt.mapInArrow(_first_copies, dealt.schema), "block")
+    questions = blocks.applyInArrow(ask, "bucket int, sender int, keys binary, counts binary")
+    answers = evenly_by(questions, "bucket").applyInArrow(
+        _answer, "sender int, bucket int, levels binary"
     )
-    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(describe, _SETS)
+    return blocks.cogroup(evenly_by(answers, "sender")).applyInArrow(describe, _SETS)
 
 
 def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
