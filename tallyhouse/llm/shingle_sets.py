@@ -1,9 +1,9 @@
 """Each distinct text's word shingles, with how common each one is in the whole corpus.
 
 Texts are dealt into blocks by their digest, which also brings exact copies together. A block sends
-each of its shingles once, with a count, to the bucket that owns it, and gets back one byte that says
-how common the shingle is everywhere. So the shuffle carries about five bytes per shingle and no
-document ids, and a shingle that is in every document costs its bucket one entry per block.
+each of its shingles once, with a count, to the bucket that owns it, and gets back one byte that
+says how common the shingle is everywhere. So the shuffle carries about five bytes per shingle and
+no document ids, and a shingle that is in every document costs its bucket one entry per block.
 """
 
 from collections.abc import Iterable, Iterator
@@ -133,7 +133,7 @@ def _sets_of(block: pa.Table, width: int) -> tuple[pa.Array, np.ndarray, np.ndar
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Shingles that agree in their 32-bit key count together, which only makes them look commoner."""
+    """Shingles with the same 32-bit key count together, which only makes them look commoner."""
     keys, bounds = utf8_bytes(questions["keys"].combine_chunks())
     counts, _ = utf8_bytes(questions["counts"].combine_chunks())
     _, numbers = np.unique(keys.view(np.uint32), return_inverse=True)
