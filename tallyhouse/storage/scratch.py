@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from tallyhouse.storage.files import FreshFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
@@ -20,18 +25,34 @@ def checkpoint_table(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     The copy survives lost executors. Being Parquet, it also lets later steps read single columns
     and tells Spark its real size. With ``free_shuffles``, Spark drops the shuffle files behind it
     at once, instead of at some later garbage collection.
+
+    It lasts until the innermost ``scratch_scope`` ends, or else as long as the application.
     """
+    table = WorkingTable()
+    if scope := _scope.get():
+        scope.callback(table.release)
     if not free_shuffles:
-        return WorkingTable().replace(rows)
+        return table.replace(rows)
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, True)
     try:
-        return WorkingTable().replace(rows)
+        return table.replace(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the copies that this thread's ``checkpoint_table`` makes in a block, when it ends.
+
+    A result that has to outlive the block belongs in a ``WorkingTable``.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 class WorkingTable:
     """The state of a loop in shared storage, of which only the latest version takes up space."""
 
