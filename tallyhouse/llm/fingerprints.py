@@ -1,9 +1,9 @@
 """Merkle fingerprints: equal roots mean equal texts, and differing branches locate the edits.
 
-The leaves are a text's paragraphs, which are its lines. A section ends at an empty line, and also
-after one paragraph in four, chosen by its hash. Boundaries thus depend on content alone, and an
-inserted paragraph changes only the section that it lands in. Everything here is a built-in
-expression on a single row, so nothing is shuffled and no key can be hot.
+A text is a tree of sections, paragraphs and sentences. Its paragraphs are its lines. A section ends
+at an empty line, and also after one paragraph in four, chosen by its hash. Boundaries thus depend
+on content alone, and an insertion changes only the branch that it lands in. Everything here is a
+built-in expression on a single row, so nothing is shuffled and no key can be hot.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import let, split_runs, total
 
+# One character, as between paragraphs, so that the leaves and their order determine the text.
+_SENTENCE_BREAK = "(?<=[.!?]) "
+
 
 def fingerprint(docs: DataFrame) -> DataFrame:
     """``doc_id``, the root as ``fingerprint``, and the whole ``tree`` of each row's ``text``.
@@ -25,23 +28,35 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A struct of ``root``, ``n_chars`` and ``sections``, each of which lists its ``paragraphs``.
 
-    A paragraph has a ``hash``, its ``line`` from 0, and its ``n_chars``. Null counts as empty.
+    A paragraph has a ``hash``, its ``line`` from 0, its ``n_chars`` and its ``sentences``, which
+    end where a space follows a full stop, question mark or exclamation mark. Null counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
 
-    def leaf(paragraph: Column, line: Column) -> Column:
-        return F.struct(
-            _digest("paragraph", paragraph).alias("hash"),
-            line.alias("line"),
-            F.length(paragraph).alias("n_chars"),
-        )
+    def paragraph(content: Column, line: Column) -> Column:
+        def leaf(sentence: Column, number: Column) -> Column:
+            return F.struct(
+                _digest("sentence", sentence).alias("hash"),
+                F.struct(line.alias("line"), number.alias("sentence")).alias("place"),
+                F.length(sentence).alias("n_chars"),
+            )
+
+        def branch(leaves: Column) -> Column:
+            return F.struct(
+                _digest("paragraph", leaves["hash"]).alias("hash"),
+                line.alias("line"),
+                F.length(content).alias("n_chars"),
+                leaves.alias("sentences"),
+            )
+
+        return let(F.transform(F.split(content, _SENTENCE_BREAK), leaf), branch)
 
     def ends_section(paragraph: Column, _: Column) -> Column:
         return (paragraph["n_chars"] == 0) | (paragraph["hash"] < "4")
 
-    def section(leaves: Column) -> Column:
-        digest = _digest("section", leaves["hash"])
-        return F.struct(digest.alias("hash"), leaves.alias("paragraphs"))
+    def section(paragraphs: Column) -> Column:
+        digest = _digest("section", paragraphs["hash"])
+        return F.struct(digest.alias("hash"), paragraphs.alias("paragraphs"))
 
     def tree(sections: Column) -> Column:
         return F.struct(
@@ -50,41 +65,42 @@ def merkle_tree(text: Column) -> Column:
             sections.alias("sections"),
         )
 
-    leaves = F.transform(F.split(text, "\n"), leaf)
-    return let(F.transform(split_runs(leaves, ends_section), section), tree)
+    paragraphs = F.transform(F.split(text, "\n"), paragraph)
+    return let(F.transform(split_runs(paragraphs, ends_section), section), tree)
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """Their ``likeness``, the old text's ``removed_lines`` and the new one's ``added_lines``.
+    """Their ``likeness``, and what was removed from the old text and added to the new one.
 
-    Only sections without an equal in the other tree are opened, and repeated paragraphs pair off
-    one to one. Likeness is the share of both texts, line ends included, that lies in paired
-    paragraphs: 1 for equal or merely reordered texts, and 0 if they have no paragraph in common.
+    ``removed_lines`` and ``added_lines`` number the paragraphs without a partner, and
+    ``removed_sentences`` and ``added_sentences`` give the ``line`` and ``sentence`` of the edits in
+    them. Only branches without an equal in the other tree are opened, and repeats pair off one to
+    one. Likeness is the share of both texts, breaks included, that lies in paired sentences: 1 for
+    equal or merely rearranged texts, and 0 if they have no sentence in common.
     """
 
-    def opened(tree: Column, other: Column) -> Column:
-        return F.flatten(_unpaired(tree["sections"], other["sections"])["paragraphs"])
-
-    def changed(leaves: Column) -> Column:
-        return F.array(_unpaired(leaves[0], leaves[1]), _unpaired(leaves[1], leaves[0]))
+    def differing(branches: Column, level: str) -> Column:
+        """For both sides, the nodes one level below ``branches`` that the other side lacks."""
+        return let(
+            F.transform(branches, lambda side: F.flatten(side[level])),
+            lambda nodes: F.array(_unpaired(nodes[0], nodes[1]), _unpaired(nodes[1], nodes[0])),
+        )
 
-    def summary(likeness: Column, removed: Column, added: Column) -> Column:
+    def summary(paragraphs: Column, sentences: Column) -> Column:
+        size = total(F.transform(F.flatten(sentences), lambda leaf: leaf["n_chars"] + 1))
         return F.struct(
-            likeness.alias("likeness"),
-            F.sort_array(removed).alias("removed_lines"),
-            F.sort_array(added).alias("added_lines"),
+            (1 - size / (old["n_chars"] + new["n_chars"] + 2)).alias("likeness"),
+            F.sort_array(paragraphs[0]["line"]).alias("removed_lines"),
+            F.sort_array(paragraphs[1]["line"]).alias("added_lines"),
+            F.sort_array(sentences[0]["place"]).alias("removed_sentences"),
+            F.sort_array(sentences[1]["place"]).alias("added_sentences"),
         )
 
-    def difference(edits: Column) -> Column:
-        size = total(F.transform(F.flatten(edits), lambda leaf: leaf["n_chars"] + 1))
-        likeness = 1 - size / (old["n_chars"] + new["n_chars"] + 2)
-        return summary(likeness, edits[0]["line"], edits[1]["line"])
+    def edits(paragraphs: Column) -> Column:
+        return let(differing(paragraphs, "sentences"), lambda found: summary(paragraphs, found))
 
-    no_lines = F.array().cast("array<int>")
-    edits = let(F.array(opened(old, new), opened(new, old)), changed)
-    return F.when(old["root"] == new["root"], summary(F.lit(1.0), no_lines, no_lines)).otherwise(
-        let(edits, difference)
-    )
+    roots = (F.filter(F.array(tree), lambda _: old["root"] != new["root"]) for tree in (old, new))
+    return let(differing(differing(F.array(*roots), "sections"), "paragraphs"), edits)
 
 
 def _digest(level: str, content: Column) -> Column:

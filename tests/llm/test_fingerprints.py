@@ -1,5 +1,6 @@
 """Merkle roots test equality, and differing branches locate edits."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -18,6 +19,7 @@ def compare(spark, pairs):
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*odd_rows(), (200, "a\nb"), (201, "b\na"), (202, "a\nb\n"), (203, "a b"), (204, "a\nb")]
+    rows += enumerate(["a. b", "a.\nb", "a.  b", "a.b", "a. b. ", "a. b."], 300)
     found = fingerprint(with_clashing_columns(documents(spark, rows))).collect()
     texts = [row[1] or "" for row in rows]
     assert [row.doc_id for row in found] == [row[0] for row in rows]
@@ -39,18 +41,39 @@ def test_an_insertion_changes_only_the_sections_around_it(spark):
 def test_edits_are_located_in_a_long_text(spark):
     lines = LONG_TEXT.split("\n")
     edited = [*lines[:10], "inserted", *lines[10:4000], "changed", *lines[4001:-1]]
-    [(likeness, removed, added)] = compare(spark, [(LONG_TEXT, "\n".join(edited))])
+    [(likeness, removed, added, *_)] = compare(spark, [(LONG_TEXT, "\n".join(edited))])
     assert (removed, added) == ([4000, len(lines) - 1], [10, 4001])
     assert 0.999 < likeness < 1
 
 
-def test_likeness_is_the_share_of_paired_lines(spark):
+def test_an_edit_within_a_paragraph_is_narrowed_to_its_sentence(spark):
+    old, new = "Title\nOne. Two? Three! Four", "Title\nOne. New. Two? 3! Four"
+    assert compare(spark, [(old, new), (old, old), ("One. Two.", "One.\nTwo.")]) == [
+        (pytest.approx(42 / 57), [1], [1], [(1, 2)], [(1, 1), (1, 3)]),
+        (1.0, [], [], [], []),
+        (1.0, [0], [0, 1], [], []),
+    ]
+
+
+def test_an_edit_is_located_in_a_long_text_of_one_line(spark):
+    sentences = LONG_TEXT.split("\n")
+    edited = [*sentences[:4000], "Changed.", *sentences[4001:]]
+    [(likeness, *edits)] = compare(spark, [(" ".join(sentences), " ".join(edited))])
+    assert edits == [[0], [0], [(0, 4000)], [(0, 4000)]]
+    assert 0.999 < likeness < 1
+
+
+def test_likeness_is_the_share_of_paired_sentences(spark):
+    def sentences(text):
+        return Counter(re.sub("([.!?]) ", "\\1\n", text).split("\n"))
+
     def expected(old, new):
         old, new = old or "", new or ""
-        paired = Counter(old.split("\n")) & Counter(new.split("\n"))
-        return 2 * sum(len(line) + 1 for line in paired.elements()) / (len(old) + len(new) + 2)
+        paired = sentences(old) & sentences(new)
+        return 2 * sum(len(part) + 1 for part in paired.elements()) / (len(old) + len(new) + 2)
 
     texts = [*ODD_TEXTS[:-1], "a\nb\nc", "c\nb\na", "a\na\na\nb", "same line"]
+    texts += ["a. a. b! c", "b! a.\na. a. ", ". . ."]
     pairs = [(old, new) for old in texts for new in texts]
     found = [row[0] for row in compare(spark, pairs)]
     assert found == pytest.approx([expected(*pair) for pair in pairs])
