@@ -15,7 +15,7 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality_rules import filter_quality
 from tallyhouse.llm.queries import WORD_TOKENIZER, read_documents
 from tallyhouse.llm.secret_scan import redact_secrets
-from tallyhouse.storage.scratch import WorkingTable
+from tallyhouse.storage.scratch import WorkingTable, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each through a Parquet table in the shared folder."""
+    """Apply all stages to ``documents``, each through a Parquet table in the shared folder.
+
+    Once a stage's result is stored, its input and its working copies are freed.
+    """
     docs, stored = read_documents(spark, sf_dir), WorkingTable()
     for _, stage in STAGES:
-        docs = stored.replace(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = stored.replace(stage(spark, docs, sf_dir))
     return docs

@@ -28,7 +28,7 @@ from tallyhouse.llm.token_groups import GROUP, TokenGroup, bridges, first_connec
 from tallyhouse.operators.graph import smallest_connected
 from tallyhouse.operators.joins import join_enrich, join_star
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import WorkingTable, checkpoint_table, scratch_scope
 
 BLOCK_BYTES = 2**23
 SLICE_TEXTS = 2048
@@ -106,21 +106,25 @@ def _classify(
     n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
     n_blocks = max(shuffle_partitions(docs.sparkSession), -(-n_bytes // block_bytes))
     texts = docs.select(F.explode(F.array(_digest())).alias("digest"), whole_text().alias("text"))
-    sets = checkpoint_table(shingle_sets(texts, similarity, n_blocks), free_shuffles=True)
-    linkable = sets.where(F.isnotnull("family"))
-    groups = checkpoint_table(_token_groups(linkable, similarity, slice_texts))
-
+    with scratch_scope():
+        sets = checkpoint_table(shingle_sets(texts, similarity, n_blocks), free_shuffles=True)
+        roots = _roots(sets.where(F.isnotnull("family")), similarity, slice_texts)
+        classified = (
+            rows.groupBy("digest")
+            .agg(F.min("doc_id").alias("doc_id"))
+            .join(sets.select("digest", "size"), "digest")
+            .join(roots, "digest", "left")
+            .select("digest", "doc_id", "size", F.coalesce("root", "digest").alias("component"))
+        )
+        return rows.drop("n_bytes"), WorkingTable().replace(classified)
+
+
+def _roots(sets: DataFrame, similarity: Similarity, slice_texts: int) -> DataFrame:
+    """For each ``digest`` that links reach a smaller one from, the smallest as its ``root``."""
+    groups = checkpoint_table(_token_groups(sets, similarity, slice_texts))
     pairs = groups.select(F.inline("edges")).union(_edges_between(groups, similarity))
     edges = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS smaller")
-    roots = smallest_connected(checkpoint_table(edges)).toDF("digest", "root")
-    classified = (
-        rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .join(sets.select("digest", "size"), "digest")
-        .join(roots, "digest", "left")
-        .select("digest", "doc_id", "size", F.coalesce("root", "digest").alias("component"))
-    )
-    return rows.drop("n_bytes"), checkpoint_table(classified)
+    return smallest_connected(checkpoint_table(edges)).toDF("digest", "root")
 
 
 def _token_groups(sets: DataFrame, similarity: Similarity, slice_texts: int) -> DataFrame:
