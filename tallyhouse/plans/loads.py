@@ -12,7 +12,7 @@ from tallyhouse.gold.star import DerivedStar, Star, StoredStar
 from tallyhouse.gold.views import star_views
 from tallyhouse.operators.joins import join_totals
 from tallyhouse.profiles import Profile
-from tallyhouse.reports.views import REPORT_VIEWS, TOP_CUSTOMERS
+from tallyhouse.reports.views import REPORT_VIEWS, TOP_CUSTOMERS, report_views
 from tallyhouse.silver.layer import silver_tables
 from tallyhouse.sources.extracts import extract_path, read_csv_text, read_csv_typed
 from tallyhouse.sources.feeds import FEEDS
@@ -102,13 +102,13 @@ def load_gold(
     star = _derived_star(warehouse)
     if reports is None:
         reports = REPORT_VIEWS if star.profile == Profile.LIGHT else ()
-    views = {name: REPORT_VIEWS[name] for name in reports}
     with LayerLoad(warehouse, GOLD) as load:
         if materialize or star.profile == Profile.MATERIALIZED:
             _store_star(load, star)
-            load.publish_views(views)
+            load.publish_views(report_views(reports))
         else:
-            load.publish_views(star_views(star) | views, _row_counters(star))
+            views, buyers = star_views(star)
+            load.publish_views(views | report_views(reports, buyers), _row_counters(star))
     return load.report
 
 

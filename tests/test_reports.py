@@ -106,6 +106,34 @@ def test_an_additive_report_samples_once_and_sums_before_it_meets_the_customers(
     assert work.rows_read // lines == 2 and work.rows_shuffled // lines == 1
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_country_view_numbers_no_dimension_and_shuffles_the_lines_once(spark, tmp_path):
+    lines = 50_000
+    tables = {
+        feeds.CUSTOMERS: map(customer, range(20)),
+        feeds.PRODUCTS: [TENT, (2, *TENT[1:])],
+        feeds.SALES: [("O", TENT[1], n % 25, *DAYS, 3, 1, 3) for n in range(lines)],
+    }
+    report = JOBS["sales_by_country"](spark, write_tables(tmp_path, tables))
+    with measured(spark) as work:
+        plan = final_plan(report)
+    assert rows_of(report) == [(None, 240_000, 80_000, 3.0)]
+    assert "Window" not in plan
+    assert work.rows_read // lines == 1 and work.rows_shuffled // lines == 1
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_country_view_does_not_multiply_hot_keys_out(spark, tmp_path):
+    copies = 10_000
+    tables = {
+        feeds.CUSTOMERS: [(1, *customer(n)[1:]) for n in range(copies)],
+        feeds.PRODUCTS: [(n, *TENT[1:]) for n in range(copies)],
+        feeds.SALES: [("O", TENT[1], 1, *DAYS, 3, 1, 3)] * copies,
+    }
+    report = JOBS["sales_by_country"](spark, write_tables(tmp_path, tables))
+    assert rows_of(report) == [(None, 3 * copies**3, copies**3, 3.0)]
+
+
 @pytest.mark.parametrize("day", [20230101, "20230101"])
 def test_a_lookup_reaches_the_scan(spark, configure, odd_dir, day):
     configure("spark.sql.maxMetadataStringLength", 1000)
