@@ -11,7 +11,7 @@ from tallyhouse.incremental.deliveries import pending_deliveries
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.silver.repairing import clean_customer_records, newest_customer_records
 from tallyhouse.sources.feeds import CUSTOMERS, FEEDS
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import checkpoint_table, scratch_scope
 from tallyhouse.storage.tables import VersionedTable
 
 RECORD_COLUMNS = tuple(FEEDS[CUSTOMERS].names)
@@ -26,11 +26,13 @@ def merge_customer_deliveries(
     """
     table = VersionedTable(spark, root, keys=["cst_id"])
     if not table.exists():
-        numbered = surrogate_key(newest_customer_records(initial), ["cst_id"], "customer_key")
-        table.replace(_as_stored(numbered), last_key=numbered.count())
+        with scratch_scope():
+            numbered = surrogate_key(newest_customer_records(initial), ["cst_id"], "customer_key")
+            table.replace(_as_stored(numbered), last_key=numbered.count())
     for delivery, applied in pending_deliveries(table, deliveries):
-        changed, last_key = _merge(table, delivery)
-        table.upsert(changed, last_key=last_key, **applied)
+        with scratch_scope():
+            changed, last_key = _merge(table, delivery)
+            table.upsert(changed, last_key=last_key, **applied)
     return table.read().select("customer_key", *RECORD_COLUMNS)
 
 

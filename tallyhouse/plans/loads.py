@@ -22,7 +22,7 @@ from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.audit import LoadReport
 from tallyhouse.storage.layout import cluster
 from tallyhouse.storage.loading import LayerLoad
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.storage.scratch import checkpoint_table, scratch_scope
 from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 # The columns by which a stored fact is looked up.
@@ -102,7 +102,7 @@ def load_gold(
     star = _derived_star(warehouse)
     if reports is None:
         reports = REPORT_VIEWS if star.profile == Profile.LIGHT else ()
-    with LayerLoad(warehouse, GOLD) as load:
+    with scratch_scope(), LayerLoad(warehouse, GOLD) as load:
         if materialize or star.profile == Profile.MATERIALIZED:
             _store_star(load, star)
             load.publish_views(report_views(reports))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextvars import copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -41,8 +42,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent jobs at once, so that a small one does not leave the cluster idle.
 
-    The jobs keep the caller's job group. The first to fail has the others cancelled, and its error
-    is raised once they have ended.
+    The jobs keep the caller's job group and scratch scope. The first to fail has the others
+    cancelled, and its error is raised once they have ended.
     """
     context, tag = spark.sparkContext, f"tallyhouse-{uuid4().hex}"
 
@@ -51,7 +52,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
         return job()
 
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(tagged), job) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(tagged), job) for job in jobs]
         try:
             for job in as_completed(started):
                 job.result()

@@ -44,7 +44,7 @@ def checkpoint_table(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the copies that this thread's ``checkpoint_table`` makes in a block, when it ends.
+    """Free the copies that ``checkpoint_table`` makes in a block or function, when that ends.
 
     A result that has to outlive the block belongs in a ``WorkingTable``.
     """

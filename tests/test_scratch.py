@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import WorkingTable, checkpoint_table, scratch_scope
 
 
@@ -25,6 +26,13 @@ def test_a_scope_frees_only_the_copies_made_inside_it(spark):
     assert later.count() == 3
 
 
+def test_jobs_that_run_side_by_side_share_the_scope(spark):
+    with scratch_scope():
+        copies = run_together(spark, [lambda: checkpoint_table(spark.range(3))] * 2)
+        assert all(map(is_stored, copies))
+    assert not any(map(is_stored, copies))
+
+
 def test_a_failure_frees_the_copies_too(spark):
     with pytest.raises(KeyError), scratch_scope():
         copy = checkpoint_table(spark.range(3))
