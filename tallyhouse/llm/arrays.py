@@ -9,8 +9,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a loop.
+
+    A fold over nothing binds the value. Unlike ``transform``, it makes no deep copy of the result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def positions(items: Column, wanted: Callable[[Column, Column], Column]) -> Column:

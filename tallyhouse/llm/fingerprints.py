@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import let, split_runs, total
 
 # One character, as between paragraphs, so that the leaves and their order determine the text.
-_SENTENCE_BREAK = "(?<=[.!?]) "
+_SENTENCE_BREAK = " (?<=[.!?] )"
+_HASH_DIGITS, _PLACE_DIGITS = 64, 10
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -81,19 +82,17 @@ def compare_trees(old: Column, new: Column) -> Column:
 
     def differing(branches: Column, level: str) -> Column:
         """For both sides, the nodes one level below ``branches`` that the other side lacks."""
-        return let(
-            F.transform(branches, lambda side: F.flatten(side[level])),
-            lambda nodes: F.array(_unpaired(nodes[0], nodes[1]), _unpaired(nodes[1], nodes[0])),
-        )
+        below = let(branches, lambda both: F.array(*(F.flatten(both[n][level]) for n in (0, 1))))
+        return let(below, _unpaired)
 
     def summary(paragraphs: Column, sentences: Column) -> Column:
         size = total(F.transform(F.flatten(sentences), lambda leaf: leaf["n_chars"] + 1))
         return F.struct(
             (1 - size / (old["n_chars"] + new["n_chars"] + 2)).alias("likeness"),
-            F.sort_array(paragraphs[0]["line"]).alias("removed_lines"),
-            F.sort_array(paragraphs[1]["line"]).alias("added_lines"),
-            F.sort_array(sentences[0]["place"]).alias("removed_sentences"),
-            F.sort_array(sentences[1]["place"]).alias("added_sentences"),
+            paragraphs[0]["line"].alias("removed_lines"),
+            paragraphs[1]["line"].alias("added_lines"),
+            sentences[0]["place"].alias("removed_sentences"),
+            sentences[1]["place"].alias("added_sentences"),
         )
 
     def edits(paragraphs: Column) -> Column:
@@ -108,21 +107,42 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), content), 256)
 
 
-def _unpaired(nodes: Column, others: Column) -> Column:
-    """The nodes that are left when equal hashes are paired off, found by sorting."""
+def _unpaired(sides: Column) -> Column:
+    """What is left of two arrays of nodes, in reading order, when equal hashes are paired off.
 
-    def tagged(side: Column, own: bool) -> Column:
-        return F.transform(
-            side,
-            lambda node: F.struct(
-                node["hash"].alias("hash"), F.lit(own).alias("own"), node.alias("node")
-            ),
-        )
+    One sort brings equal hashes together. Its keys are text, which sorts much faster than structs.
+    """
+    old, new = sides[0], sides[1]
+
+    def is_old(place: Column) -> Column:
+        return place < F.size(old)
+
+    def key(digest: Column, place: Column) -> Column:
+        return F.concat(digest, F.lpad(place.cast("string"), _PLACE_DIGITS, "0"))
+
+    def place_of(key: Column) -> Column:
+        return F.substring(key, _HASH_DIGITS + 1, _PLACE_DIGITS).cast("int")
 
     def surplus(equals: Column) -> Column:
-        paired = 2 * F.size(F.filter(equals, lambda entry: ~entry["own"]))
-        return F.slice(equals["node"], paired + 1, F.size(equals))
+        def beyond_pairs(n_old: Column) -> Column:
+            n_new = F.size(equals) - n_old
+            paired = F.when(n_old > n_new, n_new).otherwise(2 * n_old)
+            return F.slice(equals, paired + 1, F.abs(n_old - n_new))
+
+        counted = let(F.size(F.filter(equals, is_old)), beyond_pairs)
+        return F.when(F.size(equals) > 1, counted).otherwise(equals)
+
+    def paired_off(nodes: Column) -> Column:
+        def differ(previous: Column, place: Column) -> Column:
+            return nodes[previous]["hash"] != nodes[place]["hash"]
+
+        def by_side(places: Column) -> Column:
+            halves = F.filter(places, is_old), F.filter(places, lambda place: ~is_old(place))
+            return F.array(*(F.transform(half, lambda place: nodes[place]) for half in halves))
+
+        places = F.transform(F.sort_array(F.transform(nodes["hash"], key)), place_of)
+        left = F.flatten(F.transform(split_runs(places, differ), surplus))
+        return let(F.sort_array(left), by_side)
 
-    merged = F.sort_array(F.concat(tagged(others, False), tagged(nodes, True)))
-    runs = split_runs(merged, lambda previous, entry: previous["hash"] != entry["hash"])
-    return F.flatten(F.transform(runs, surplus))
+    has_pairs = F.arrays_overlap(old["hash"], new["hash"])
+    return F.when(has_pairs, let(F.concat(old, new), paired_off)).otherwise(sides)
