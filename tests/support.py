@@ -128,7 +128,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    for stage in map(core.statusStore().lastStageAttempt, stages):
+    # In a long session Spark forgets skipped stages at once. They have done no work.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    for stage in map(core.statusStore().lastStageAttempt, known):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()

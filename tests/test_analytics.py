@@ -4,8 +4,6 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -25,7 +23,6 @@ from tallyhouse.profiles import Profile
 from tallyhouse.silver import repairing
 from tallyhouse.sources import feeds
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import scratch_folder
 from tests.support import assert_same_rows, bag, frame, rows_of, run_sql, values, write_tables
 
 CUTOFF = date(2024, 9, 1)
@@ -320,13 +317,14 @@ def test_analyses_of_no_sales(spark, empty_dir, job, expected):
     assert rows_of(job(spark, empty_dir)) == expected
 
 
-def test_loops_keep_only_the_working_tables_that_their_result_reads(spark):
-    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+def test_loops_keep_only_the_working_tables_that_their_result_reads(spark, tmp_path, monkeypatch):
+    # Other applications may be writing to the session's checkpoint folder.
+    monkeypatch.setattr("tallyhouse.storage.scratch._checkpoint_root", lambda _: str(tmp_path))
 
     def tables_left_by(job):
-        before = set(scratch.iterdir())
+        before = set(tmp_path.iterdir())
         assert job().count() > 0
-        return len(set(scratch.iterdir()) - before)
+        return len(set(tmp_path.iterdir()) - before)
 
     chain = spark.range(1, 9).selectExpr("id AS node", "id - 1 AS smaller")
     assert tables_left_by(lambda: smallest_connected(chain)) == 1
