@@ -2,6 +2,8 @@
 
 The symbols of all words lie in one flat array. In each round, binary search over the sorted pair
 keys gives the rank of every new pair of neighbours, and each word merges its pair of lowest rank.
+A word longer than any token merges in many places per round, so unspaced text stalls no task.
+
 Ids and decoded texts equal those of the ``tokenizers`` library for the same file, without added
 special tokens, truncation or padding. That library is only asked to normalise and split unusual
 chunks, so that both follow the same Unicode tables. Nothing is shuffled.
@@ -79,10 +81,19 @@ def round_trip(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id"
 
 
 class MergeTable:
-    """The merges of a vocabulary, searchable by the ids of the two symbols."""
+    """The merges of a vocabulary, searchable by the ids of the two symbols.
+
+    Only a token that grows from a pair nearby can take a symbol away from another pair. A pair with
+    no lower rank within the longest token's reach will thus be merged, and may be merged at once.
+    """
 
-    def __init__(self, merges: np.ndarray):
+    def __init__(self, merges: np.ndarray, reach: int):
         """``merges`` has a row of left id, right id and resulting id per rank."""
+        made_at = np.full(merges.max(initial=0) + 1, -1)
+        np.maximum.at(made_at, merges[:, 2], np.arange(len(merges)))
+        if (made_at[merges[:, :2]].max(axis=1) > np.arange(len(merges))).any():
+            raise ValueError("Each merge must rank after those that make its two symbols")
+        self._reach = reach
         keys = merges[:, 0].astype(np.int64) << 32 | merges[:, 1]
         order = np.argsort(keys)
         self._keys = keys[order]
@@ -100,13 +111,10 @@ class MergeTable:
             keys = symbols[pairs].astype(np.int64) << 32 | symbols[pairs + 1]
             ranks[pairs] = self._ranks[find_sorted(self._keys, keys)]
 
-            firsts = run_starts(words)
-            sizes = np.diff(firsts, append=len(words))
-            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), sizes)
-            live = lowest != _NO_MERGE
+            due, live = self._lowest_nearby(ranks, words)
             final[places[~live]] = symbols[~live]
 
-            merged = _leftmost_disjoint(np.flatnonzero(live & (ranks == lowest)))
+            merged = _leftmost_disjoint(due, ranks)
             symbols[merged] = self._results[ranks[merged]]
             live[merged + 1] = False
             stale = np.zeros(len(symbols), bool)
@@ -117,6 +125,20 @@ class MergeTable:
             )
         return final[final >= 0], offsets_of(final >= 0)[offsets]
 
+    def _lowest_nearby(self, ranks: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs with no lower rank within reach, and which symbols are in unfinished words."""
+        cuts = np.diff(words, prepend=-1) != 0
+        cuts[:: self._reach] = True
+        stretches = np.flatnonzero(cuts)
+        own = np.minimum.reduceat(ranks, stretches)
+        firsts = run_starts(words[stretches])
+        before, after = np.roll(own, 1), np.roll(own, -1)
+        before[firsts] = after[firsts - 1] = _NO_MERGE
+        wanted = np.where((own <= before) & (own <= after) & (own != _NO_MERGE), own, -1)
+        due = ranks == np.repeat(wanted, np.diff(stretches, append=len(words)))
+        live = np.minimum.reduceat(own, firsts) != _NO_MERGE
+        return np.flatnonzero(due), np.repeat(live, np.diff(stretches[firsts], append=len(words)))
+
 
 class Vocabulary:
     """A tokenizer file as arrays. It is prepared once, and its fixed size goes to every task."""
@@ -126,7 +148,7 @@ class Vocabulary:
         model, ids = spec["model"], spec["model"]["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._merges = MergeTable(np.array(merges, np.int32).reshape(-1, 3))
+        self._merges = MergeTable(np.array(merges, np.int32).reshape(-1, 3), max(map(len, ids)))
         suffix = model.get("end_of_word_suffix") or ""
         self._inner = np.array([ids[letter] for letter in ALPHABET], np.int32)
         self._last = np.array([ids[letter + suffix] for letter in ALPHABET], np.int32)
@@ -208,8 +230,11 @@ def _raw_bytes(token: str) -> bytes:
     return token.translate(BYTE_OF).encode("latin-1")
 
 
-def _leftmost_disjoint(pairs: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap, as in a run of one letter, keep every second one from the left."""
+def _leftmost_disjoint(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in a run of one letter, keep every second one from the left.
+
+    A run has to wait while its first pair is not among ``pairs``, as its start may yet move.
+    """
     firsts = run_starts(pairs - np.arange(len(pairs)))
     leaders = np.repeat(pairs[firsts], np.diff(firsts, append=len(pairs)))
-    return pairs[(pairs - leaders) % 2 == 0]
+    return pairs[((pairs - leaders) % 2 == 0) & (ranks[leaders - 1] != ranks[leaders])]

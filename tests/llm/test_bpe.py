@@ -2,8 +2,12 @@
 
 import hashlib
 import json
+import random
 from functools import cache
+from string import ascii_lowercase
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -56,6 +60,49 @@ def test_very_long_words_are_merged_in_few_steps(name):
     assert ids.to_pylist() == [library_ids(name, text) for text in texts]
 
 
+@both_tokenizers
+@pytest.mark.parametrize("letters", [ascii_lowercase, "的一是不了人我在有他这中大来上のにはをたがでてとし"])
+def test_a_long_varied_word_merges_in_many_places_per_round(name, letters):
+    text = "".join(random.Random(1).choices(letters, k=100_000))
+    with patch.object(bpe, "find_sorted", wraps=bpe.find_sorted) as search:
+        ids = loaded(name)[0].encoder()(pa.array([text]))
+    assert ids.to_pylist() == [library_ids(name, text)]
+    assert search.call_count < 600
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_merging_in_many_places_equals_merging_one_pair_at_a_time(seed):
+    chance, tokens, ranks = random.Random(seed), list("abc"), {}
+    reach = chance.randint(2, 6)
+    for _ in range(40):
+        left, right = chance.choices(tokens, k=2)
+        if len(left + right) <= reach and left + right not in tokens:
+            ranks[left, right] = len(ranks)
+            tokens.append(left + right)
+
+    def one_at_a_time(word):
+        parts = list(word)
+        while known := [(ranks[x], at) for at, x in enumerate(zip(parts, parts[1:])) if x in ranks]:
+            _, at = min(known)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return list(map(tokens.index, parts))
+
+    words = [
+        "".join(chance.choice(tokens) * chance.choice([1, 1, 2, 25]) for _ in range(length))
+        for length in range(1, 14)
+    ]
+    merges = [list(map(tokens.index, (left, right, left + right))) for left, right in ranks]
+    symbols = np.array(list(map(tokens.index, "".join(words))), np.int32)
+    table = bpe.MergeTable(np.array(merges), reach)
+    ids, offsets = table.merge(symbols, np.cumsum([0, *map(len, words)]))
+    assert list(map(list, np.split(ids, offsets[1:-1]))) == list(map(one_at_a_time, words))
+
+
+def test_merges_that_rank_before_their_parts_are_refused():
+    with pytest.raises(ValueError, match="rank after"):
+        bpe.MergeTable(np.array([[2, 0, 3], [0, 1, 2]]), reach=3)
+
+
 def test_byte_level_ids_decode_to_the_very_same_text(spark):
     rows = odd_rows()
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), BYTE_TOKENIZER)
