@@ -32,8 +32,6 @@ _SHORTEST, _LONGEST = 4, 9
 _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BOUNDARY = ord(" ")
-# The training matrix, which the fit holds in memory, has at most this many entries.
-_MAX_ENTRIES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -72,15 +70,17 @@ def fit_toxicity(
     max_features: int = 50_000,
     min_evidence: float = 10.8,
     penalty: float = 1.0,
+    max_entries: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` marks with 0 or 1.
 
     The n-grams are counted on the executors. Those whose likelihood-ratio statistic between the
-    classes reaches ``min_evidence`` enter the model, strongest first. Without such n-grams, as when
+    classes reaches ``min_evidence`` enter the model, strongest first, until it has ``max_features``
+    or its training matrix, which the fit holds in memory, has ``max_entries``. Without any, as when
     a class has no example, every text gets the smoothed share of toxic examples.
     """
     examples = checkpoint_table(labelled_examples(docs, labels, label, max_examples))
-    features, ratios = _informative_features(examples, max_features, min_evidence)
+    features, ratios = _informative_features(examples, max_features, max_entries, min_evidence)
 
     def prepare() -> BlockFunction:
         present = _feature_finder(features)
@@ -150,7 +150,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _informative_features(
-    examples: DataFrame, limit: int, min_evidence: float
+    examples: DataFrame, limit: int, max_entries: int, min_evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that tell the classes apart best, and their log-count ratios."""
     counts = checkpoint_table(
@@ -170,7 +170,7 @@ def _informative_features(
     best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "feature").limit(limit)
     features, clean, toxic = (column.to_numpy() for column in best.toArrow().columns)
     ratios = np.log((toxic + 1) / all_toxic) - np.log((clean + 1) / all_clean)
-    fits = np.cumsum(clean + toxic) <= _MAX_ENTRIES
+    fits = np.cumsum(clean + toxic) <= max_entries
     return features[fits], ratios[fits]
 
 

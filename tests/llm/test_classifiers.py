@@ -51,6 +51,13 @@ def test_an_insult_is_found_inflected_and_at_the_end_of_a_long_text(spark):
     assert [score >= 0.5 for score in scores] == [True, True, False, False, False, False]
 
 
+def test_a_bound_on_the_training_matrix_keeps_the_strongest_ngrams(spark):
+    rows = [(at, prose(at) + " snarflord" * (at % 5 == 0)) for at in range(300)]
+    labels = frame(spark, LABELS, [(at, 1, int(at % 5 == 0)) for at in range(300)])
+    model = fit_toxicity(documents(spark, rows), labels, max_entries=200)
+    assert len(model.features) == 3 and (model.weights > 0).all()
+
+
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
 def test_odd_rows_and_missing_labels_give_scores(spark, fit):
     rows = odd_rows()
