@@ -23,7 +23,7 @@ from tallyhouse.storage.audit import LoadReport
 from tallyhouse.storage.layout import cluster
 from tallyhouse.storage.loading import LayerLoad
 from tallyhouse.storage.scratch import checkpoint_table, scratch_scope
-from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from tallyhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse, names_read
 
 # The columns by which a stored fact is looked up.
 FACT_LOOKUP_KEYS = {
@@ -92,12 +92,16 @@ def load_silver(
 
 
 def load_gold(
-    warehouse: Warehouse, materialize: bool = False, reports: Collection[str] | None = None
+    warehouse: Warehouse,
+    materialize: bool = False,
+    reports: Collection[str] | None = None,
+    whole_star: bool = True,
 ) -> LoadReport:
     """Publish the star of the profile that silver follows, and some of the ``REPORT_VIEWS``.
 
     Profile B stores its star as tables. The others publish views, unless told to ``materialize``.
-    By default profile C gets all the reports, and the others none.
+    By default profile C gets all the reports, and the others none. Without ``whole_star``, those
+    views of the star that none of the reports needs are left out.
     """
     star = _derived_star(warehouse)
     if reports is None:
@@ -108,7 +112,9 @@ def load_gold(
             load.publish_views(report_views(reports))
         else:
             views, buyers = star_views(star)
-            load.publish_views(views | report_views(reports, buyers), _row_counters(star))
+            views |= report_views(reports, buyers)
+            wanted = views if whole_star else _needed_by(reports, views)
+            load.publish_views(wanted, _row_counters(star))
     return load.report
 
 
@@ -138,6 +144,15 @@ def _derived_star(warehouse: Warehouse) -> DerivedStar:
     return DerivedStar(warehouse.spark, warehouse.snapshot(SILVER), Profile(profile))
 
 
+def _needed_by(names: Collection[str], views: Mapping[str, str]) -> dict[str, str]:
+    """The named views and all that they read. Each of ``views`` may only read earlier ones."""
+    needed = set(names)
+    for name in reversed(list(views)):
+        if name in needed:
+            needed |= names_read(views[name], GOLD)
+    return {name: query for name, query in views.items() if name in needed}
+
+
 def _row_counters(star: DerivedStar) -> dict[str, Callable[[], int]]:
     """How many rows each view has, worked out without the sorts that surrogate keys cost."""
 

@@ -167,5 +167,5 @@ def _through_gold_view(spark: SparkSession, data_dir: str, name: str) -> DataFra
     """Publish a report over profile C's stored silver layer, and read it by its gold name."""
     warehouse = Warehouse.temporary(spark)
     load_silver(warehouse, Profile.LIGHT, raw_tables(spark, data_dir))
-    load_gold(warehouse, reports=[name])
+    load_gold(warehouse, reports=[name], whole_star=False)
     return warehouse.table(GOLD, name)

@@ -97,8 +97,10 @@ class LayerLoad:
         sources = self._unpublished_sources()
 
         def try_out(name: str) -> int:
-            rows = self.warehouse.spark.sql(f"SELECT * FROM {sources[name]}")
-            return (counters or {}).get(name, rows.count)()
+            analyse = partial(self.warehouse.spark.sql, f"SELECT * FROM {sources[name]}")
+            if not counters or name not in counters:
+                return analyse().count()
+            return run_together(self.warehouse.spark, [counters[name], analyse])[0]
 
         jobs = [partial(self._record, name, partial(try_out, name)) for name in queries]
         run_together(self.warehouse.spark, jobs)

@@ -1,6 +1,9 @@
 """A warehouse: bronze, silver and gold layers under one folder, mirrored in Spark's catalog."""
 
+import re
 from collections.abc import Mapping
+from functools import partial
+from graphlib import TopologicalSorter
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -8,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.audit import read_audit
 from tallyhouse.storage.catalog import Namespace
@@ -114,13 +118,27 @@ class Warehouse:
     def _register(self, layer: str, entries: Mapping[str, Entry]) -> None:
         namespace = self.namespaces[layer]
         namespace.create()
-        leftover = namespace.registered()
-        for name, entry in entries.items():
-            old = leftover.pop(name, None)
+        registered = namespace.registered()
+
+        def put(name: str) -> None:
+            entry, old = entries[name], registered.get(name)
             if "query" in entry:
                 namespace.put_view(name, entry["query"].format(**self.namespaces), old)
             else:
                 path = f"{self.path(layer)}/{entry['folder']}"
                 namespace.put_table(name, path, StructType.fromJson(entry["schema"]), old)
-        for old in leftover.values():
-            namespace.drop(old)
+
+        waiting = TopologicalSorter()
+        for name, entry in entries.items():
+            waiting.add(name, *names_read(entry.get("query", ""), layer))
+        waiting.prepare()
+        while ready := waiting.get_ready():
+            run_together(self.spark, [partial(put, name) for name in ready])
+            waiting.done(*ready)
+        for name in registered.keys() - entries.keys():
+            namespace.drop(registered[name])
+
+
+def names_read(query: str, layer: str) -> set[str]:
+    """The objects of a layer that a view's query names, as ``{layer[name]}``."""
+    return set(re.findall(r"\{" + layer + r"\[([^]]+)]}", query))

@@ -124,6 +124,14 @@ def test_report_views_follow_a_silver_reload(spark, odd_dir, delivered_dir):
             assert_same_rows([[row[column] for column, _ in columns] for row in rows], expected)
 
 
+def test_a_report_can_be_published_with_only_the_views_that_it_reads(spark, warehouse, odd_dir):
+    loads.load_silver(warehouse, Profile.LIGHT, raw_tables(spark, odd_dir))
+    for name, needed in (("fact_sales_monthly", STAR), ("sales_by_country", STAR[:2])):
+        report = loads.load_gold(warehouse, reports=[name], whole_star=False)
+        assert warehouse.namespaces[GOLD].registered().keys() == {name, *needed}
+        assert {table.table_name for table in report.tables if table.row_count} == {name, *needed}
+
+
 def test_a_build_that_dies_in_silver_is_completed_by_a_rerun(
     spark, warehouse, extracts, odd_dir, empty_dir, monkeypatch
 ):
