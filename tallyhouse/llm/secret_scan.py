@@ -57,13 +57,16 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# Between the lines of a key: white space, or a line end as it is escaped in JSON and source code.
+_BREAK = r"(?:\s|\\[rn])"
 # The published shapes of common keys and tokens.
 RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*"
-        r"(?:\s+[A-Za-z0-9+/=]{0,15}\s?-----END [A-Z ]*PRIVATE KEY-----)?",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        rf"(?:{_BREAK}+(?:(?:Proc-Type|DEK-Info): [\w,-]+|[A-Za-z0-9+/=]{{16,}}))*"
+        rf"(?:(?:{_BREAK}+[A-Za-z0-9+/=]{{1,15}})?{_BREAK}*-----END [A-Z ]*PRIVATE KEY-----)?",
     ),
     SecretRule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),

@@ -67,6 +67,18 @@ def test_only_the_hex_rule_scans_everything():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == EVERYTHING] == ["hex"]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    ", " ", r"\n", r"\r\n"])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: DES-CBC,00FF", ""]])
+@pytest.mark.parametrize("last_line", [[], ["XX=="]])
+def test_a_private_key_is_covered_whole_however_it_is_embedded(line_end, headers, last_line):
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    key = line_end.join([begin, *headers, "X" * 64, "Y" * 64, *last_line, end])
+    (rule,) = (rule for rule in RULES if rule.kind == "private_key")
+    text = f'"{key}" and more'
+    assert candidates(rule.pattern, [text]) == [0]
+    assert [text[hit.secret_start : hit.secret_end] for hit in rule.find(text)] == [key]
+
+
 def test_findings_equal_those_of_a_full_scan(spark):
     planted = [f"😀 é {secret} tail" for secret in EXAMPLES.values()]
     rows = [*odd_rows(), *enumerate([*planted, " ".join(planted), f"{LONG_TEXT} {ACCESS}"], 200)]
