@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import whole_text
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.storage.scratch import checkpoint_table
 
 MAX_EXAMPLES = 40_000
@@ -17,12 +18,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     thinned out. The weights restore the true balance. Null ids and labels other than 0 and 1 are
     ignored. An id counts once: with the greater of its labels, and the least of its texts.
     """
-    known = checkpoint_table(
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-    )
+    known = _known_labels(labels, label)
     counts = dict(known.groupBy("label").count().collect())
     per_class = max(1, limit // 2)
     rates = [min(1.0, per_class / counts.get(value, 1)) for value in (0, 1)]
@@ -42,6 +38,31 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     )
 
 
+def distinct_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """Like ``labelled_examples``, but exact and near copies count once, before any are drawn.
+
+    The least id stands for its copies. Copies with different labels give one example of each, since
+    the few words in which they differ may be the reason.
+    """
+    known = _known_labels(labels, label)
+    texts = checkpoint_table(
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(known, "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text")),
+        free_shuffles=True,
+    )
+    # Texts without words link with nothing, but are all the same example.
+    family = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("family")
+    originals = (
+        near_duplicate_classes(texts)
+        .join(known, "doc_id")
+        .groupBy(family, "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return labelled_examples(texts, originals, "label", limit)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
@@ -50,3 +71,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def prior_log_odds(labels: np.ndarray, weights: np.ndarray) -> float:
     """The log odds of label 1, with one imagined example of each class."""
     return float(np.log((weights @ labels + 1) / (weights @ (1 - labels) + 1)))
+
+
+def _known_labels(labels: DataFrame, label: str) -> DataFrame:
+    return checkpoint_table(
+        labels.select("doc_id", F.col(label).cast("int").alias("label"))
+        .where("doc_id IS NOT NULL AND label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )

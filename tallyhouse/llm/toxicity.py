@@ -6,12 +6,14 @@ a logistic regression on the scaled features learns how far to trust them.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import (
@@ -25,14 +27,17 @@ from tallyhouse.llm.blocks import (
     split_batch,
     whole_text,
 )
-from tallyhouse.llm.examples import MAX_EXAMPLES, labelled_examples, prior_log_odds, sigmoid
-from tallyhouse.storage.scratch import checkpoint_table
+from tallyhouse.llm.examples import MAX_EXAMPLES, distinct_examples, prior_log_odds, sigmoid
+from tallyhouse.storage.scratch import checkpoint_table, scratch_scope
 
 _SHORTEST, _LONGEST = 4, 9
 _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BOUNDARY = ord(" ")
 
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
+"""A function from parameters to its value and its gradient there."""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -62,25 +67,28 @@ class ToxicityModel:
         return map_blocks(docs, whole_text(), prepare, "score double", carry)
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = 50_000,
     min_evidence: float = 10.8,
     penalty: float = 1.0,
     max_entries: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` marks with 0 or 1.
 
-    The n-grams are counted on the executors. Those whose likelihood-ratio statistic between the
-    classes reaches ``min_evidence`` enter the model, strongest first, until it has ``max_features``
-    or its training matrix, which the fit holds in memory, has ``max_entries``. Without any, as when
-    a class has no example, every text gets the smoothed share of toxic examples.
+    Exact and near copies with one label are one example. The n-grams are counted on the executors,
+    and all whose likelihood-ratio statistic between the classes reaches ``min_evidence`` enter the
+    model. Without any, as when a class has no example, every text gets the smoothed share of toxic
+    examples.
+
+    ``max_entries`` only decides where the work is done: a larger training matrix stays on the
+    executors, in parts of about that size.
     """
-    examples = checkpoint_table(labelled_examples(docs, labels, label, max_examples))
-    features, ratios = _informative_features(examples, max_features, max_entries, min_evidence)
+    examples = checkpoint_table(distinct_examples(docs, labels, label, max_examples))
+    features, ratios, n_entries = _informative_features(examples, min_evidence)
 
     def prepare() -> BlockFunction:
         present = _feature_finder(features)
@@ -94,7 +102,10 @@ def fit_toxicity(
     matrix = map_blocks(
         examples, F.col("text"), prepare, "columns array<int>", ("doc_id", "label", "weight")
     )
-    coefficients, bias = _logistic_regression(matrix.toArrow().sort_by("doc_id"), ratios, penalty)
+    marks = examples.select("label", "weight").toArrow().sort_by("label")
+    prior = prior_log_odds(marks["label"].to_numpy(), marks["weight"].to_numpy())
+    with _log_loss(matrix, n_parts=-(-n_entries // max_entries)) as log_loss:
+        coefficients, bias = _logistic_regression(log_loss, prior, ratios, penalty)
     return ToxicityModel(features, coefficients * ratios, bias)
 
 
@@ -150,9 +161,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _informative_features(
-    examples: DataFrame, limit: int, max_entries: int, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that tell the classes apart best, and their log-count ratios."""
+    examples: DataFrame, min_evidence: float
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The features that tell the classes apart, their log-count ratios, and their total count."""
     counts = checkpoint_table(
         examples.select("text", "label")
         .mapInArrow(_count_features, "feature int, clean int, toxic int")
@@ -161,41 +172,76 @@ def _informative_features(
     )
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
-        return np.zeros(0, np.int32), np.zeros(0)
+        return np.zeros(0, np.int32), np.zeros(0), 0
     both = F.col("clean") + F.col("toxic")
     evidence = 2 * sum(
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * (total / (all_clean + all_toxic))))
         for name, total in (("clean", all_clean), ("toxic", all_toxic))
     )
-    best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "feature").limit(limit)
-    features, clean, toxic = (column.to_numpy() for column in best.toArrow().columns)
+    telling = counts.where(evidence >= min_evidence).toArrow().sort_by("feature")
+    features, clean, toxic = (column.to_numpy() for column in telling.columns)
     ratios = np.log((toxic + 1) / all_toxic) - np.log((clean + 1) / all_clean)
-    fits = np.cumsum(clean + toxic) <= max_entries
-    return features[fits], ratios[fits]
+    return features, ratios, int((clean + toxic).sum())
+
+
+class _MatrixPart:
+    """Some rows of the training matrix, in id order so that their sums are repeatable."""
+
+    def __init__(self, examples: pa.Table):
+        examples = examples.sort_by("doc_id")
+        self._columns, self._offsets = list_items(examples["columns"].combine_chunks())
+        self._labels, self._weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
+
+    def log_loss(self, effects: np.ndarray) -> tuple[float, np.ndarray]:
+        """The weighted log loss and its gradient, given each column's effect and then the bias."""
+        columns, labels, weights = self._columns, self._labels, self._weights
+        rows = owners_of(self._offsets)
+        logits = effects[-1] + np.bincount(rows, effects[columns], len(labels))
+        errors = weights * (sigmoid(logits) - labels)
+        slopes = np.append(np.bincount(columns, errors[rows], len(effects) - 1), errors.sum())
+        return weights @ (np.logaddexp(0, logits) - labels * logits), slopes
+
+
+@contextmanager
+def _log_loss(matrix: DataFrame, n_parts: int) -> Iterator[Loss]:
+    """The loss over all rows. A single part is fetched, and several are summed where they lie."""
+    if n_parts <= 1:
+        yield _MatrixPart(matrix.toArrow()).log_loss
+        return
+
+    def pack(rows: Iterable[Row]) -> Iterator[_MatrixPart]:
+        records = [{**row.asDict(), "columns": np.array(row.columns, np.int32)} for row in rows]
+        if records:
+            yield _MatrixPart(pa.Table.from_pylist(records))
+
+    parts = matrix.repartition(n_parts, "doc_id").rdd.mapPartitions(pack)
+    parts.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def summed(effects: np.ndarray) -> tuple[float, np.ndarray]:
+        values, slopes = zip(*parts.map(lambda part: part.log_loss(effects)).collect())
+        return sum(values), sum(slopes)
+
+    try:
+        yield summed
+    finally:
+        parts.unpersist()
 
 
 def _logistic_regression(
-    examples: pa.Table, ratios: np.ndarray, penalty: float
+    log_loss: Loss, prior: float, ratios: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    columns, offsets = list_items(examples["columns"].combine_chunks())
-    rows = owners_of(offsets)
-    labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
-    prior = prior_log_odds(labels, weights)
     penalties = np.append(np.full(len(ratios), penalty), 1.0)
+    scales, origin = np.append(ratios, 1.0), np.append(np.zeros(len(ratios)), prior)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        effects = (parameters[:-1] * ratios)[columns]
-        logits = prior + parameters[-1] + np.bincount(rows, effects, len(labels))
-        errors = weights * (sigmoid(logits) - labels)
-        slopes = np.append(ratios * np.bincount(columns, errors[rows], len(ratios)), errors.sum())
-        value = weights @ (np.logaddexp(0, logits) - labels * logits)
-        return value + penalties @ parameters**2 / 2, slopes + penalties * parameters
+        value, slopes = log_loss(origin + scales * parameters)
+        return value + penalties @ parameters**2 / 2, scales * slopes + penalties * parameters
 
     parameters = _minimize(loss, np.zeros(len(penalties)))
     return parameters[:-1], prior + float(parameters[-1])
 
 
-def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+def _minimize(loss: Loss, at: np.ndarray) -> np.ndarray:
     """L-BFGS with backtracking on a strictly convex function, until it stops improving."""
     value, slope = loss(at)
     history: list[tuple[np.ndarray, np.ndarray]] = []

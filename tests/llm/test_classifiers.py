@@ -51,11 +51,38 @@ def test_an_insult_is_found_inflected_and_at_the_end_of_a_long_text(spark):
     assert [score >= 0.5 for score in scores] == [True, True, False, False, False, False]
 
 
-def test_a_bound_on_the_training_matrix_keeps_the_strongest_ngrams(spark):
+def test_a_matrix_too_large_to_fetch_gives_the_same_model(spark):
     rows = [(at, prose(at) + " snarflord" * (at % 5 == 0)) for at in range(300)]
     labels = frame(spark, LABELS, [(at, 1, int(at % 5 == 0)) for at in range(300)])
+    whole = fit_toxicity(documents(spark, rows), labels)
     model = fit_toxicity(documents(spark, rows), labels, max_entries=200)
-    assert len(model.features) == 3 and (model.weights > 0).all()
+    assert model.features.tolist() == whole.features.tolist() and len(model.features) >= 33
+    assert [*model.weights, model.bias] == pytest.approx([*whole.weights, whole.bias], abs=1e-6)
+
+
+def test_thousands_of_labelled_copies_do_not_crowd_out_the_insults(spark):
+    def original(at):
+        return at, prose(at) + f" {INSULTS[at % 3]}" * (at % 5 == 0), int(at % 5 == 0)
+
+    def fitted(rows):
+        labels = frame(spark, LABELS, [(at, 1, toxic) for at, _, toxic in rows])
+        return fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+
+    copied = (prose(5000, 600), f"{prose(5001, 600)} blaggy")
+    copies = [(at, copied[at % 2] + f" {at}" * (at % 4 > 1), at % 2) for at in range(1000, 5000)]
+    originals = [original(at) for at in range(300)]
+    model, unseen = fitted([*originals, *copies]), [original(at) for at in range(300, 400)]
+    scores = dict(rows_of(model.score(documents(spark, [row[:2] for row in unseen]))))
+    assert [int(scores[at] >= 0.5) for at, *_ in unseen] == [toxic for *_, toxic in unseen]
+    assert model.weights.tolist() == fitted([*originals, *copies[:2]]).weights.tolist()
+
+
+def test_near_copies_that_differ_by_an_insult_are_both_learned_from(spark):
+    rows = [(at, prose(at // 2) + " snarflord" * (at % 2)) for at in range(80)]
+    labels = frame(spark, LABELS, [(at, 1, at % 2) for at in range(80)])
+    model = fit_toxicity(documents(spark, rows), labels)
+    unseen = documents(spark, enumerate([prose(99), f"{prose(99)} snarflord"]))
+    assert [score >= 0.5 for score in values(model.score(unseen), "score")] == [False, True]
 
 
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
