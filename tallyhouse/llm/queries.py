@@ -13,7 +13,7 @@ from tallyhouse.llm.quality_rules import judge_quality
 from tallyhouse.llm.secret_scan import BASE_RULES, scan_secrets
 from tallyhouse.llm.token_store import write_tokens
 from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import checkpoint_table, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -85,10 +85,17 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_checksums(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Write the corpus as token shards, then fetch each document by key and checksum its ids."""
+    """Write the corpus as token shards, then fetch every stored row and checksum its ids.
+
+    Rows are fetched by key. Those that no key leads to, as their id is null or belongs to an
+    earlier row, are fetched by their listed place.
+    """
     folder = root or scratch_folder(spark, "tokens")
     store = write_tokens(read_documents(spark, data_dir), folder, BYTE_TOKENIZER, end_id=0)
-    fetched = store.read(store.locate(store.documents(spark)), packed=True)
+    places = store.documents(spark)
+    keyed = checkpoint_table(store.locate(places))
+    others = places.join(keyed, ["shard", "offset"], "left_anti")
+    fetched = store.read(keyed.unionByName(others), packed=True)
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

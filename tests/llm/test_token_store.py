@@ -1,6 +1,7 @@
 """What goes into a token store comes out again, in order and by key."""
 
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -69,6 +70,19 @@ def test_every_odd_row_is_stored_and_large_ids_get_four_bytes(spark, tmp_path):
     assert store.get(0).tolist() == [end]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_null_and_repeated_ids_each_get_their_checksum(spark, tmp_path):
+    rows = [(1, "one"), (1, "one"), (1, "another one"), (2, None), (None, "no id"), (None, "no id")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(stored_token_checksums(spark, str(tmp_path)).orderBy("start"))
+    ids = [(doc_id, [*library_ids(BYTE_TOKENIZER, text), 0]) for doc_id, text in rows]
+    assert Counter((doc_id, size, checksum) for doc_id, _, size, checksum in found) == Counter(
+        (doc_id, len(own), zlib.crc32(np.array(own, "<u4").tobytes())) for doc_id, own in ids
+    )
+    _, starts, sizes, _ = zip(*found)
+    assert starts == tuple(accumulate(sizes[:-1], initial=0))
+
+
 def test_an_empty_store_can_be_read_and_is_never_overwritten(spark, tmp_path):
     store = write_tokens(documents(spark, []), str(tmp_path), BYTE_TOKENIZER, 0)
     assert store.get(0) is None
