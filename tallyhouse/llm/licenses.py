@@ -63,7 +63,9 @@ def scan_licenses(
     nearest folder above that has a licence file, such as LICENSE.txt or COPYING; of several, from
     the one that matches best, then by path. A licence file that matches no template hands down
     ``UNRECOGNISED``, so that a permissive licence further up cannot cover what it may forbid.
-    ``stated_in`` and ``cosine`` describe the statement, and all four are null if there is none.
+    ``stated_in`` and ``cosine`` describe the statement. ``matches`` lists every licence that the
+    stating file names, as in ``detect_licenses``, so a restriction beside the winner is not lost.
+    All five are null if there is no statement.
 
     A null path neither inherits nor hands down. Null, empty and long texts, null ids and repeated
     rows are as in ``detect_licenses``. Other columns are ignored, and no rows give no rows.
@@ -73,6 +75,7 @@ def scan_licenses(
         F.coalesce(first["license"], F.lit(UNRECOGNISED)).alias("license"),
         first["cosine"].alias("cosine"),
         F.col("path").alias("stated_in"),
+        "matches",
     )
     scanned = checkpoint_table(
         detect_licenses(files, templates, min_cosine, ("doc_id", "path")).select(

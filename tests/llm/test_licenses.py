@@ -8,7 +8,7 @@ from tallyhouse.llm.license_notices import RIGHTS_RESERVED, TEMPLATES
 from tallyhouse.llm.licenses import UNRECOGNISED, detect_licenses, scan_licenses
 from tallyhouse.llm.queries import read_documents
 from tests.llm.corpus import LONG_TEXT, documents, odd_rows, prose, with_clashing_columns
-from tests.support import bag, frame, values
+from tests.support import bag, frame, rows_of, values
 
 FULL_TEXT = dict(reversed(TEMPLATES))
 
@@ -66,6 +66,23 @@ def test_the_nearest_licence_file_is_inherited(spark, like_a_cluster):
     }
 
 
+def test_a_restriction_beside_the_winner_is_reported_and_handed_down(spark):
+    both = f"{FULL_TEXT['MIT']}\n{prose(1)}\nLicensed under CC BY-NC 4.0."
+    files = {
+        "own.py": (both, "MIT", ["MIT", "CC-BY-NC-4.0"]),
+        "a/LICENSE": (both, "MIT", ["MIT", "CC-BY-NC-4.0"]),
+        "a/b/x.py": (prose(2), "MIT", ["MIT", "CC-BY-NC-4.0"]),
+        "a/own.py": (FULL_TEXT["Apache-2.0"], "Apache-2.0", ["Apache-2.0"]),
+        "a/odd/LICENSE": (prose(3), UNRECOGNISED, []),
+        "top.py": (prose(4), None, None),
+    }
+    rows = [(1, path, text) for path, (text, *_) in files.items()]
+    found = scan_licenses(frame(spark, "doc_id long, path string, text string", rows))
+    assert sorted(rows_of(found.select("path", "license", "matches.license"))) == sorted(
+        (path, winner, named) for path, (_, winner, named) in files.items()
+    )
+
+
 def test_odd_rows_inherit_from_the_top(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (500, FULL_TEXT["MIT"])]))
     files = docs.withColumn("path", F.expr("IF(doc_id <=> 500, 'LICENSE', 'a/b')"))
