@@ -28,20 +28,22 @@ class Rule:
     """A measure, as SQL over the text counts, that must not be unusually high.
 
     ``least_spread`` stands in where a group's values hardly vary. Without it, a source that never
-    uses a symbol would lose every document that has one.
+    uses a symbol would lose every document that has one. ``over_words`` marks a measure that is a
+    mean over the words or their characters, and so steadies as a text grows.
     """
 
     name: str
     measure: str
     least_spread: float
     has_lower_limit: bool = False
+    over_words: bool = False
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 1.0, has_lower_limit=True),
-    Rule("symbols", "n_symbols / n_words", 0.1),
-    Rule("capitals", "n_capitals / word_chars", 0.15),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.25),
+    Rule("word_length", "word_chars / n_words", 0.25, has_lower_limit=True, over_words=True),
+    Rule("symbols", "n_symbols / n_words", 0.02, over_words=True),
+    Rule("capitals", "n_capitals / word_chars", 0.005, over_words=True),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.125),
 )
 
 
@@ -52,6 +54,9 @@ class Policy:
     The usual range of a measure runs from its ``tail`` quantile to the opposite one. The limits lie
     ``reach`` times the width of that range beyond its ends. A source with fewer than
     ``min_documents`` takes the limits of its language, and such a language those of the corpus.
+
+    A mean over fewer words varies more. For a text shorter than the median, the width therefore
+    grows with the square root of how many times shorter it is.
     """
 
     rules: Sequence[Rule] = RULES
@@ -96,13 +101,14 @@ def text_counts(text: Column) -> Column:
     return let(F.array(words, lines), lambda parts: counts(parts[0], parts[1]))
 
 
-def adaptive_limits(counted: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Per ``lang`` and ``source`` of rows with text counts, the ``limits`` of each rule by name.
+def usual_ranges(counted: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Per ``lang`` and ``source`` of rows with text counts, what is ``usual`` there.
 
+    That is the ``low``, ``median`` and ``high`` quantile of each rule by name, and of ``n_words``.
     The rows are sketched once. The sketches of languages and of the corpus are merged from those.
     """
     measures = [F.expr(rule.measure).cast("double").alias(rule.name) for rule in policy.rules]
-    values = counted.select("lang", "source", *measures).unpivot(
+    values = counted.select("lang", "source", *measures, "n_words").unpivot(
         ["lang", "source"], None, "rule", "value"
     )
     scopes = F.array(_scope("lang", "source"), _scope("lang"), F.lit("corpus"))
@@ -111,24 +117,20 @@ def adaptive_limits(counted: DataFrame, policy: Policy = Policy()) -> DataFrame:
     usual = quantiles.quantiles(
         quantiles.merge(scoped, ["scope", "rule"]),
         ["scope", "rule"],
-        {"low": policy.tail, "high": 1 - policy.tail},
-    )
-    least_spread = F.coalesce(
-        *(F.when(F.col("rule") == rule.name, rule.least_spread) for rule in policy.rules)
+        {"low": policy.tail, "median": 0.5, "high": 1 - policy.tail},
     )
-    margin = policy.reach * F.greatest(F.col("high") - F.col("low"), least_spread)
-    fences = F.struct((F.col("low") - margin).alias("low"), (F.col("high") + margin).alias("high"))
-    limits = (
+    entry = F.struct("rule", F.struct("low", "median", "high"))
+    ranges = (
         usual.where((F.col("n_values") >= policy.min_documents) | (F.col("scope") == "corpus"))
         .groupBy("scope")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", fences))).alias("limits"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("usual"))
     )
     choices = scoped.select("lang", "source", "breadth", "scope").distinct()
     return (
-        join_enrich(choices, checkpoint_table(limits), on="scope")
-        .where(F.isnotnull("limits"))
+        join_enrich(choices, checkpoint_table(ranges), on="scope")
+        .where(F.isnotnull("usual"))
         .groupBy("lang", "source")
-        .agg(F.min_by("limits", "breadth").alias("limits"))
+        .agg(F.min_by("usual", "breadth").alias("usual"))
     )
 
 
@@ -142,21 +144,27 @@ def _judge(docs: DataFrame, carried: Column, policy: Policy) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
     scope = _scope("lang", "source").alias("scope")
-    limits = adaptive_limits(counted.where(~F.col("base_failed")), policy).select(scope, "limits")
-    joined = join_enrich(counted.select("*", scope), checkpoint_table(limits), on="scope")
-    failed = F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in policy.rules)))
+    ranges = usual_ranges(counted.where(~F.col("base_failed")), policy).select(scope, "usual")
+    joined = join_enrich(counted.select("*", scope), checkpoint_table(ranges), on="scope")
+    broken = (F.when(_breaks(rule, policy.reach), rule.name) for rule in policy.rules)
+    failed = F.array_compact(F.array(*broken))
     return joined.withColumns(
         {"kept": ~F.col("base_failed") & (F.size(failed) == 0), "failed_rules": failed}
-    ).drop("scope", "lang", "source", "limits")
+    ).drop("scope", "lang", "source", "usual")
 
 
 def _scope(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def _breaks(rule: Rule) -> Column:
-    value, limits = F.when(F.col("n_words") > 0, F.expr(rule.measure)), F.col("limits")[rule.name]
-    return (value > limits["high"]) | (F.lit(rule.has_lower_limit) & (value < limits["low"]))
+def _breaks(rule: Rule, reach: float) -> Column:
+    value, usual = F.when(F.col("n_words") > 0, F.expr(rule.measure)), F.col("usual")
+    low, high = usual[rule.name]["low"], usual[rule.name]["high"]
+    margin = reach * F.greatest(high - low, F.lit(rule.least_spread))
+    if rule.over_words:
+        shortness = F.try_divide(usual["n_words"]["median"], "n_words")
+        margin = margin * F.sqrt(F.greatest(shortness, F.lit(1.0)))
+    return (value > high + margin) | (F.lit(rule.has_lower_limit) & (value < low - margin))
 
 
 def _repeated_words(words: Column) -> Column:

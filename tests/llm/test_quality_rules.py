@@ -85,6 +85,27 @@ def test_limits_follow_the_source_and_fall_back_to_the_language(spark):
     }
 
 
+def test_mild_junk_fails_and_a_short_text_may_vary_more(spark):
+    # The damaged texts are made up for the test.
+    lines = [f"{prose(at, 4)}\n" for at in range(30)]
+    rows = [
+        *((at, prose(at, 240)) for at in range(200)),
+        (900, prose(900, 240).replace(" ", "# ", 29)),
+        (901, prose(901, 216) + "\n" + prose(1901, 24).upper()),
+        (902, "".join([*lines, *reversed(lines)]).lower()),
+        (903, prose(903, 360, 360).replace(" ", "", 120)),
+        (904, prose(904, 240) + " 5% & $3"),
+        (905, prose(905, 12, 4)),
+    ]
+    judged = judge_quality(documents(spark, rows))
+    assert {row.doc_id: row.failed_rules for row in judged.where("NOT kept").collect()} == {
+        900: ["symbols"],
+        901: ["capitals"],
+        902: ["duplicate_lines"],
+        903: ["word_length"],
+    }
+
+
 def test_the_filter_keeps_whole_rows_and_repeats(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = filter_quality(docs)
