@@ -3,7 +3,9 @@
 import pytest
 
 from tallyhouse.operators.joins import HotKeys, SqlJoin, fits_broadcast, join_enrich
-from tests.support import bag, final_plan
+from tallyhouse.operators.sieve import sift
+from tallyhouse.storage.tables import VersionedTable
+from tests.support import bag, final_plan, frame, measured
 
 
 def stored(table, folder):
@@ -43,3 +45,25 @@ def test_a_larger_lookup_is_hashed_in_more_shares(spark, tmp_path):
     view = spark.sql(SqlJoin("k", HotKeys((1,), (2,)), 8, 20).left_join(rows, names))
     assert bag(view) == {(n, n, n, n): 1 for n in range(9)}
     assert view.rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("words", [2, 2**19])
+def test_a_sieve_passes_every_key_that_it_holds(spark, monkeypatch, words):
+    monkeypatch.setattr("tallyhouse.operators.sieve._WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS k")
+    wanted = rows.where("k IS NULL OR k < 20").selectExpr("int(k) AS k")
+    flags = bag(sift(rows, wanted, ["k"], "passes"))
+    assert flags.total() == 3000 and all(flags[k, True] == 3 for k in (None, *range(1, 20)))
+    assert sum(passes for _, passes in flags) < 200
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_reading_a_patched_table_does_not_shuffle_its_base(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["k"])
+    table.replace(spark.range(5000).selectExpr("nullif(id, 0) AS k", "'old' AS state"))
+    patch = [(None, "new"), (1, "new"), (-1, "new")]
+    table.upsert(frame(spark, "k long, state string", patch))
+    with measured(spark) as work:
+        rows = bag(table.read())
+    assert rows == dict.fromkeys([*patch, *((k, "old") for k in range(2, 5000))], 1)
+    assert work.rows_shuffled < 100
