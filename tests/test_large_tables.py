@@ -2,10 +2,19 @@
 
 import pytest
 
+from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.joins import HotKeys, SqlJoin, fits_broadcast, join_enrich
 from tallyhouse.operators.sieve import sift
+from tallyhouse.plans import loads
+from tallyhouse.profiles import Profile
+from tallyhouse.sources import feeds
+from tallyhouse.sources.tables import raw_tables
 from tallyhouse.storage.tables import VersionedTable
-from tests.support import bag, final_plan, frame, measured
+from tallyhouse.storage.warehouse import GOLD, Warehouse
+from tests.odd_rows import ODD_ROWS
+from tests.support import assert_matches_sql, bag, final_plan, frame, measured, write_tables
+
+LINES = 12_000
 
 
 def stored(table, folder):
@@ -67,3 +76,28 @@ def test_reading_a_patched_table_does_not_shuffle_its_base(spark, tmp_path):
         rows = bag(table.read())
     assert rows == dict.fromkeys([*patch, *((k, "old") for k in range(2, 5000))], 1)
     assert work.rows_shuffled < 100
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """The odd rows and many more order lines, of few customers and of unknown products."""
+    lines = [(f"O{n // 2}", f"P{n}", n % 40, 20230101, None, None, n, 1, n) for n in range(LINES)]
+    tables = {**ODD_ROWS, feeds.SALES: ODD_ROWS[feeds.SALES] + lines}
+    return write_tables(tmp_path_factory.mktemp("busy"), tables)
+
+
+@pytest.fixture(scope="module")
+def light(spark, busy_dir):
+    """Profile C's views over ``busy_dir``."""
+    warehouse = Warehouse.temporary(spark)
+    loads.load_silver(warehouse, Profile.LIGHT, raw_tables(spark, busy_dir))
+    loads.load_gold(warehouse)
+    return warehouse
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_customer_report_shuffles_no_line_without_a_product(spark, light, busy_dir):
+    with measured(spark) as work:
+        report = light.table(GOLD, "sales_by_country")
+        assert_matches_sql(report, sql_definition("sales_by_country"), busy_dir)
+    assert work.rows_shuffled < LINES / 2
