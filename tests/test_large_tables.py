@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.joins import HotKeys, SqlJoin, fits_broadcast, join_enrich
 from tallyhouse.operators.sieve import sift
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.plans import loads
 from tallyhouse.profiles import Profile
 from tallyhouse.sources import feeds
@@ -101,3 +102,22 @@ def test_a_customer_report_shuffles_no_line_without_a_product(spark, light, busy
         report = light.table(GOLD, "sales_by_country")
         assert_matches_sql(report, sql_definition("sales_by_country"), busy_dir)
     assert work.rows_shuffled < LINES / 2
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_larger_fact_is_sorted_in_more_tasks_and_stored_compactly(spark, warehouse, busy_dir):
+    loads.load_silver(warehouse, Profile.LIGHT, raw_tables(spark, busy_dir))
+    with measured(spark) as work:
+        loads.load_gold(warehouse, materialize=True, reports=())
+    fact = warehouse.table(GOLD, "fact_sales")
+    assert_matches_sql(fact, sql_definition("fact_sales_c"), busy_dir)
+    assert work.most_tasks > 16
+    assert all(file.endswith(".zstd.parquet") for file in fact.inputFiles())
+
+
+def test_task_sizes_are_restored_after_a_failure(spark):
+    before = spark.conf.getAll
+    with pytest.raises(KeyError), small_tasks(spark.range(10**9)):
+        assert spark.conf.getAll != before
+        raise KeyError
+    assert spark.conf.getAll == before
