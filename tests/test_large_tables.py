@@ -9,6 +9,7 @@ from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.plans import loads
 from tallyhouse.profiles import Profile
 from tallyhouse.sources import feeds
+from tallyhouse.sources.extracts import read_csv_typed, write_extract
 from tallyhouse.sources.tables import raw_tables
 from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.storage.warehouse import GOLD, Warehouse
@@ -121,3 +122,10 @@ def test_task_sizes_are_restored_after_a_failure(spark):
         assert spark.conf.getAll != before
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_compressed_extract_gives_the_same_rows(spark, odd_dir, tmp_path):
+    customers, path = raw_tables(spark, odd_dir)(feeds.CUSTOMERS), tmp_path / "customers.csv"
+    write_extract(customers.repartition(2), str(path), compression="gzip")
+    assert len(list(path.glob("part-*.gz"))) == 2
+    assert bag(read_csv_typed(spark, str(path), feeds.CUSTOMERS)) == bag(customers)
