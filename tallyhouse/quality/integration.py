@@ -7,6 +7,7 @@ from tallyhouse.functions.text import UNKNOWN, as_code
 from tallyhouse.operators.cleansing import prefer_source, split_key_fixed
 from tallyhouse.operators.joins import join_enrich
 from tallyhouse.operators.selection import scan_project, union_all
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.quality.keys import check_foreign_key, check_primary_key, require_primary_key
 from tallyhouse.sources.feeds import (
     CATEGORIES,
@@ -17,6 +18,7 @@ from tallyhouse.sources.feeds import (
     SALES,
 )
 from tallyhouse.sources.tables import Tables
+from tallyhouse.storage.scratch import checkpoint_table
 
 # The raw column that should identify the records of each master feed.
 MASTER_KEYS = {
@@ -55,10 +57,12 @@ def master_key_violations(bronze: Tables, enforce: bool = False) -> DataFrame:
 
 def orphan_keys(silver: Tables) -> DataFrame:
     """Every key of profile A's silver layer that finds no partner, with the rows it affects."""
-    return union_all(
+    orphans = union_all(
         _labelled(check_foreign_key(silver(table), key, silver(parent), target), key, "link", link)
         for link, (table, key, parent, target) in LINKS.items()
     )
+    with small_tasks(orphans):
+        return checkpoint_table(orphans)
 
 
 def suggest_product_numbers(silver: Tables) -> DataFrame:

@@ -35,7 +35,14 @@ def require_primary_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_foreign_key(table: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The values of ``key``, null included, that ``parent`` lacks, with their ``row_count``.
 
-    Both sides are reduced to one row per value first, so no key is hot in the join.
+    Both sides are counted in one aggregate, so no key is hot and nothing is sorted or broadcast.
     """
-    used = table.groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parent.select(F.col(parent_key).alias(key)).distinct(), key, "left_anti")
+    used = table.select(key, F.lit(False).alias("_known"))
+    known = parent.select(F.col(parent_key).alias(key), F.lit(True).alias("_known"))
+    return (
+        used.union(known.where(F.isnotnull(key)))
+        .groupBy(key)
+        .agg(F.count("*").alias("row_count"), F.max("_known").alias("_known"))
+        .where("NOT _known")
+        .drop("_known")
+    )

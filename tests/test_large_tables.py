@@ -8,6 +8,7 @@ from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.plans import loads
 from tallyhouse.profiles import Profile
+from tallyhouse.quality.keys import check_foreign_key
 from tallyhouse.sources import feeds
 from tallyhouse.sources.extracts import read_csv_typed, write_extract
 from tallyhouse.sources.tables import raw_tables
@@ -129,3 +130,11 @@ def test_a_compressed_extract_gives_the_same_rows(spark, odd_dir, tmp_path):
     write_extract(customers.repartition(2), str(path), compression="gzip")
     assert len(list(path.glob("part-*.gz"))) == 2
     assert bag(read_csv_typed(spark, str(path), feeds.CUSTOMERS)) == bag(customers)
+
+
+def test_orphans_are_found_without_a_join(spark):
+    table = frame(spark, "k int", [(1,), (2,), (2,), (None,), (None,)])
+    parent = frame(spark, "id int", [(1,), (1,), (3,), (None,)])
+    orphans = check_foreign_key(table, "k", parent, "id")
+    assert bag(orphans) == {(2, 2): 1, (None, 2): 1}
+    assert "Join" not in final_plan(orphans)
