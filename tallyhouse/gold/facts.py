@@ -21,7 +21,7 @@ from tallyhouse.gold.columns import (
     SOLD_TO,
 )
 from tallyhouse.operators.cleansing import fill_defaults
-from tallyhouse.operators.joins import JoinType, join_star, join_totals
+from tallyhouse.operators.joins import JoinType, join_sparse, join_star, join_totals
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.selection import scan_project
 from tallyhouse.profiles import Profile
@@ -80,7 +80,8 @@ def join_matches(
         SOLD_ITEM: products.withColumnsRenamed({"_match": SOLD_ITEM, "count": "_products"}),
         SOLD_TO: customers.withColumnsRenamed({"_match": SOLD_TO, "count": "_customers"}),
     }
-    matched = join_star(lines, lookups, "left")
+    rare = [on for on, lookup in lookups.items() if _is_rarely_found(lookup, on, profile)]
+    matched = join_sparse(lines, lookups, rare)
     if _join_type(profile) == "left":
         matched = fill_defaults(matched, {"_customers": 1, "_products": 1})
     return matched.selectExpr(
@@ -113,6 +114,12 @@ def sum_measures(lines: DataFrame, by: str) -> DataFrame:
     return lines.groupBy(by).agg(*sums, priced)
 
 
+def _is_rarely_found(lookup: DataFrame, on: str, profile: Profile) -> bool:
+    """Whether a lookup holds repeated keys only, or whole product keys that lines seldom carry."""
+    repeats_only = len(lookup.columns) == 2 and _join_type(profile) == "left"
+    return repeats_only or (profile, on) == (Profile.LIGHT, SOLD_ITEM)
+
+
 def _join_type(profile: Profile) -> JoinType:
     return "inner" if profile == Profile.MATERIALIZED else "left"
 

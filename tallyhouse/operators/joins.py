@@ -17,6 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.sizing import hash_shares
 from tallyhouse.session import run_together, shuffle_partitions
 
@@ -123,6 +124,25 @@ def join_star(
     return _join_all(fact, list(dimensions.items()), how)
 
 
+def join_sparse(
+    rows: DataFrame, lookups: Mapping[str, DataFrame], rare: Sequence[str]
+) -> DataFrame:
+    """A left ``join_star`` in which few rows are likely to find a partner by the ``rare`` columns.
+
+    The rows that can find none by any of them are not shuffled for those joins.
+    """
+    flags = {on: f"_finds_{on}" for on in rare if not fits_broadcast(lookups[on])}
+    if not flags:
+        return join_star(rows, lookups, "left")
+    for on, flag in flags.items():
+        rows = sift(rows, lookups[on], [on], flag)
+    may_match = F.expr(" OR ".join(flags.values()))
+    others = {on: lookup for on, lookup in lookups.items() if on not in flags}
+    likely = join_star(rows.where(may_match).drop(*flags.values()), lookups, "left")
+    unmatched = join_star(rows.where(~may_match).drop(*flags.values()), others, "left")
+    return likely.unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_totals(totals: DataFrame, lookup: DataFrame, on: str, how: JoinType) -> DataFrame:
     """Join rows that are unique by ``on``. None of them can be hot, so they are not sampled."""
     if fits_broadcast(lookup):

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.definitions import sql_definition
+from tallyhouse.gold.star import DerivedStar
 from tallyhouse.operators.joins import HotKeys, SqlJoin, fits_broadcast, join_enrich
 from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.sizing import small_tasks
@@ -15,7 +16,15 @@ from tallyhouse.sources.tables import raw_tables
 from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.storage.warehouse import GOLD, Warehouse
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_matches_sql, bag, final_plan, frame, measured, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    final_plan,
+    frame,
+    measured,
+    run_sql,
+    write_tables,
+)
 
 LINES = 12_000
 
@@ -138,3 +147,12 @@ def test_orphans_are_found_without_a_join(spark):
     orphans = check_foreign_key(table, "k", parent, "id")
     assert bag(orphans) == {(2, 2): 1, (None, 2): 1}
     assert "Join" not in final_plan(orphans)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_fact_rows_are_counted_without_shuffling_the_lines(spark, busy_dir):
+    with measured(spark) as work:
+        sales = DerivedStar.from_raw(spark, busy_dir, Profile.LIGHT).sales()
+        (count,) = sales.selectExpr("sum(copies)").first()
+    assert count == len(run_sql(sql_definition("fact_sales_c"), busy_dir)[1])
+    assert work.rows_shuffled < LINES / 2
