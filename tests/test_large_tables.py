@@ -156,3 +156,11 @@ def test_fact_rows_are_counted_without_shuffling_the_lines(spark, busy_dir):
         (count,) = sales.selectExpr("sum(copies)").first()
     assert count == len(run_sql(sql_definition("fact_sales_c"), busy_dir)[1])
     assert work.rows_shuffled < LINES / 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_monthly_view_shuffles_a_line_without_a_product_once(spark, light, busy_dir):
+    with measured(spark) as work:
+        report = light.table(GOLD, "fact_sales_monthly")
+        assert_matches_sql(report, sql_definition("fact_sales_monthly"), busy_dir)
+    assert work.rows_shuffled < LINES * 1.5
