@@ -1,5 +1,7 @@
 """Large tables are neither gathered in one place nor moved more often than the job needs."""
 
+import re
+
 import pytest
 
 from tallyhouse.definitions import sql_definition
@@ -164,3 +166,14 @@ def test_the_monthly_view_shuffles_a_line_without_a_product_once(spark, light, b
         report = light.table(GOLD, "fact_sales_monthly")
         assert_matches_sql(report, sql_definition("fact_sales_monthly"), busy_dir)
     assert work.rows_shuffled < LINES * 1.5
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("profile", [Profile.REPAIRING, Profile.LIGHT])
+def test_views_hash_large_lookups_in_shares(spark, warehouse, busy_dir, profile):
+    loads.load_silver(warehouse, profile, raw_tables(spark, busy_dir))
+    loads.load_gold(warehouse, reports=())
+    fact = warehouse.table(GOLD, "fact_sales")
+    assert_matches_sql(fact, sql_definition(f"fact_sales_{profile}"), busy_dir)
+    joins = re.findall(r"(\w+Join) \[(?:cst_key|sls_cust_id|sls_prd_key)#", final_plan(fact))
+    assert set(joins) == {"ShuffledHashJoin"}
