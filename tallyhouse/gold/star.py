@@ -47,6 +47,8 @@ class Star(Protocol):
     """The rows of ``dim_customers``, for a reader that does not need their keys."""
     products: DataFrame
     """The rows of ``dim_products``, for a reader that does not need their keys."""
+    lines: DataFrame
+    """Rows from which the fact's ``order_number`` can be sampled without a join."""
 
     def sales(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """The fact's order number, dates and measures, with the named dimension columns.
@@ -163,7 +165,7 @@ class StoredStar:
         self.gold = gold
         self.customers = self.dim_customers = gold("dim_customers")
         self.products = self.dim_products = gold("dim_products")
-        self.fact_sales = gold("fact_sales")
+        self.lines = self.fact_sales = gold("fact_sales")
 
     def sales(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """See ``Star.sales``. A dimension is only joined if more than its key is named."""

@@ -1,11 +1,12 @@
 """Sales along the product hierarchy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import descending
 from tallyhouse.gold.star import Star
-from tallyhouse.operators.joins import join_enrich
+from tallyhouse.operators.joins import hot_keys, join_enrich
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.reports.measures import mean_price, total_quantity, total_sales
 from tallyhouse.storage.scratch import checkpoint_table
 
@@ -29,16 +30,8 @@ def sales_drilldown(star: Star) -> DataFrame:
     Each node also gets its share of its parent's sales. That is a join on the parent's path, as a
     window over siblings would put a huge subcategory into one task.
     """
-    nodes = checkpoint_table(
-        star.sales(product=_LEVELS)
-        .rollup(*_LEVELS)
-        .agg(
-            (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            total_sales(),
-            total_quantity(),
-            F.count_distinct("order_number").alias("order_count"),
-        )
-    )
+    with small_tasks(star.lines):
+        nodes = checkpoint_table(_nodes(star))
     depth = F.col("depth")
     parents = nodes.where(depth < len(_LEVELS)).select(
         _path(depth).alias("_parent"), F.col("total_sales").alias("_parent_sales")
@@ -54,6 +47,38 @@ def sales_drilldown(star: Star) -> DataFrame:
     )
 
 
+def _nodes(star: Star) -> DataFrame:
+    """The totals of every node. An order counts with its first line in each node that it touches.
+
+    The lines are thus shuffled once, and not once per depth. An order that would overload a task
+    stays spread over many, and is counted by its number instead.
+    """
+    order = F.col("order_number")
+    huge = [number for number in hot_keys(star.lines, "order_number") if number is not None]
+    is_spread = order.isNull() | order.isin(huge)
+    in_order = Window.partitionBy(order, "_slice").orderBy(*_LEVELS)
+    opens = [F.row_number().over(in_order) == 1]
+    for level in _LEVELS:
+        opens.append(opens[-1] | ~F.lag(level).over(in_order).eqNullSafe(F.col(level)))
+    firsts = {f"_first_{n}": (first & ~is_spread).cast("int") for n, first in enumerate(opens)}
+    products = (
+        star.sales(product=_LEVELS)
+        .select(order, *_LEVELS, "sales_amount", "quantity", "copies")
+        .withColumn("_slice", F.when(is_spread, F.spark_partition_id()))
+        .withColumns(firsts)
+        .groupBy(*_LEVELS, F.when(order.isin(huge), order).alias("_huge"))
+        .agg(total_sales(), total_quantity(), *(F.sum(name).alias(name) for name in firsts))
+    )
+    totals = ("total_sales", "total_quantity")
+    nodes = products.rollup(*_LEVELS).agg(
+        (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
+        *(F.sum(name).alias(name) for name in (*totals, *firsts)),
+        (F.count_distinct("_huge") if huge else F.lit(0)).alias("_huge_orders"),
+    )
+    orders = F.get(F.array(*firsts), F.col("depth")) + F.col("_huge_orders")
+    return nodes.select(*_LEVELS, "depth", *totals, orders.alias("order_count"))
+
+
 def _path(depth: Column) -> Column:
     # As JSON, the path can be joined on even where one of its steps is null.
     return F.when(depth >= 0, F.to_json(F.slice(F.array(*_LEVELS), 1, depth)))

@@ -12,6 +12,7 @@ from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.plans import loads
 from tallyhouse.profiles import Profile
 from tallyhouse.quality.keys import check_foreign_key
+from tallyhouse.reports.queries import sales_drilldown
 from tallyhouse.sources import feeds
 from tallyhouse.sources.extracts import read_csv_typed, write_extract
 from tallyhouse.sources.tables import raw_tables
@@ -177,3 +178,18 @@ def test_views_hash_large_lookups_in_shares(spark, warehouse, busy_dir, profile)
     assert_matches_sql(fact, sql_definition(f"fact_sales_{profile}"), busy_dir)
     joins = re.findall(r"(\w+Join) \[(?:cst_key|sls_cust_id|sls_prd_key)#", final_plan(fact))
     assert set(joins) == {"ShuffledHashJoin"}
+
+
+def test_the_drilldown_shuffles_a_line_once_for_all_depths(spark, busy_dir):
+    with measured(spark) as work:
+        nodes = sales_drilldown(spark, busy_dir)
+        assert_matches_sql(nodes, sql_definition("sales_drilldown"), busy_dir)
+    assert work.rows_shuffled < LINES * 1.5
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_drilldown_counts_a_huge_order_once_per_node(spark, tmp_path):
+    lines = ODD_ROWS[feeds.SALES]
+    huge = [(order, *line[1:]) for order in ("HUGE", None) for line in lines]
+    folder = write_tables(tmp_path, {**ODD_ROWS, feeds.SALES: lines + huge * (LINES // len(lines))})
+    assert_matches_sql(sales_drilldown(spark, folder), sql_definition("sales_drilldown"), folder)
