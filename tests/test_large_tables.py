@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.analytics import queries as analytics
 from tallyhouse.definitions import sql_definition
 from tallyhouse.gold.star import DerivedStar
 from tallyhouse.operators.joins import HotKeys, SqlJoin, fits_broadcast, join_enrich
@@ -193,3 +194,11 @@ def test_the_drilldown_counts_a_huge_order_once_per_node(spark, tmp_path):
     huge = [(order, *line[1:]) for order in ("HUGE", None) for line in lines]
     folder = write_tables(tmp_path, {**ODD_ROWS, feeds.SALES: lines + huge * (LINES // len(lines))})
     assert_matches_sql(sales_drilldown(spark, folder), sql_definition("sales_drilldown"), folder)
+
+
+def test_more_purchases_are_ranked_in_more_tasks_with_the_same_offers(spark, busy_dir, request):
+    expected = bag(analytics.product_recommendations(spark, busy_dir))
+    request.getfixturevalue("tiny_tasks")
+    with measured(spark) as work:
+        assert bag(analytics.product_recommendations(spark, busy_dir)) == expected
+    assert work.most_tasks > 16
