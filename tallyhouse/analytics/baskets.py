@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_star
 from tallyhouse.operators.selection import union_all
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.storage.scratch import WorkingTable, checkpoint_table
 
 
@@ -25,6 +26,11 @@ def frequent_sets(
     most the mean order size over ``min_support`` products are frequent. That bounds every basket
     and the work done on it, however many lines its order has and however large the data grows.
     """
+    with small_tasks(sales):
+        return _frequent_sets(sales, min_orders, min_support)
+
+
+def _frequent_sets(sales: DataFrame, min_orders: int, min_support: Fraction) -> DataFrame:
     stored = WorkingTable()
     items = stored.replace(
         sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna().distinct()

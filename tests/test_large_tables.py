@@ -202,3 +202,11 @@ def test_more_purchases_are_ranked_in_more_tasks_with_the_same_offers(spark, bus
     with measured(spark) as work:
         assert bag(analytics.product_recommendations(spark, busy_dir)) == expected
     assert work.most_tasks > 16
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_more_orders_become_baskets_in_more_tasks(spark, busy_dir):
+    with measured(spark) as work:
+        sets = analytics.frequent_product_sets(spark, busy_dir)
+    assert_matches_sql(sets, sql_definition("frequent_product_sets"), busy_dir)
+    assert work.most_tasks > 16
