@@ -108,10 +108,11 @@ def final_plan(table: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """Row counts over all tasks of some jobs, and the tasks of their widest stage."""
+    """Rows and bytes over all tasks of some jobs, and the tasks of their widest stage."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     rows_written: int = 0
     most_tasks: int = 0
 
@@ -134,6 +135,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     for stage in map(core.statusStore().lastStageAttempt, known):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
         work.rows_written += stage.outputRecords()
         work.most_tasks = max(work.most_tasks, stage.numTasks())
 

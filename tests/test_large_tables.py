@@ -17,6 +17,7 @@ from tallyhouse.reports.queries import sales_drilldown
 from tallyhouse.sources import feeds
 from tallyhouse.sources.extracts import read_csv_typed, write_extract
 from tallyhouse.sources.tables import raw_tables
+from tallyhouse.storage.scratch import checkpoint_together
 from tallyhouse.storage.tables import VersionedTable
 from tallyhouse.storage.warehouse import GOLD, Warehouse
 from tests.odd_rows import ODD_ROWS
@@ -31,6 +32,7 @@ from tests.support import (
 )
 
 LINES = 12_000
+CUSTOMERS = 6000
 
 
 def stored(table, folder):
@@ -210,3 +212,43 @@ def test_more_orders_become_baskets_in_more_tasks(spark, busy_dir):
         sets = analytics.frequent_product_sets(spark, busy_dir)
     assert_matches_sql(sets, sql_definition("frequent_product_sets"), busy_dir)
     assert work.most_tasks > 16
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """The odd rows and many more made-up customers, each known to both ERP tables."""
+    ids = range(10**6, 10**6 + CUSTOMERS)
+    more = {
+        feeds.CUSTOMERS: [(n, f"K{n}", f"First{n}", f"Last{n}", "S", "F", None) for n in ids],
+        feeds.DEMOGRAPHICS: [(f"K{n}", None, "F") for n in ids],
+        feeds.LOCATIONS: [(f"K{n}", "DE") for n in ids],
+    }
+    tables = {name: rows + more.get(name, []) for name, rows in ODD_ROWS.items()}
+    return write_tables(tmp_path_factory.mktemp("crowded"), tables)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_publishing_views_joins_the_customers_to_the_erp_once(spark, warehouse, crowded_dir):
+    loads.load_silver(warehouse, Profile.LIGHT, raw_tables(spark, crowded_dir))
+    with measured(spark) as work:
+        loads.load_gold(warehouse)
+    assert work.rows_shuffled < 12 * CUSTOMERS
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_salted_view_does_not_shuffle_the_salt(spark):
+    rows = f"SELECT id % 2 AS k, abs(xxhash64(id)) AS _salt FROM range(0, {LINES}, 1, 1)"
+    names = "SELECT id AS k, id AS name, 0 AS _salt FROM range(2)"
+    view = spark.sql(SqlJoin("k", HotKeys(in_rows=(1,)), 8, 8).left_join(rows, names))
+    with measured(spark) as work:
+        assert bag(view.select("k", "name")) == {(0, 0): LINES / 2, (1, 1): LINES / 2}
+    assert work.bytes_shuffled < 2 * LINES
+
+
+def test_tables_stored_together_share_their_shuffles_and_keep_their_types(spark):
+    counts = spark.range(1000).selectExpr("id * 2 AS k").groupBy("k").count()
+    tables = counts, counts.selectExpr("string(k) AS k", "count AS `a b`"), counts.limit(0)
+    with measured(spark) as work:
+        copies = checkpoint_together(*tables)
+    assert work.rows_shuffled == 1000
+    assert [(copy.dtypes, bag(copy)) for copy in copies] == [(t.dtypes, bag(t)) for t in tables]
