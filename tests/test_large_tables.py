@@ -252,3 +252,16 @@ def test_tables_stored_together_share_their_shuffles_and_keep_their_types(spark)
         copies = checkpoint_together(*tables)
     assert work.rows_shuffled == 1000
     assert [(copy.dtypes, bag(copy)) for copy in copies] == [(t.dtypes, bag(t)) for t in tables]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_larger_dimension_view_is_built_in_more_tasks(spark, warehouse, crowded_dir):
+    loads.load_silver(warehouse, bronze=raw_tables(spark, crowded_dir))
+    loads.load_gold(warehouse)
+    customers = warehouse.table(GOLD, "dim_customers")
+    assert_matches_sql(customers, sql_definition("dim_customers_a"), crowded_dir)
+    plan = final_plan(customers)
+    numbering = re.search(r"hashpartitioning\(_range#\d+, (\d+)\)", plan)[1]
+    joining = re.findall(r"hashpartitioning\(cst_key#\d+, (\d+)\)", plan)
+    assert int(numbering) > 16 and set(joining) == {numbering}
+    assert "_range" not in final_plan(customers.drop("customer_key"))
